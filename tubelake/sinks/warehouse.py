@@ -1,0 +1,53 @@
+"""Warehouse and lake writers.
+
+Warehouse tables are Parquet folders partitioned by load_id. Writes use
+dynamic partition overwrite: a job replaces exactly the loads present in
+its output and leaves every other load untouched, so re-running a load
+replaces it instead of appending it twice. The lake keeps one JSON document
+per row, partitioned by load_id, and is append-only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Lake documents keep null fields and microsecond UTC timestamps.
+DOCUMENT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                    "timeZone": "UTC"}
+
+
+def replace_loads(rows: DataFrame, table_path: str) -> None:
+    """Write rows into a load-partitioned table, replacing only the loads they carry.
+
+    The table is created when absent. Rows are clustered by load before the
+    write so each task writes few partition folders.
+    """
+    (rows.repartition("load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(table_path))
+
+
+def read_warehouse(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
+    """Read a load-partitioned table with load_id as BIGINT, columns in table order."""
+    df = spark.read.parquet(table_path)
+    return df.withColumn("load_id", F.col("load_id").cast("bigint")).select(*columns)
+
+
+def document(columns: list[str]) -> Column:
+    """One JSON object per row, keyed by column name, nulls kept."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), DOCUMENT_OPTIONS)
+
+
+def append_documents(rows: DataFrame, lake_path: str, key: str) -> None:
+    """Append rows to the lake as JSON Lines, partitioned by load_id."""
+    docs = rows.select("load_id", F.col(key).alias("_key"), document(rows.columns).alias("value"))
+    docs.select("load_id", "value").write.mode("append").partitionBy("load_id").text(lake_path)
+
+
+def read_documents(spark: SparkSession, lake_path: str, key: str, load_id: int | None = None) -> DataFrame:
+    """Lake documents as (load_id, key, doc)."""
+    docs = spark.read.text(lake_path)
+    if load_id is not None:
+        docs = docs.where(F.col("load_id") == F.lit(load_id))
+    return docs.select(F.col("load_id").cast("bigint").alias("load_id"),
+                       F.get_json_object("value", f"$.{key}").alias(key), F.col("value").alias("doc"))
