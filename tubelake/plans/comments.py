@@ -140,3 +140,85 @@ def channel_comment_totals(comments: DataFrame, videos: DataFrame) -> DataFrame:
     return joined.groupBy("channelId").agg(
         F.count("*").alias("videos_commented"), F.sum("_comments").cast("bigint").alias("comments"),
         F.sum("_likes").cast("bigint").alias("likes"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+
+_CURRENT = """cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY load_id DESC) AS _r
+                    FROM video_comments) WHERE _r = 1)"""
+
+_AUTHOR = """CASE WHEN json_valid(authorChannelId) AND json_type(authorChannelId) = 'OBJECT'
+                   AND json_type(authorChannelId, '$.value') = 'VARCHAR'
+              THEN json_extract_string(authorChannelId, '$.value') END"""
+
+COMMENT_LATEST_VERSION_SQL = f"""
+WITH {_CURRENT},
+f AS (SELECT comment_id, count(DISTINCT load_id) AS fetches FROM video_comments GROUP BY comment_id)
+SELECT comment_id, videoId, load_id, textOriginal, authorDisplayName, likeCount, publishedAt, updatedAt, fetches
+FROM cur JOIN f USING (comment_id)
+"""
+
+EDITED_COMMENTS_SQL = """
+WITH d AS (SELECT DISTINCT comment_id, load_id, videoId, textOriginal, updatedAt, likeCount FROM video_comments),
+g AS (SELECT comment_id, min(load_id) AS first_load_id, max(load_id) AS last_load_id FROM d GROUP BY comment_id)
+SELECT g.comment_id, l.videoId, g.first_load_id, g.last_load_id, f.textOriginal IS DISTINCT FROM l.textOriginal AS text_changed,
+       TRY_CAST(l.updatedAt AS TIMESTAMPTZ) AS updated_at, l.likeCount - f.likeCount AS likes_gained
+FROM g JOIN d f ON f.comment_id = g.comment_id AND f.load_id = g.first_load_id
+       JOIN d l ON l.comment_id = g.comment_id AND l.load_id = g.last_load_id
+WHERE g.first_load_id < g.last_load_id
+  AND (f.textOriginal IS DISTINCT FROM l.textOriginal OR f.updatedAt IS DISTINCT FROM l.updatedAt)
+"""
+
+COMMENT_COUNTS_OBSERVED_VS_REPORTED_SQL = """
+WITH f AS (SELECT videoId AS video_id, load_id, count(DISTINCT comment_id) AS fetched FROM video_comments GROUP BY ALL),
+r AS (SELECT DISTINCT video_id, load_id, commentCount AS reported FROM videos)
+SELECT f.video_id, f.load_id, f.fetched, r.reported, CASE WHEN r.reported > 0 THEN f.fetched / r.reported END AS ratio
+FROM f LEFT JOIN r USING (video_id, load_id)
+"""
+
+TOP_COMMENTERS_SQL = f"""
+WITH a AS (SELECT {_AUTHOR} AS author_channel_id, comment_id, videoId, load_id, authorDisplayName FROM video_comments),
+g AS (SELECT author_channel_id, count(DISTINCT comment_id) AS comments, count(DISTINCT videoId) AS videos,
+             arg_max_null(authorDisplayName, (load_id, comment_id)) AS display_name
+      FROM a WHERE author_channel_id IS NOT NULL GROUP BY author_channel_id)
+SELECT CAST(row_number() OVER (ORDER BY comments DESC, author_channel_id) AS INTEGER) AS rank,
+       author_channel_id, comments, videos, display_name
+FROM g QUALIFY rank <= 20
+"""
+
+COMMENT_AUTHOR_IDS_SQL = f"""
+SELECT comment_id, load_id, {_AUTHOR} AS author_channel_id,
+       CASE WHEN authorChannelId IS NULL THEN 'missing' WHEN author_channel_id IS NOT NULL THEN 'ok'
+            ELSE 'malformed' END AS status
+FROM (SELECT DISTINCT comment_id, load_id, authorChannelId FROM video_comments)
+"""
+
+COMMENTS_PER_DAY_SQL = f"""
+WITH {_CURRENT},
+d AS (SELECT videoId, comment_id, authorChannelId,
+             CASE WHEN regexp_full_match(publishedAt,
+                       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+                  THEN CAST(TRY_CAST(publishedAt AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) END AS day
+      FROM cur)
+SELECT videoId, day, count(*) AS comments, count(DISTINCT authorChannelId) AS authors
+FROM d WHERE day IS NOT NULL GROUP BY videoId, day
+"""
+
+COMMENT_PAGE_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT request_key, load_id, page_no FROM video_comments),
+m AS (SELECT request_key, load_id, max(page_no) AS max_page FROM p GROUP BY ALL),
+e AS (SELECT request_key, load_id, max_page, unnest(range(0, max_page)) AS page_no FROM m)
+SELECT request_key, load_id, CAST(page_no AS INTEGER) AS page_no, CAST(max_page AS INTEGER) AS max_page FROM e
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.request_key = e.request_key AND p.load_id = e.load_id AND p.page_no = e.page_no)
+"""
+
+CHANNEL_COMMENT_TOTALS_SQL = f"""
+WITH {_CURRENT},
+owner AS (SELECT video_id, arg_max_null(channelId, load_id) AS channelId FROM videos GROUP BY video_id)
+SELECT o.channelId, count(DISTINCT c.videoId) AS videos_commented, count(*) AS comments,
+       CAST(sum(c.likeCount) AS BIGINT) AS likes
+FROM cur c LEFT JOIN owner o ON o.video_id = c.videoId
+GROUP BY o.channelId
+"""
+
+DEDUPE_COMMENT_PAGES_SQL = "SELECT DISTINCT * FROM video_comments"

@@ -196,3 +196,33 @@ def harvest(channel_requests: DataFrame, fetch: Fetch) -> DataFrame:
     videos = harvest_pages(hops["videos"], fetch)
     comments = harvest_pages(hops["commentThreads"], fetch)
     return channels.unionByName(playlists).unionByName(listings).unionByName(videos).unionByName(comments)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+
+_CLEAN_IDS = """cleaned AS (
+  SELECT entry_id, channel_id, added_at, removed_at,
+         CASE WHEN contains(t, '/channel/') THEN string_split(t, '/channel/')[-1] ELSE t END AS clean
+  FROM (SELECT *, regexp_replace(channel_id, '^\\s+|\\s+$', '', 'g') AS t FROM tracked_channels))"""
+
+VALIDATE_TRACKED_CHANNELS_SQL = f"""
+WITH {_CLEAN_IDS},
+v AS (SELECT *, regexp_full_match(clean, 'UC[A-Za-z0-9_-]{{22}}') AS ok FROM cleaned)
+SELECT entry_id, CASE WHEN ok THEN clean END AS clean_id,
+       CASE WHEN NOT ok THEN 'invalid'
+            WHEN EXISTS (SELECT 1 FROM v w WHERE w.ok AND w.clean = v.clean AND w.entry_id < v.entry_id) THEN 'repeated'
+            WHEN clean <> channel_id THEN 'repaired' ELSE 'valid' END AS verdict
+FROM v
+"""
+
+PLAN_CHANNEL_REQUESTS_SQL = f"""
+WITH {_CLEAN_IDS},
+ids AS (SELECT clean, min(entry_id) AS e FROM cleaned
+        WHERE added_at <= TIMESTAMPTZ '2026-03-30 00:00:00+00'
+          AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-30 00:00:00+00')
+          AND regexp_full_match(clean, 'UC[A-Za-z0-9_-]{{22}}')
+        GROUP BY clean),
+n AS (SELECT clean, row_number() OVER (ORDER BY e) - 1 AS i FROM ids)
+SELECT i // 50 AS batch_no, string_agg(clean, ',' ORDER BY i) AS request_key, CAST(count(*) AS INTEGER) AS id_count
+FROM n GROUP BY i // 50
+"""

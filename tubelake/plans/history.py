@@ -229,3 +229,162 @@ def warehouse_row_index(videos: DataFrame) -> DataFrame:
     order = [F.col("fetched_at").asc(), F.col("channelId").asc_nulls_first(), F.col("video_id").asc()]
     numbered = number_rows(narrow, order, group=["load_id"])
     return numbered.select("load_id", "video_id", "row_index")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+
+DEDUPE_DOUBLE_APPENDS_SQL = "SELECT DISTINCT * FROM videos"
+
+DEDUPE_COMMENT_PAGES_SQL = "SELECT DISTINCT * FROM video_comments"
+
+SCAN_LOAD_SQL = "SELECT * FROM channel_details WHERE load_id = 12"
+
+VIDEO_VIEW_GROWTH_SQL = """
+WITH s AS (SELECT DISTINCT video_id, load_id, viewCount, likeCount, commentCount FROM videos),
+h AS (SELECT *, lag(load_id) OVER w AS prev_load_id, lag(viewCount) OVER w AS pv,
+             lag(likeCount) OVER w AS pl, lag(commentCount) OVER w AS pc
+      FROM s WINDOW w AS (PARTITION BY video_id ORDER BY load_id))
+SELECT video_id, load_id, prev_load_id, viewCount - pv AS views_gained, likeCount - pl AS likes_gained,
+       commentCount - pc AS comments_gained
+FROM h WHERE prev_load_id IS NOT NULL
+"""
+
+CHANNEL_SUBSCRIBER_GROWTH_SQL = """
+WITH s AS (SELECT DISTINCT Channel_id, load_id, Channel_subscribers, Channel_views FROM channel_details),
+h AS (SELECT *, lag(load_id) OVER w AS prev_load_id, lag(Channel_subscribers) OVER w AS ps,
+             lag(Channel_views) OVER w AS pv
+      FROM s WINDOW w AS (PARTITION BY Channel_id ORDER BY load_id))
+SELECT Channel_id, load_id, prev_load_id, Channel_subscribers - ps AS subscribers_gained,
+       Channel_views - pv AS views_gained
+FROM h WHERE prev_load_id IS NOT NULL
+"""
+
+COUNTER_REGRESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT video_id, load_id, viewCount, likeCount, commentCount FROM videos),
+h AS (SELECT *, lag(load_id) OVER w AS prev_load_id, lag(viewCount) OVER w AS pv,
+             lag(likeCount) OVER w AS pl, lag(commentCount) OVER w AS pc
+      FROM s WINDOW w AS (PARTITION BY video_id ORDER BY load_id))
+SELECT video_id, load_id, prev_load_id,
+       CASE WHEN viewCount < pv THEN pv - viewCount ELSE 0 END AS views_drop,
+       CASE WHEN likeCount < pl THEN pl - likeCount ELSE 0 END AS likes_drop,
+       CASE WHEN commentCount < pc THEN pc - commentCount ELSE 0 END AS comments_drop
+FROM h WHERE prev_load_id IS NOT NULL
+  AND (coalesce(viewCount < pv, false) OR coalesce(likeCount < pl, false) OR coalesce(commentCount < pc, false))
+"""
+
+RENAMED_CHANNELS_SQL = """
+WITH n AS (SELECT Channel_id, Channel_name, min(load_id) AS fl, max(load_id) AS ll
+           FROM channel_details GROUP BY Channel_id, Channel_name)
+SELECT Channel_id, arg_min_null(Channel_name, fl) AS first_name, arg_max_null(Channel_name, ll) AS last_name,
+       count(*) AS names, arg_max_null(fl, ll) AS first_load_of_last_name
+FROM n GROUP BY Channel_id HAVING count(*) >= 2
+"""
+
+NAMESAKE_CHANNELS_SQL = """
+SELECT Channel_name, list_sort(list(DISTINCT Channel_id)) AS channel_ids, count(DISTINCT Channel_id) AS id_count
+FROM channel_details GROUP BY Channel_name HAVING count(DISTINCT Channel_id) >= 2
+"""
+
+CHANNEL_LOAD_HISTORY_SQL = """
+WITH p AS (SELECT Channel_id, load_id, count(*) AS n FROM channel_details GROUP BY Channel_id, load_id)
+SELECT Channel_id, min(load_id) AS first_load_id, max(load_id) AS last_load_id, count(*) AS loads,
+       max(load_id) - min(load_id) + 1 - count(*) AS missed, count(*) FILTER (WHERE n >= 2) AS appended_twice
+FROM p GROUP BY Channel_id
+"""
+
+LATE_ROWS_REPORT_SQL = """
+WITH r AS (SELECT 'videos' AS table_name, load_id, fetched_at FROM videos
+           UNION ALL SELECT 'channel_details', load_id, fetched_at FROM channel_details)
+SELECT r.table_name, r.load_id, count(*) AS late_rows,
+       max(epoch_us(r.fetched_at) - epoch_us(own.started_at)) / 3600000000.0 AS max_delay_hours
+FROM r JOIN harvest_loads own ON own.load_id = r.load_id
+       JOIN harvest_loads nxt ON nxt.load_id = r.load_id + 1
+WHERE r.fetched_at >= nxt.started_at
+GROUP BY r.table_name, r.load_id
+"""
+
+LOAD_AUDIT_SQL = """
+WITH c AS (SELECT load_id, count(*) AS n, count(DISTINCT Channel_id) AS k FROM channel_details GROUP BY load_id),
+v AS (SELECT load_id, count(*) AS n, count(DISTINCT video_id) AS k FROM videos GROUP BY load_id),
+vd AS (SELECT load_id, count(*) AS k FROM (SELECT DISTINCT * FROM videos) GROUP BY load_id),
+p AS (SELECT load_id, count(*) AS n FROM playlist_details GROUP BY load_id),
+pd AS (SELECT load_id, count(*) AS k FROM (SELECT DISTINCT * FROM playlist_details) GROUP BY load_id),
+m AS (SELECT load_id, count(*) AS n FROM video_comments GROUP BY load_id),
+md AS (SELECT load_id, count(*) AS k FROM (SELECT DISTINCT * FROM video_comments) GROUP BY load_id),
+cd AS (SELECT load_id, count(*) AS k FROM (SELECT DISTINCT * FROM channel_details) GROUP BY load_id)
+SELECT l.load_id, l.status,
+       (epoch_us(l.finished_at) - epoch_us(l.started_at)) / 3600000000.0 AS hours,
+       coalesce(c.n, 0) AS channel_rows, coalesce(v.n, 0) AS video_rows, coalesce(p.n, 0) AS playlist_rows,
+       coalesce(m.n, 0) AS comment_rows, coalesce(c.k, 0) AS distinct_channels, coalesce(v.k, 0) AS distinct_videos,
+       coalesce(c.n, 0) - coalesce(cd.k, 0) + coalesce(v.n, 0) - coalesce(vd.k, 0)
+       + coalesce(p.n, 0) - coalesce(pd.k, 0) + coalesce(m.n, 0) - coalesce(md.k, 0) AS duplicate_rows
+FROM harvest_loads l
+LEFT JOIN c USING (load_id) LEFT JOIN cd USING (load_id) LEFT JOIN v USING (load_id) LEFT JOIN vd USING (load_id)
+LEFT JOIN p USING (load_id) LEFT JOIN pd USING (load_id) LEFT JOIN m USING (load_id) LEFT JOIN md USING (load_id)
+"""
+
+STOPPED_LOAD_GAPS_SQL = """
+WITH s AS (SELECT load_id FROM harvest_loads WHERE status = 'stopped' AND target = 'warehouse'),
+p AS (SELECT DISTINCT Channel_id, load_id FROM channel_details)
+SELECT s.load_id, c.Channel_id,
+       (SELECT max(load_id) FROM p WHERE p.Channel_id = c.Channel_id AND p.load_id < s.load_id) AS prev_load_id,
+       (SELECT min(load_id) FROM p WHERE p.Channel_id = c.Channel_id AND p.load_id > s.load_id) AS next_load_id
+FROM s, (SELECT DISTINCT Channel_id FROM p) c
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.Channel_id = c.Channel_id AND p.load_id = s.load_id)
+  AND EXISTS (SELECT 1 FROM p WHERE p.Channel_id = c.Channel_id AND p.load_id < s.load_id)
+  AND EXISTS (SELECT 1 FROM p WHERE p.Channel_id = c.Channel_id AND p.load_id > s.load_id)
+"""
+
+CHANNEL_STATE_AS_OF_SQL = """
+SELECT Channel_id, load_id, Channel_name, Channel_subscribers, Channel_views, Channel_videos, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY Channel_id ORDER BY fetched_at DESC, load_id DESC) AS r
+      FROM channel_details WHERE fetched_at <= TIMESTAMPTZ '2025-09-01 00:00:00+00')
+WHERE r = 1
+"""
+
+VIDEOS_MISSING_STATISTICS_SQL = """
+SELECT load_id, count(*) AS snapshots, count(*) FILTER (WHERE viewCount IS NULL) AS no_views,
+       count(*) FILTER (WHERE likeCount IS NULL) AS no_likes, count(*) FILTER (WHERE commentCount IS NULL) AS no_comments,
+       count(*) FILTER (WHERE channelId IS NULL) AS no_channel, count(*) FILTER (WHERE title IS NULL) AS no_title,
+       count(*) FILTER (WHERE title IS NOT NULL AND regexp_matches(title, '^\\s*$')) AS blank_title
+FROM (SELECT DISTINCT video_id, load_id, viewCount, likeCount, commentCount, channelId, title FROM videos)
+GROUP BY load_id
+"""
+
+NEW_VIDEOS_PER_LOAD_SQL = """
+WITH f AS (SELECT video_id, load_id, channelId, publishedAt
+           FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY load_id) AS r FROM videos) WHERE r = 1),
+s AS (SELECT load_id, lag(m) OVER (ORDER BY load_id) AS prev_start
+      FROM (SELECT load_id, min(fetched_at) AS m FROM videos GROUP BY load_id))
+SELECT f.load_id, f.channelId, count(*) AS new_videos,
+       count(*) FILTER (WHERE f.publishedAt < s.prev_start) AS published_before_prev_load
+FROM f JOIN s USING (load_id) GROUP BY f.load_id, f.channelId
+"""
+
+ORPHAN_VIDEOS_SQL = """
+WITH o AS (SELECT video_id, load_id, channelId FROM videos v
+           WHERE channelId IS NULL OR NOT EXISTS (SELECT 1 FROM channel_details c WHERE c.Channel_id = v.channelId))
+SELECT o.video_id, arg_max_null(o.channelId, o.load_id) AS channelId,
+       (SELECT count(*) FROM videos a WHERE a.video_id = o.video_id) AS snapshots
+FROM o GROUP BY o.video_id
+"""
+
+CHANNEL_VIDEO_COUNT_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT Channel_id, load_id, Channel_videos AS reported FROM channel_details)
+SELECT s.Channel_id, s.load_id, s.reported,
+       (SELECT count(DISTINCT v.video_id) FROM videos v WHERE v.channelId = s.Channel_id AND v.load_id <= s.load_id) AS seen,
+       s.reported - (SELECT count(DISTINCT v.video_id) FROM videos v
+                     WHERE v.channelId = s.Channel_id AND v.load_id <= s.load_id) AS gap
+FROM s
+"""
+
+SHARED_VIDEO_TITLES_SQL = """
+SELECT title, count(DISTINCT video_id) AS videos, count(DISTINCT channelId) AS channels
+FROM videos WHERE title IS NOT NULL GROUP BY title HAVING count(DISTINCT video_id) >= 2
+"""
+
+WAREHOUSE_ROW_INDEX_SQL = """
+SELECT load_id, video_id,
+       row_number() OVER (PARTITION BY load_id ORDER BY fetched_at, channelId NULLS FIRST, video_id) - 1 AS row_index
+FROM videos
+"""

@@ -130,3 +130,58 @@ def new_videos_since_warehouse(pages: DataFrame, videos: DataFrame) -> DataFrame
     first = earliest(unknown, ["video_id"], ["load_id", "page_no", "request_key", "position"])
     return first.select("video_id", F.col("request_key").alias("playlist_id"), F.col("load_id").alias("first_load_id"),
                         "published_text")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+
+_ORDINALS = """placed AS (SELECT *, row_number() OVER (PARTITION BY playlist_id, load_id ORDER BY page_no, position) - 1 AS n
+                    FROM playlist_items)"""
+
+BATCH_VIDEO_REQUESTS_SQL = f"""
+WITH {_ORDINALS}
+SELECT playlist_id, load_id, n // 50 AS batch_no, string_agg(video_id, ',' ORDER BY n) AS request_key,
+       CAST(count(*) AS INTEGER) AS id_count
+FROM placed GROUP BY playlist_id, load_id, n // 50
+"""
+
+PICK_NTH_VIDEO_SQL = f"""
+WITH {_ORDINALS}
+SELECT playlist_id, load_id, video_id FROM placed WHERE n = 5
+"""
+
+LISTED_BUT_UNKNOWN_VIDEOS_SQL = """
+SELECT playlist_id, video_id, count(*) AS entries, min(50 * page_no + position) AS first_ordinal
+FROM playlist_items i WHERE NOT EXISTS (SELECT 1 FROM videos v WHERE v.video_id = i.video_id)
+GROUP BY playlist_id, video_id
+"""
+
+DUPLICATE_LISTING_ENTRIES_SQL = """
+SELECT playlist_id, load_id, video_id, count(*) AS entries,
+       list_sort(list(CAST(50 * page_no + position AS BIGINT))) AS ordinals
+FROM playlist_items GROUP BY playlist_id, load_id, video_id HAVING count(*) >= 2
+"""
+
+LISTING_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT playlist_id, load_id, video_id FROM playlist_items),
+h AS (SELECT DISTINCT video_id, load_id FROM videos)
+SELECT l.playlist_id, l.load_id, count(*) AS listed, count(h.video_id) AS with_snapshot,
+       count(h.video_id) / count(*) AS coverage
+FROM l LEFT JOIN h ON h.video_id = l.video_id AND h.load_id = l.load_id
+GROUP BY l.playlist_id, l.load_id
+"""
+
+PARSE_PLAYLIST_PUBLISHED_SQL = """
+SELECT request_key, load_id, ordinal,
+       CASE WHEN regexp_full_match(playlist_published,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
+            THEN TRY_CAST(playlist_published AS TIMESTAMPTZ) END AS published_at,
+       published_at IS NOT NULL AS valid
+FROM (SELECT DISTINCT request_key, load_id, ordinal, playlist_published FROM playlist_details)
+"""
+
+PLAYLIST_SUMMARY_PER_CHANNEL_SQL = """
+SELECT request_key, load_id, count(*) AS playlists, CAST(sum(playlist_views) AS BIGINT) AS total_items,
+       arg_min_null(playlist_title, (-playlist_views, ordinal)) AS largest_title
+FROM (SELECT DISTINCT request_key, load_id, ordinal, playlist_title, playlist_views FROM playlist_details)
+GROUP BY request_key, load_id
+"""

@@ -92,3 +92,60 @@ def top_commented_videos(videos: DataFrame, channels: DataFrame, k: int = 10) ->
     order = [F.col("Max_Comment_Count").desc_nulls_last(), F.col("Video_Title").asc_nulls_first(),
              F.col("Channel_Name").asc_nulls_first()]
     return top_k(groups, order, k)
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over the
+# tables registered as views under their names.
+
+VIDEOS_WITH_CHANNELS_SQL = """
+SELECT v.title, c.Channel_name
+FROM videos v JOIN channel_details c ON v.channelId = c.Channel_id
+"""
+
+CHANNEL_WITH_MOST_VIDEOS_SQL = """
+SELECT (SELECT min(Channel_name) FROM channel_details
+        WHERE Channel_videos = (SELECT max(Channel_videos) FROM channel_details)) AS ChannelName,
+       (SELECT max(Channel_videos) FROM channel_details) AS MaxVideos
+"""
+
+TOP_VIEWED_VIDEOS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY viewCount DESC NULLS LAST, title ASC NULLS FIRST) AS INTEGER) AS rank,
+       title, viewCount
+FROM (SELECT DISTINCT title, viewCount FROM videos)
+QUALIFY rank <= 10
+"""
+
+VIDEO_COMMENT_COUNTS_SQL = """
+SELECT title, commentCount FROM videos
+"""
+
+TOP_LIKED_VIDEOS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY Likes_Count DESC NULLS LAST, Video_Title ASC NULLS FIRST,
+                                      Channel_Name ASC NULLS FIRST) AS INTEGER) AS rank,
+       Video_Title, Channel_Name, Likes_Count
+FROM (SELECT DISTINCT v.title AS Video_Title, c.Channel_name AS Channel_Name, v.likeCount AS Likes_Count
+      FROM videos v JOIN channel_details c ON v.channelId = c.Channel_id)
+QUALIFY rank <= 10
+"""
+
+CHANNEL_TOTAL_VIEWS_SQL = """
+SELECT Channel_name, CAST(sum(Channel_views) AS BIGINT) AS Total_Views
+FROM channel_details GROUP BY Channel_name
+"""
+
+CHANNELS_PUBLISHED_IN_YEAR_SQL = """
+SELECT DISTINCT c.Channel_name FROM channel_details c
+WHERE EXISTS (SELECT 1 FROM videos v WHERE v.channelId = c.Channel_id
+              AND v.publishedAt >= TIMESTAMPTZ '2022-01-01 00:00:00+00'
+              AND v.publishedAt < TIMESTAMPTZ '2023-01-01 00:00:00+00')
+"""
+
+TOP_COMMENTED_VIDEOS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY Max_Comment_Count DESC NULLS LAST, Video_Title ASC NULLS FIRST,
+                                      Channel_Name ASC NULLS FIRST) AS INTEGER) AS rank,
+       Video_Title, Channel_Name, Max_Comment_Count
+FROM (SELECT v.title AS Video_Title, c.Channel_name AS Channel_Name, max(v.commentCount) AS Max_Comment_Count
+      FROM videos v JOIN channel_details c ON v.channelId = c.Channel_id
+      GROUP BY v.title, c.Channel_name)
+QUALIFY rank <= 10
+"""
