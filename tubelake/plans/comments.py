@@ -220,5 +220,3 @@ SELECT o.channelId, count(DISTINCT c.videoId) AS videos_commented, count(*) AS c
 FROM cur c LEFT JOIN owner o ON o.video_id = c.videoId
 GROUP BY o.channelId
 """
-
-DEDUPE_COMMENT_PAGES_SQL = "SELECT DISTINCT * FROM video_comments"

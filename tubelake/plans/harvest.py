@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from tubelake.functions.parse import clean_channel_id, is_channel_id, utc_instant
 from tubelake.operators.numbering import number_rows
 from tubelake.sources.extract import CHANNEL_ITEM, page_items
-from tubelake.sources.pages import land_pages, page_facts
+from tubelake.sources.pages import land_pages
 
 REQUEST_BATCH = 50
-REQUEST_COLUMNS = ["resource", "request_key", "page_no", "page_token"]
 PAGE_SIZE = {"channels": 50, "playlists": 25, "playlistItems": 50, "videos": 50, "commentThreads": 100}
 
 
@@ -79,122 +78,115 @@ def resume_stopped_harvest(pages: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 # --- fetching -------------------------------------------------------------
+#
+# A fetch takes requests (resource, request_key) and returns every page of
+# each requested chain: resource, request_key, page_no, body, fetched_at.
+# Tokens make a chain serial, so chains are the unit of parallelism.
 
-Fetch = Callable[[DataFrame], DataFrame]
+Fetch = Callable[[DataFrame, "int | None"], DataFrame]
+PAGE_ROW = "resource string, request_key string, page_no int, body string, fetched_at timestamp"
 
 
 def replay_fetch(landed_pages: DataFrame) -> Fetch:
-    """Answer requests from earlier landed pages (the newest load holding each page)."""
-    newest = land_pages(landed_pages).pages.groupBy("resource", "request_key", "page_no") \
-        .agg(F.max_by("page_id", F.struct("load_id", "fetched_at")).alias("page_id"))
+    """Answer requests from landed pages: the pages reachable from page 0 by tokens,
+    from the newest load that landed page 0 of the chain."""
+    from tubelake.plans.listings import chain_links
+
+    landed = land_pages(landed_pages).pages
+    newest = landed.where(F.col("page_no") == 0).groupBy("resource", "request_key") \
+        .agg(F.max("load_id").alias("load_id"))
+    linked = chain_links(landed.join(newest, ["resource", "request_key", "load_id"], "left_semi"),
+                         chain=("load_id", "resource", "request_key"))
+    reachable = linked.where(F.col("_has_first") & (F.col("page_no") <= F.col("_end"))) \
+        .select("resource", "request_key", "page_no", "page_id")
     bodies = landed_pages.select("page_id", "body", "fetched_at")
 
-    def fetch(requests: DataFrame) -> DataFrame:
-        hit = requests.join(newest, ["resource", "request_key", "page_no"])
+    def fetch(requests: DataFrame, max_pages: int | None = None) -> DataFrame:
+        hit = requests.select("resource", "request_key").distinct().join(reachable, ["resource", "request_key"])
+        if max_pages is not None:
+            hit = hit.where(F.col("page_no") < max_pages)
         return hit.join(bodies, "page_id").select("resource", "request_key", "page_no", "body", "fetched_at")
 
     return fetch
 
 
 def http_fetch(api_key: str, base_url: str, partitions: int = 64, timeout: float = 30.0) -> Fetch:
-    """Call the API from executors; each partition of requests is fetched in turn."""
+    """Call the API from executors. Each task walks its chains token by token and
+    yields every page as it arrives, so memory stays at one page per chain."""
     parts = {"channels": "snippet,contentDetails,statistics", "playlists": "snippet,contentDetails",
              "playlistItems": "contentDetails", "videos": "snippet,contentDetails,statistics",
              "commentThreads": "snippet"}
     id_param = {"channels": "id", "playlists": "channelId", "playlistItems": "playlistId", "videos": "id",
                 "commentThreads": "videoId"}
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            bodies, times = [], []
-            for r in b.itertuples(index=False):
-                q = {"part": parts[r.resource], id_param[r.resource]: r.request_key,
-                     "maxResults": PAGE_SIZE[r.resource], "key": api_key}
-                if r.page_token:
-                    q["pageToken"] = r.page_token
-                url = f"{base_url.rstrip('/')}/{r.resource}?{urllib.parse.urlencode(q)}"
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        bodies.append(resp.read().decode("utf-8"))
-                except Exception as exc:  # an error body is landed and quarantined, never dropped
-                    bodies.append(json.dumps({"error": {"message": str(exc)}}))
-                times.append(pd.Timestamp.now(tz="UTC"))
-            yield pd.DataFrame({"resource": b["resource"], "request_key": b["request_key"],
-                                "page_no": b["page_no"], "body": bodies, "fetched_at": times})
-
-    schema = "resource string, request_key string, page_no int, body string, fetched_at timestamp"
-
-    def fetch(requests: DataFrame) -> DataFrame:
-        return requests.repartition(partitions).mapInPandas(call, schema)
+    def get(resource: str, key: str, token: str | None) -> str:
+        q = {"part": parts[resource], id_param[resource]: key, "maxResults": PAGE_SIZE[resource], "key": api_key}
+        if token:
+            q["pageToken"] = token
+        url = f"{base_url.rstrip('/')}/{resource}?{urllib.parse.urlencode(q)}"
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.read().decode("utf-8")
+        except Exception as exc:  # an error body is landed and quarantined, never dropped
+            return json.dumps({"error": {"message": str(exc)}})
+
+    def walk(max_pages: int | None):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                for r in b.itertuples(index=False):
+                    token, page_no, seen = None, 0, set()
+                    while True:
+                        body = get(r.resource, r.request_key, token)
+                        yield pd.DataFrame({"resource": [r.resource], "request_key": [r.request_key],
+                                            "page_no": [page_no], "body": [body],
+                                            "fetched_at": [pd.Timestamp.now(tz="UTC")]})
+                        page_no += 1
+                        try:
+                            token = json.loads(body).get("nextPageToken") or None
+                        except (ValueError, AttributeError):
+                            token = None
+                        if token is None or (max_pages is not None and page_no >= max_pages):
+                            break
+                        if token in seen:
+                            raise RuntimeError(f"page token repeats in {r.resource} {r.request_key}")
+                        seen.add(token)
+        return run
+
+    def fetch(requests: DataFrame, max_pages: int | None = None) -> DataFrame:
+        chains = requests.select("resource", "request_key").distinct().repartition(partitions)
+        return chains.mapInPandas(walk(max_pages), PAGE_ROW)
 
     return fetch
 
 
-def _next_requests(pages: DataFrame) -> DataFrame:
-    """Follow-up page requests of usable pages that carry a next-page token."""
-    facts = page_facts(pages.withColumn("load_id", F.lit(0).cast("bigint")).withColumn("page_id", F.lit(0).cast("bigint")))
-    return facts.where(F.col("reason").isNull() & F.col("next_page_token").isNotNull()).select(
-        "resource", "request_key", (F.col("page_no") + 1).alias("page_no"), F.col("next_page_token").alias("page_token"))
+def _stamped(pages: DataFrame) -> DataFrame:
+    """Fetched pages in landed-page shape, so the extractors can read them."""
+    return pages.withColumn("load_id", F.lit(0).cast("bigint")).withColumn("page_id", F.monotonically_increasing_id())
 
 
-def harvest_pages(requests: DataFrame, fetch: Fetch, max_pages: int | None = None, checkpoint: bool = True) -> DataFrame:
-    """Fetch every page of every request, following next-page tokens.
+def _requests(df: DataFrame, resource: str, key: str) -> DataFrame:
+    return df.select(F.lit(resource).alias("resource"), F.col(key).alias("request_key")) \
+        .where(F.col("request_key").isNotNull()).distinct()
 
-    Each round fetches one more page of every open chain; the loop runs once
-    per page depth, never per request. Fetched pages are checkpointed before
-    they are read twice, so a re-run task does not call the API again.
+
+def harvest(channel_requests: DataFrame, fetch: Fetch, video_batch: int = REQUEST_BATCH) -> DataFrame:
+    """A full harvest: channels, then playlists and uploads listings, then videos and comments.
+
+    One fetch per hop; each hop's keys come from the pages of the hop before.
+    Fetched pages are checkpointed before they are read twice, so a re-run
+    task never calls the API again.
     """
-    out = None
-    frontier = requests.select(*REQUEST_COLUMNS)
-    depth = 0
-    while True:
-        fetched = fetch(frontier)
-        if checkpoint:
-            fetched = fetched.checkpoint(eager=True)
-        out = fetched if out is None else out.unionByName(fetched)
-        depth += 1
-        if max_pages is not None and depth >= max_pages:
-            break
-        frontier = _next_requests(fetched)
-        if frontier.isEmpty():
-            break
-    return out
-
-
-def chain_hops(pages: DataFrame, video_batch: int = REQUEST_BATCH) -> dict[str, DataFrame]:
-    """Requests of the next hops: uploads listings from channels, video batches from listings,
-    and comment threads for every listed video."""
     from tubelake.plans.listings import batch_video_requests
     from tubelake.sources.extract import extract_channels, extract_playlist_video_ids
 
-    stamped = pages.withColumn("load_id", F.lit(0).cast("bigint")) \
-        .withColumn("page_id", F.monotonically_increasing_id())
-    chans = extract_channels(stamped).rows
-    listings = chans.select(F.lit("playlistItems").alias("resource"), F.col("playlists_id").alias("request_key"))
-    playlists = chans.select(F.lit("playlists").alias("resource"), F.col("Channel_id").alias("request_key"))
-    items = extract_playlist_video_ids(stamped).rows
-    batches = batch_video_requests(items, video_batch).select(F.lit("videos").alias("resource"), "request_key")
-    threads = items.select(F.lit("commentThreads").alias("resource"), F.col("video_id").alias("request_key")).distinct()
-
-    def first_pages(df: DataFrame) -> DataFrame:
-        return df.select("resource", "request_key", F.lit(0).alias("page_no"),
-                         F.lit(None).cast("string").alias("page_token"))
-
-    return {"playlists": first_pages(playlists), "playlistItems": first_pages(listings),
-            "videos": first_pages(batches), "commentThreads": first_pages(threads)}
-
-
-def harvest(channel_requests: DataFrame, fetch: Fetch) -> DataFrame:
-    """A full harvest: channels, then playlists and uploads, then videos and comments."""
-    first = channel_requests.select(F.lit("channels").alias("resource"), "request_key",
-                                    F.lit(0).alias("page_no"), F.lit(None).cast("string").alias("page_token"))
-    channels = harvest_pages(first, fetch)
-    hops = chain_hops(channels)
-    playlists = harvest_pages(hops["playlists"], fetch, max_pages=1)
-    listings = harvest_pages(hops["playlistItems"], fetch)
-    hops = chain_hops(channels.unionByName(listings))
-    videos = harvest_pages(hops["videos"], fetch)
-    comments = harvest_pages(hops["commentThreads"], fetch)
+    channels = fetch(_requests(channel_requests, "channels", "request_key"), None).checkpoint(eager=True)
+    chans = extract_channels(_stamped(channels)).rows
+    playlists = fetch(_requests(chans, "playlists", "Channel_id"), 1).checkpoint(eager=True)
+    listings = fetch(_requests(chans, "playlistItems", "playlists_id"), None).checkpoint(eager=True)
+    items = extract_playlist_video_ids(_stamped(listings)).rows
+    batches = batch_video_requests(items, video_batch)
+    videos = fetch(_requests(batches, "videos", "request_key"), None)
+    comments = fetch(_requests(items, "commentThreads", "video_id"), None)
     return channels.unionByName(playlists).unionByName(listings).unionByName(videos).unionByName(comments)
 
 

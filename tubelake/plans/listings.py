@@ -91,14 +91,14 @@ def playlist_summary_per_channel(playlists: DataFrame) -> DataFrame:
         F.min_by("playlist_title", largest).alias("largest_title"))
 
 
-def chain_links(landed: DataFrame) -> DataFrame:
+def chain_links(landed: DataFrame, chain: tuple[str, ...] = ("load_id", "request_key")) -> DataFrame:
     """Per landed page of a chain: whether page 0 exists and where links break.
 
     A page links to page_no + 1 when it has a next-page token and that page
     was landed. Reachable pages are 0..m, m being the first page whose link
     does not hold; the chain is complete when that page simply has no token.
     """
-    chain = ["load_id", "request_key"]
+    chain = list(chain)
     w = Window.partitionBy(*chain).orderBy("page_no")
     pages = landed.withColumn("_next_no", F.lead("page_no").over(w))
     holds = F.col("next_page_token").isNotNull() & (F.col("_next_no") == F.col("page_no") + 1)
