@@ -150,3 +150,14 @@ def test_harvest_replay_returns_landed_pages(spark, data_dir):
               ["resource", "request_key", "page_no", "body"], "left_anti")
     assert missing.count() == 0
     assert {r["resource"] for r in got.select("resource").distinct().collect()} >= {"channels", "playlistItems", "videos"}
+
+
+@pytest.mark.parametrize("block", [1, 2, 3])
+def test_audience_overlap_blocks_count_each_pair_once(spark, data_dir, block):
+    from tubelake.plans.comments import channel_audience_overlap
+
+    root = f"{data_dir}/odd"
+    c = spark.read.parquet(f"{root}/video_comments.parquet")
+    v = spark.read.parquet(f"{root}/videos.parquet")
+    small = normalise(_rows(channel_audience_overlap(c, v, block=block)))
+    assert small == normalise(_rows(channel_audience_overlap(c, v)))

@@ -437,6 +437,10 @@ def channel_comment_totals(spark: SparkSession, root: str) -> DataFrame:
     return comments.channel_comment_totals(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
 
 
+def channel_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return comments.channel_audience_overlap(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
+
+
 def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_distinct_commenters(_t(spark, root, "video_comments"))
 

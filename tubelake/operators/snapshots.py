@@ -31,8 +31,13 @@ def earliest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key where rows sharing the key are identical copies."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per key where rows sharing the key are identical copies.
+
+    With identical copies this is a plain distinct, which runs as a hash
+    aggregation on the whole row; `keys` documents which columns identify it.
+    """
+    del keys
+    return df.distinct()
 
 
 def latest_snapshot(df: DataFrame, key: str, load: str = "load_id") -> DataFrame:

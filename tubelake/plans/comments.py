@@ -142,6 +142,43 @@ def channel_comment_totals(comments: DataFrame, videos: DataFrame) -> DataFrame:
         F.sum("_likes").cast("bigint").alias("likes"))
 
 
+
+def channel_audience_overlap(comments: DataFrame, videos: DataFrame, block: int = 256) -> DataFrame:
+    """Channel pairs sharing commenters: shared authors and Jaccard index of audiences.
+
+    Pairs come from a self-join of (author, channel) on the author. An author
+    active on many channels would turn that into one huge join key, so each
+    author's channels are hashed into blocks of about `block` and the join
+    key is (author, block i, block j): every key pairs at most two blocks,
+    and a prolific author is spread over many tasks. Every pair is still
+    counted exactly once.
+    """
+    owner = latest_snapshot(videos.select("video_id", "load_id", "channelId"), "video_id") \
+        .where(F.col("channelId").isNotNull()).select(F.col("video_id").alias("videoId"), "channelId")
+    # Authors per video first, so the hot video is reduced before it meets the videos.
+    by_video = comments.where(F.col("authorChannelId").isNotNull()) \
+        .select("videoId", F.col("authorChannelId").alias("author")).distinct()
+    audience = by_video.join(owner, "videoId").select("channelId", "author").distinct()
+    sizes = audience.groupBy("channelId").agg(F.count("*").alias("_size"))
+    degree = audience.groupBy("author").agg(F.count("*").alias("_deg"))
+    blocks = F.greatest(F.ceil(F.col("_deg") / block), F.lit(1)).cast("int")
+    tagged = audience.join(degree, "author").select(
+        "author", "channelId", blocks.alias("_nb"),
+        F.pmod(F.xxhash64("channelId"), blocks).cast("int").alias("_b"))
+    left = tagged.select("author", F.col("channelId").alias("_x"), F.col("_b").alias("_i"),
+                         F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1)).alias("_j"))
+    right = tagged.select("author", F.col("channelId").alias("_y"), F.col("_b").alias("_j"),
+                          F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_i"))
+    pairs = left.join(right, ["author", "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y")))
+    shared = pairs.groupBy(F.least("_x", "_y").alias("channel_a"), F.greatest("_x", "_y").alias("channel_b")) \
+        .agg(F.count("*").alias("shared"))
+    a = sizes.select(F.col("channelId").alias("channel_a"), F.col("_size").alias("_sa"))
+    b = sizes.select(F.col("channelId").alias("channel_b"), F.col("_size").alias("_sb"))
+    out = shared.join(a, "channel_a").join(b, "channel_b")
+    return out.select("channel_a", "channel_b", "shared",
+                      (F.col("shared") / (F.col("_sa") + F.col("_sb") - F.col("shared"))).alias("jaccard"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 
 _CURRENT = """cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY load_id DESC) AS _r
@@ -220,3 +257,15 @@ SELECT o.channelId, count(DISTINCT c.videoId) AS videos_commented, count(*) AS c
 FROM cur c LEFT JOIN owner o ON o.video_id = c.videoId
 GROUP BY o.channelId
 """
+
+CHANNEL_AUDIENCE_OVERLAP_SQL = """
+WITH owner AS (SELECT video_id, arg_max_null(channelId, load_id) AS channelId FROM videos GROUP BY video_id),
+aud AS (SELECT DISTINCT o.channelId, c.authorChannelId AS author FROM video_comments c
+        JOIN owner o ON o.video_id = c.videoId
+        WHERE o.channelId IS NOT NULL AND c.authorChannelId IS NOT NULL),
+size AS (SELECT channelId, count(*) AS n FROM aud GROUP BY channelId),
+sh AS (SELECT x.channelId AS channel_a, y.channelId AS channel_b, count(*) AS shared
+       FROM aud x JOIN aud y ON x.author = y.author AND x.channelId < y.channelId GROUP BY ALL)
+SELECT sh.channel_a, sh.channel_b, sh.shared, sh.shared / (sa.n + sb.n - sh.shared) AS jaccard
+FROM sh JOIN size sa ON sa.channelId = sh.channel_a JOIN size sb ON sb.channelId = sh.channel_b
+"""
