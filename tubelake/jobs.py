@@ -76,12 +76,15 @@ def comment_snippet_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def migrate_lake_to_warehouse(spark: SparkSession, root: str, load_id: int = LANDED_LOAD) -> DataFrame:
     """Extract one landed load into the four warehouse tables and count what was written."""
-    pages = _t(spark, root, "api_pages")
+    pages = _t(spark, root, "api_pages").where(F.col("load_id") == load_id)
     out = new_run_dir(spark, "migrate_lake_to_warehouse")
-    parts = [("channel_details", ex.extract_channels(pages, load_id)),
-             ("playlist_details", ex.extract_playlists(pages, load_id)),
-             ("videos", ex.extract_videos(pages, load_id)),
-             ("video_comments", ex.extract_comments(pages, load_id))]
+    # Land the load once; the four extractions then read each body a single time.
+    write_landing(land_pages(pages), out)
+    landed = spark.read.parquet(f"{out}/landed_pages.parquet").where(F.col("load_id") == load_id)
+    parts = [("channel_details", ex.extract_channels(pages, load_id, landed)),
+             ("playlist_details", ex.extract_playlists(pages, load_id, landed)),
+             ("videos", ex.extract_videos(pages, load_id, landed)),
+             ("video_comments", ex.extract_comments(pages, load_id, landed))]
     counts = None
     for name, e in parts:
         replace_loads(e.rows, f"{out}/{name}.parquet")

@@ -63,10 +63,12 @@ class Extraction:
 
 
 def page_items(pages: DataFrame, resource: str, item_schema: str, load_id: int | None = None,
-               first_page_only: bool = False) -> DataFrame:
+               first_page_only: bool = False, landed: DataFrame | None = None) -> DataFrame:
     """One row per item of the winning usable pages of a resource.
 
     Columns: page_id, load_id, request_key, page_no, fetched_at, position, item.
+    `landed` is a stored landing result (its page_id column); without it the
+    winners are chosen here, which reads the bodies of the resource twice.
     """
     base = pages_of(pages, resource, load_id)
     if first_page_only:
@@ -75,7 +77,11 @@ def page_items(pages: DataFrame, resource: str, item_schema: str, load_id: int |
                          F.from_json("body", f"struct<items: array<{item_schema}>>").alias("_page"))
     items = parsed.select("page_id", "load_id", "request_key", "page_no", "fetched_at",
                           F.posexplode("_page.items").alias("position", "item"))
-    return items.join(usable_page_ids(base), "page_id", "left_semi")
+    return items.join(_winners(base, landed), "page_id", "left_semi")
+
+
+def _winners(base: DataFrame, landed: DataFrame | None) -> DataFrame:
+    return usable_page_ids(base) if landed is None else landed.select("page_id")
 
 
 def _split(items: DataFrame, reason: Column, resource: str) -> tuple[DataFrame, DataFrame]:
@@ -91,13 +97,13 @@ def _first_missing(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def extract_channels(pages: DataFrame, load_id: int | None = None) -> Extraction:
+def extract_channels(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
     """Channel snapshot rows, one per (Channel_id, load_id).
 
     All fields but the subscriber count are required; counters must be exact
     decimal text. Of an id repeated within a load the later page wins.
     """
-    items = page_items(pages, "channels", CHANNEL_ITEM, load_id)
+    items = page_items(pages, "channels", CHANNEL_ITEM, load_id, landed=landed)
     i = F.col("item")
     reason = _first_missing([
         (i.id.isNull(), "missing id"),
@@ -126,9 +132,9 @@ def extract_channels(pages: DataFrame, load_id: int | None = None) -> Extraction
     return Extraction(rows.select(*CHANNEL_COLUMNS), bad)
 
 
-def extract_playlists(pages: DataFrame, load_id: int | None = None) -> Extraction:
+def extract_playlists(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
     """The first page of each channel's playlists; playlist_views is the item count."""
-    items = page_items(pages, "playlists", PLAYLIST_ITEM, load_id, first_page_only=True)
+    items = page_items(pages, "playlists", PLAYLIST_ITEM, load_id, first_page_only=True, landed=landed)
     i = F.col("item")
     reason = _first_missing([
         (i.snippet.title.isNull(), "missing title"),
@@ -147,7 +153,8 @@ def extract_playlists(pages: DataFrame, load_id: int | None = None) -> Extractio
     return Extraction(rows, bad)
 
 
-def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None) -> Extraction:
+def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None,
+                               landed: DataFrame | None = None) -> Extraction:
     """Every listed video id of each playlist in page order, repeats kept.
 
     `ordinal` counts valid items across the playlist's pages of a load. It is
@@ -161,7 +168,7 @@ def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None) ->
         "page_id", "load_id", "request_key", "page_no",
         F.transform("_page.items", lambda x, j: F.struct(j.alias("position"), x.alias("item"))).alias("_all"))
     valid = F.filter("_all", lambda e: e["item"]["contentDetails"]["videoId"].isNotNull())
-    winners = usable_page_ids(base)
+    winners = _winners(base, landed)
     paged = indexed.select("page_id", "load_id", "request_key", "page_no", "_all", valid.alias("_valid")) \
         .join(winners, "page_id", "left_semi")
 
@@ -188,9 +195,9 @@ def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None) ->
     return Extraction(rows, bad)
 
 
-def extract_videos(pages: DataFrame, load_id: int | None = None) -> Extraction:
+def extract_videos(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
     """Video snapshot rows, one per (video_id, load_id); absent statistics are null."""
-    items = page_items(pages, "videos", VIDEO_ITEM, load_id)
+    items = page_items(pages, "videos", VIDEO_ITEM, load_id, landed=landed)
     i = F.col("item")
     s = i.statistics
     reason = _first_missing([
@@ -210,9 +217,9 @@ def extract_videos(pages: DataFrame, load_id: int | None = None) -> Extraction:
     return Extraction(rows.select(*VIDEO_COLUMNS), bad)
 
 
-def extract_comments(pages: DataFrame, load_id: int | None = None) -> Extraction:
+def extract_comments(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
     """Every top-level comment of every comment page; replies are ignored."""
-    items = page_items(pages, "commentThreads", COMMENT_ITEM, load_id)
+    items = page_items(pages, "commentThreads", COMMENT_ITEM, load_id, landed=landed)
     c = F.col("item.snippet.topLevelComment.snippet")
     rows = items.select(
         F.col("item.id").alias("comment_id"), "load_id", "request_key", "page_no",

@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE_KEY = ["load_id", "resource", "request_key", "page_no"]
 
-# Only what landing needs from a body: the item count and the next-page token.
-LANDING_SCHEMA = "struct<items: array<struct<kind: string>>, nextPageToken: string, _corrupt: string>"
+# Only what landing needs from a body: the item count, the next-page token and
+# whether an error is reported. One parse per body decides all three.
+LANDING_SCHEMA = "struct<items: array<struct<kind: string>>, nextPageToken: string, error: string, _corrupt: string>"
+# An error key whose value is JSON null parses as a null field; catch it by text.
+NULL_ERROR = r'^\s*\{\s*"error"\s*:\s*null'
+
 CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 PAGE_COLUMNS = ["page_id", "load_id", "resource", "request_key", "page_no", "item_count", "next_page_token", "fetched_at"]
@@ -33,16 +37,26 @@ class Landing:
     quarantine: DataFrame
 
 
+def with_validity(item_schema: str) -> str:
+    """A page schema holding `items` of the given type plus the fields that decide usability."""
+    return f"struct<items: array<{item_schema}>, nextPageToken: string, error: string, _corrupt: string>"
+
+
+def usable_body(parsed: Column, body: Column) -> Column:
+    """True when a body parsed with `with_validity` is one JSON object without "error"."""
+    return (parsed.isNotNull() & parsed["_corrupt"].isNull() & F.ltrim(body).startswith("{")
+            & parsed["error"].isNull() & ~body.rlike(NULL_ERROR))
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """Narrow page rows: reason (null when usable), item count and next token."""
     parsed = F.from_json("body", LANDING_SCHEMA, CORRUPT)
-    keys = F.json_object_keys("body")
     rows = pages.select(
         "page_id", "load_id", "resource", "request_key", "page_no", "fetched_at",
-        keys.alias("_keys"), parsed.alias("_p"), F.ltrim("body").startswith("{").alias("_obj"),
+        parsed.alias("_p"), F.ltrim("body").startswith("{").alias("_obj"), F.col("body").rlike(NULL_ERROR).alias("_nullerr"),
     )
-    malformed = F.col("_keys").isNull() | F.col("_p._corrupt").isNotNull() | ~F.col("_obj")
-    reason = F.when(malformed, F.lit("malformed")).when(F.array_contains("_keys", "error"), F.lit("error"))
+    malformed = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | ~F.col("_obj")
+    reason = F.when(malformed, F.lit("malformed")).when(F.col("_p.error").isNotNull() | F.col("_nullerr"), F.lit("error"))
     token = F.col("_p.nextPageToken")
     rows = rows.select(
         "page_id", "load_id", "resource", "request_key", "page_no", "fetched_at",
