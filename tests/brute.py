@@ -174,3 +174,14 @@ def snippet_keys(pages) -> list[tuple]:
             key = (k, names[type(v)])
             counts[key] = counts.get(key, 0) + 1
     return [(k, t, n) for (k, t), n in counts.items()]
+
+
+def reply_coverage(pages) -> list[tuple]:
+    acc: dict = {}
+    for p, _, it in _items(pages, "commentThreads"):
+        n = (it.get("snippet") or {}).get("totalReplyCount")
+        a = acc.setdefault((p["request_key"], p["load_id"]), [0, 0, 0])
+        a[0] += 1
+        a[1] += n or 0
+        a[2] += 1 if (n or 0) > 0 else 0
+    return [(k[0], k[1], *v) for k, v in acc.items()]

@@ -19,6 +19,7 @@ CASES = [
     ("extract_playlist_video_ids", brute.listing),
     ("extract_comments", brute.comments),
     ("comment_snippet_keys", brute.snippet_keys),
+    ("comment_reply_coverage", brute.reply_coverage),
 ]
 
 

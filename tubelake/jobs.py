@@ -74,6 +74,10 @@ def comment_snippet_keys(spark: SparkSession, root: str) -> DataFrame:
     return ex.comment_snippet_keys(_t(spark, root, "api_pages"))
 
 
+def comment_reply_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return ex.comment_reply_coverage(_t(spark, root, "api_pages"))
+
+
 def migrate_lake_to_warehouse(spark: SparkSession, root: str, load_id: int = LANDED_LOAD) -> DataFrame:
     """Extract one landed load into the four warehouse tables and count what was written."""
     pages = _t(spark, root, "api_pages").where(F.col("load_id") == load_id)
@@ -288,6 +292,10 @@ def channel_video_count_check(spark: SparkSession, root: str) -> DataFrame:
     return history.channel_video_count_check(_t(spark, root, "channel_details"), _t(spark, root, "videos"))
 
 
+def video_engagement_trend(spark: SparkSession, root: str) -> DataFrame:
+    return history.video_engagement_trend(_t(spark, root, "videos"))
+
+
 def shared_video_titles(spark: SparkSession, root: str) -> DataFrame:
     return history.shared_video_titles(_t(spark, root, "videos"))
 

@@ -231,6 +231,27 @@ def warehouse_row_index(videos: DataFrame) -> DataFrame:
     return numbered.select("load_id", "video_id", "row_index")
 
 
+
+def video_engagement_trend(videos: DataFrame) -> DataFrame:
+    """Likes and comments per thousand views at every snapshot, and their change since the previous one.
+
+    Falling engagement while views still grow marks videos whose audience
+    has moved on; rates are null where views are null or zero.
+    """
+    snaps = one_per_key(videos.select("video_id", "load_id", "viewCount", "likeCount", "commentCount"),
+                        ["video_id", "load_id"])
+
+    def per_k(c: str):
+        return F.when(F.col("viewCount") > 0, F.col(c) * 1000.0 / F.col("viewCount"))
+
+    rated = snaps.select("video_id", "load_id", "viewCount", per_k("likeCount").alias("likes_per_k"),
+                         per_k("commentCount").alias("comments_per_k"))
+    h = with_previous(rated, "video_id", ["likes_per_k", "comments_per_k"])
+    return h.select("video_id", "load_id", "viewCount", "likes_per_k", "comments_per_k", "prev_load_id",
+                    (F.col("likes_per_k") - F.col("prev_likes_per_k")).alias("likes_per_k_change"),
+                    (F.col("comments_per_k") - F.col("prev_comments_per_k")).alias("comments_per_k_change"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 
 DEDUPE_DOUBLE_APPENDS_SQL = "SELECT DISTINCT * FROM videos"
@@ -388,3 +409,15 @@ SELECT load_id, video_id,
        row_number() OVER (PARTITION BY load_id ORDER BY fetched_at, channelId NULLS FIRST, video_id) - 1 AS row_index
 FROM videos
 """
+
+VIDEO_ENGAGEMENT_TREND_SQL = """
+WITH s AS (SELECT DISTINCT video_id, load_id, viewCount, likeCount, commentCount FROM videos),
+r AS (SELECT video_id, load_id, viewCount,
+             CASE WHEN viewCount > 0 THEN likeCount * 1000.0 / viewCount END AS likes_per_k,
+             CASE WHEN viewCount > 0 THEN commentCount * 1000.0 / viewCount END AS comments_per_k FROM s)
+SELECT video_id, load_id, viewCount, likes_per_k, comments_per_k,
+       lag(load_id) OVER w AS prev_load_id,
+       likes_per_k - lag(likes_per_k) OVER w AS likes_per_k_change,
+       comments_per_k - lag(comments_per_k) OVER w AS comments_per_k_change
+FROM r WINDOW w AS (PARTITION BY video_id ORDER BY load_id)
+"""

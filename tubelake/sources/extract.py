@@ -245,3 +245,17 @@ def comment_snippet_keys(pages: DataFrame) -> DataFrame:
                  .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
                  .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").otherwise("number"))
     return entries.groupBy("key", json_type.alias("json_type")).agg(F.count("*").alias("items"))
+
+
+def comment_reply_coverage(pages: DataFrame) -> DataFrame:
+    """Per video and load: comment threads landed and replies they report.
+
+    Replies are not part of thread pages; `replies_reported` (the sum of
+    snippet.totalReplyCount) is what a reply harvest would have to fetch.
+    """
+    items = page_items(pages, "commentThreads", "struct<id: string, snippet: struct<totalReplyCount: bigint>>")
+    replies = F.col("item.snippet.totalReplyCount")
+    return items.groupBy(F.col("request_key").alias("video_id"), "load_id").agg(
+        F.count("*").alias("threads"),
+        F.coalesce(F.sum(replies), F.lit(0)).cast("bigint").alias("replies_reported"),
+        F.count(F.when(replies > 0, 1)).alias("threads_with_replies"))
