@@ -161,3 +161,23 @@ def test_audience_overlap_blocks_count_each_pair_once(spark, data_dir, block):
     v = spark.read.parquet(f"{root}/videos.parquet")
     small = normalise(_rows(channel_audience_overlap(c, v, block=block)))
     assert small == normalise(_rows(channel_audience_overlap(c, v)))
+
+
+def test_streams_resume_after_a_stop(spark, data_dir):
+    from tubelake.runtime import new_run_dir
+    from tubelake.streaming import pages as streams
+
+    root = f"{data_dir}/odd"
+    pages = spark.read.parquet(f"{root}/api_pages.parquet")
+    landing = new_run_dir(spark, "arrivals")
+    # The later load arrives after the first one has been streamed.
+    first, second = pages.where("load_id = 17"), pages.where("load_id <> 17")
+    out_pages, out_videos = new_run_dir(spark, "landed"), new_run_dir(spark, "videos")
+    first.write.parquet(f"{landing}/arrival=1")
+    streams.stream_land_pages(spark, f"{landing}/arrival=*", out_pages)
+    streams.stream_extract_videos(spark, f"{landing}/arrival=*", out_videos)
+    second.write.parquet(f"{landing}/arrival=2")
+    landed = streams.stream_land_pages(spark, f"{landing}/arrival=*", out_pages)
+    videos = streams.stream_extract_videos(spark, f"{landing}/arrival=*", out_videos)
+    assert normalise(_rows(landed)) == normalise(_rows(jobs.land_api_pages(spark, root)))
+    assert normalise(_rows(videos)) == normalise(_rows(jobs.extract_videos(spark, root)))
