@@ -43,7 +43,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) \
         if group else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, "_first", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_offset"))
-    # One row per (partition, group) present in it: small, so the planner broadcasts it.
+    # One row per (partition, group) present in it; the planner broadcasts it while small.
     joined = marked.join(offsets, ["_pid", *group])
     out = joined.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("bigint"))
     return out.drop("_mid", "_pid", "_local", "_count", "_first", "_offset")
