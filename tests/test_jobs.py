@@ -181,3 +181,60 @@ def test_streams_resume_after_a_stop(spark, data_dir):
     videos = streams.stream_extract_videos(spark, f"{landing}/arrival=*", out_videos)
     assert normalise(_rows(landed)) == normalise(_rows(jobs.land_api_pages(spark, root)))
     assert normalise(_rows(videos)) == normalise(_rows(jobs.extract_videos(spark, root)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publish_calendar_counts_and_median_bound(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    slots = _duck(root, """
+        WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY load_id) r FROM videos)
+                   WHERE r = 1 AND channelId IS NOT NULL AND publishedAt IS NOT NULL)
+        SELECT channelId, isodow(publishedAt AT TIME ZONE 'UTC'), hour(publishedAt AT TIME ZONE 'UTC'), count(*),
+               list(viewCount ORDER BY viewCount) FILTER (WHERE viewCount IS NOT NULL)
+        FROM f GROUP BY 1, 2, 3""")
+    got = {r[:3]: r[3:] for r in _rows(jobs.channel_publish_calendar(spark, root))}
+    assert set(got) == {s[:3] for s in slots}
+    for channel, weekday, hour, uploads, views in slots:
+        n_up, median = got[(channel, weekday, hour)]
+        assert n_up == uploads
+        xs = views or []
+        if not xs:
+            assert median is None
+            continue
+        rank = math.ceil(0.5 * len(xs))
+        ranks = [i + 1 for i, x in enumerate(xs) if x == median]
+        assert ranks and min(abs(r - rank) for r in ranks) <= len(xs) / 10_000
+
+
+def test_publish_calendar_uses_utc_and_first_snapshot(spark):
+    from tubelake.plans.catalogue import channel_publish_calendar
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        videos = spark.createDataFrame(
+            [("v1", 1, "c1", "2024-01-01T23:30:00Z", 10), ("v1", 2, "c1", "2024-01-01T23:30:00Z", 99),
+             ("v2", 1, "c1", "2024-01-01T23:59:59Z", 30), ("v3", 3, "c1", "2024-01-07T00:00:00Z", None),
+             ("v4", 1, None, "2024-01-01T23:00:00Z", 5), ("v5", 1, "c2", None, 5)],
+            "video_id string, load_id long, channelId string, published string, viewCount long") \
+            .select("video_id", "load_id", "channelId", F.to_timestamp("published").alias("publishedAt"), "viewCount")
+        got = sorted(_rows(channel_publish_calendar(videos)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # 2024-01-01 is a Monday and 2024-01-07 a Sunday, in UTC.
+    assert got == [("c1", 1, 23, 2, 10), ("c1", 7, 0, 1, None)]
+
+
+def test_author_retention_ignores_refetched_comments(spark):
+    from tubelake.plans.comments import comment_author_retention
+
+    comments = spark.createDataFrame(
+        [("k1", 1, "v1", '{"value": "a"}'), ("k1", 2, "v1", '{"value": "a"}'),
+         ("k2", 1, "v1", '{"value": "b"}'), ("k3", 3, "v2", '{"value": "b"}'),
+         ("k4", 1, "v1", None), ("k5", 1, "v9", '{"value": "c"}'),
+         ("k2", 1, "v1", '{"value": "b"}')],
+        "comment_id string, load_id long, videoId string, authorChannelId string")
+    videos = spark.createDataFrame([("v1", 1, "c1"), ("v2", 1, None), ("v2", 2, "c1")],
+                                   "video_id string, load_id long, channelId string")
+    got = sorted(_rows(comment_author_retention(comments, videos)))
+    # a's only comment was fetched again in load 2, which is not a return; b comments anew in load 3.
+    assert got == [("c1", 1, 2, 1, 0.5), ("c1", 3, 1, 0, 0.0)]

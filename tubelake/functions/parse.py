@@ -53,6 +53,18 @@ def utc_year(ts: Column) -> Column:
     return F.year(utc_date(ts)).cast("int")
 
 
+def utc_weekday(ts: Column) -> Column:
+    """ISO weekday of an instant in UTC: 1 is Monday, 7 is Sunday."""
+    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY))
+    # 1970-01-01, day 0, was a Thursday (ISO weekday 4).
+    return (F.pmod(days + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour of the day (0-23) of an instant in UTC."""
+    return F.floor(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / F.lit(3_600_000_000)).cast("int")
+
+
 def utc_instant(text: str) -> Column:
     """A literal UTC instant, e.g. '2022-01-01T00:00:00Z'."""
     return F.to_timestamp(F.lit(text))

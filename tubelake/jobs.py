@@ -330,6 +330,10 @@ def channel_leaderboard_latest(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.channel_leaderboard_latest(_t(spark, root, "channel_details"))
 
 
+def channel_publish_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.channel_publish_calendar(_t(spark, root, "videos"))
+
+
 def channel_report_card(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.channel_report_card(_t(spark, root, "channel_details"), _t(spark, root, "videos"),
                                          _t(spark, root, "video_comments"))
@@ -452,6 +456,10 @@ def channel_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     return comments.channel_audience_overlap(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
 
 
+def comment_author_retention(spark: SparkSession, root: str) -> DataFrame:
+    return comments.comment_author_retention(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
+
+
 def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_distinct_commenters(_t(spark, root, "video_comments"))
 

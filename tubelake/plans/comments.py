@@ -9,7 +9,7 @@ is spread over the shuffle by its second key instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubelake.functions.parse import author_id, instant, strict_instant, utc_date
@@ -179,6 +179,34 @@ def channel_audience_overlap(comments: DataFrame, videos: DataFrame, block: int
                       (F.col("shared") / (F.col("_sa") + F.col("_sb") - F.col("shared"))).alias("jaccard"))
 
 
+def comment_author_retention(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per channel and load: authors of new comments, and how many of them comment again later.
+
+    A comment belongs to the load that first fetched it, so a comment fetched
+    again is not a return. An author of load L returns when a later load first
+    fetches another comment of theirs on the same channel. Authors are
+    identified by their stored channel id text, as in the audience overlap;
+    comments without one, or on videos of no known channel, are left out.
+    Rows are reduced to distinct (video, author, load) before meeting the
+    videos, and each (channel, author) then holds one row per load, so the hot
+    video and the hot channel never become one large group.
+    """
+    owner = latest_snapshot(videos.select("video_id", "load_id", "channelId"), "video_id") \
+        .where(F.col("channelId").isNotNull()).select(F.col("video_id").alias("videoId"), "channelId")
+    first = comments.groupBy("comment_id").agg(
+        F.min_by(F.struct("videoId", "authorChannelId"), "load_id").alias("_f"), F.min("load_id").alias("load_id"))
+    new = first.select(F.col("_f.videoId").alias("videoId"), F.col("_f.authorChannelId").alias("author"), "load_id") \
+        .where(F.col("author").isNotNull()).distinct()
+    visits = new.join(owner, "videoId").select("channelId", "author", "load_id").distinct()
+    last = F.max("load_id").over(Window.partitionBy("channelId", "author"))
+    marked = visits.withColumn("_last", last)
+    per = marked.groupBy("channelId", "load_id").agg(
+        F.count("*").alias("commenters"),
+        F.count(F.when(F.col("_last") > F.col("load_id"), 1)).alias("returning_commenters"))
+    return per.select("channelId", "load_id", "commenters", "returning_commenters",
+                      (F.col("returning_commenters") / F.col("commenters")).alias("retention"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 
 _CURRENT = """cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY load_id DESC) AS _r
@@ -269,3 +297,18 @@ sh AS (SELECT x.channelId AS channel_a, y.channelId AS channel_b, count(*) AS sh
 SELECT sh.channel_a, sh.channel_b, sh.shared, sh.shared / (sa.n + sb.n - sh.shared) AS jaccard
 FROM sh JOIN size sa ON sa.channelId = sh.channel_a JOIN size sb ON sb.channelId = sh.channel_b
 """
+
+COMMENT_AUTHOR_RETENTION_SQL = """
+WITH f AS (SELECT comment_id, min(load_id) AS load_id FROM video_comments GROUP BY comment_id),
+n AS (SELECT DISTINCT c.videoId, c.authorChannelId AS author, c.load_id FROM video_comments c
+      JOIN f ON f.comment_id = c.comment_id AND f.load_id = c.load_id WHERE c.authorChannelId IS NOT NULL),
+owner AS (SELECT video_id, arg_max_null(channelId, load_id) AS channelId FROM videos GROUP BY video_id),
+v AS (SELECT DISTINCT o.channelId, n.author, n.load_id FROM n JOIN owner o ON o.video_id = n.videoId
+      WHERE o.channelId IS NOT NULL),
+m AS (SELECT channelId, author, max(load_id) AS last_load FROM v GROUP BY channelId, author)
+SELECT v.channelId, v.load_id, count(*) AS commenters,
+       count(*) FILTER (WHERE m.last_load > v.load_id) AS returning_commenters,
+       count(*) FILTER (WHERE m.last_load > v.load_id) / count(*) AS retention
+FROM v JOIN m ON m.channelId = v.channelId AND m.author = v.author
+GROUP BY v.channelId, v.load_id
+"""
