@@ -238,3 +238,47 @@ def test_author_retention_ignores_refetched_comments(spark):
     got = sorted(_rows(comment_author_retention(comments, videos)))
     # a's only comment was fetched again in load 2, which is not a return; b comments anew in load 3.
     assert got == [("c1", 1, 2, 1, 0.5), ("c1", 3, 1, 0, 0.0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table,key,extract,job", [
+    ("channel_details", "Channel_id", "extract_channels", "upsert_channel_latest"),
+    ("videos", "video_id", "extract_videos", "upsert_video_latest"),
+])
+def test_upsert_keeps_latest_candidate_and_is_idempotent(spark, data_dir, scale, table, key, extract, job):
+    from tubelake.plans.catalogue import upsert_latest
+    from tubelake.sources import extract as ex
+
+    root = f"{data_dir}/{scale}"
+    history_rows = spark.read.parquet(f"{root}/{table}.parquet")
+    extracted = getattr(ex, extract)(spark.read.parquet(f"{root}/api_pages.parquet")).rows.select(*history_rows.columns)
+    got = getattr(jobs, job)(spark, root)
+    best = {}
+    for r in history_rows.collect() + extracted.collect():
+        rank = (r["load_id"], r["fetched_at"] is not None, r["fetched_at"])
+        k = r[key]
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, tuple(r))
+    want = [row for _, row in best.values()]
+    assert normalise(_rows(got)) == normalise(want)
+    again = upsert_latest(got, extracted, key)
+    assert normalise(_rows(again.select(*history_rows.columns))) == normalise(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sql", [
+    None,
+    "SELECT c.Channel_name, count(*) AS videos FROM videos v JOIN channel_details c ON v.channelId = c.Channel_id "
+    "WHERE v.load_id = c.load_id GROUP BY c.Channel_name",
+    "SELECT load_id, count(DISTINCT playlist_id) AS playlists FROM playlist_items GROUP BY load_id",
+    "SELECT status, count(*) AS loads FROM harvest_loads GROUP BY status",
+])
+def test_warehouse_sql_runs_user_text_over_every_table(spark, data_dir, scale, sql):
+    from tests.compare import duckdb_rows, spark_rows
+
+    root = f"{data_dir}/{scale}"
+    got_cols, got = spark_rows(jobs.warehouse_sql(spark, root, sql))
+    want_cols, want = duckdb_rows(root, sql or (
+        "SELECT Channel_name, SUM(Channel_views) AS Total_Views FROM channel_details GROUP BY Channel_name"))
+    assert got_cols == want_cols
+    assert normalise(got) == normalise(want)
