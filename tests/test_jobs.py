@@ -282,3 +282,32 @@ def test_warehouse_sql_runs_user_text_over_every_table(spark, data_dir, scale, s
         "SELECT Channel_name, SUM(Channel_views) AS Total_Views FROM channel_details GROUP BY Channel_name"))
     assert got_cols == want_cols
     assert normalise(got) == normalise(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_comment_response_time_within_rank_bound(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    per = _duck(root, r"""
+        WITH c AS (SELECT videoId, min(CASE WHEN regexp_full_match(publishedAt,
+                     '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
+                     THEN TRY_CAST(publishedAt AS TIMESTAMPTZ) END) AS first_at FROM video_comments GROUP BY videoId),
+        o AS (SELECT video_id, arg_max_null(channelId, load_id) AS channelId, arg_max_null(publishedAt, load_id) AS pub
+              FROM videos GROUP BY video_id),
+        h AS (SELECT o.channelId, (epoch_us(c.first_at) - epoch_us(o.pub)) / 3600000000.0 AS hours
+              FROM c JOIN o ON o.video_id = c.videoId
+              WHERE c.first_at IS NOT NULL AND o.channelId IS NOT NULL AND o.pub IS NOT NULL)
+        SELECT channelId, count(*), list(hours ORDER BY hours) FILTER (WHERE hours >= 0), count(*) FILTER (WHERE hours < 0)
+        FROM h GROUP BY channelId""")
+    got = {r[0]: r[1:] for r in _rows(jobs.channel_comment_response_time(spark, root))}
+    assert set(got) == {p[0] for p in per}
+    for channel, n, xs, before in per:
+        videos, p50, p90, got_before = got[channel]
+        assert (videos, got_before) == (n, before)
+        xs = xs or []
+        if not xs:
+            assert p50 is None and p90 is None
+            continue
+        for q, est in ((0.5, p50), (0.9, p90)):
+            rank = math.ceil(q * len(xs))
+            ranks = [i + 1 for i, x in enumerate(xs) if abs(x - est) < 1e-9]
+            assert ranks and min(abs(r - rank) for r in ranks) <= len(xs) / 10_000

@@ -456,6 +456,10 @@ def channel_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     return comments.channel_audience_overlap(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
 
 
+def channel_comment_response_time(spark: SparkSession, root: str) -> DataFrame:
+    return comments.channel_comment_response_time(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
+
+
 def comment_author_retention(spark: SparkSession, root: str) -> DataFrame:
     return comments.comment_author_retention(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubelake.functions.parse import author_id, instant, strict_instant, utc_date
+from tubelake.functions.parse import author_id, hours_between, instant, strict_instant, utc_date
 from tubelake.functions.text import hashtags, html_to_plain, words
 from tubelake.operators.ranking import top_k, top_k_per_group
 from tubelake.operators.snapshots import latest, latest_snapshot, one_per_key
@@ -207,6 +207,30 @@ def comment_author_retention(comments: DataFrame, videos: DataFrame) -> DataFram
                       (F.col("returning_commenters") / F.col("commenters")).alias("retention"))
 
 
+def channel_comment_response_time(comments: DataFrame, videos: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per channel: hours from a video's publication to its first comment, median and 90th percentile.
+
+    The first comment is the earliest well-formed comment time of any fetch,
+    reduced per video map-side, so the hot video costs one partial minimum
+    per partition. Publication time and owner come from the video's latest
+    snapshot. A first comment dated before its video's publication is
+    counted in `before_publication` and kept out of the percentiles, which
+    are `percentile_approx` values with rank error at most videos / `accuracy`.
+    """
+    first = comments.groupBy("videoId").agg(F.min(strict_instant(F.col("publishedAt"))).alias("_first"))
+    owner = latest_snapshot(videos.select("video_id", "load_id", "channelId", "publishedAt"), "video_id") \
+        .where(F.col("channelId").isNotNull() & F.col("publishedAt").isNotNull()) \
+        .select(F.col("video_id").alias("videoId"), "channelId", "publishedAt")
+    timed = first.where(F.col("_first").isNotNull()).join(owner, "videoId") \
+        .select("channelId", hours_between(F.col("_first"), F.col("publishedAt")).alias("_hours"))
+    ok = F.when(F.col("_hours") >= 0, F.col("_hours"))
+    q = F.percentile_approx(ok, [0.5, 0.9], accuracy)
+    per = timed.groupBy("channelId").agg(F.count("*").alias("videos_commented"), q.alias("_q"),
+                                         F.count(F.when(F.col("_hours") < 0, 1)).alias("before_publication"))
+    return per.select("channelId", "videos_commented", F.col("_q")[0].alias("median_hours"),
+                      F.col("_q")[1].alias("p90_hours"), "before_publication")
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 
 _CURRENT = """cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY load_id DESC) AS _r
