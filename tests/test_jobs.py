@@ -311,3 +311,19 @@ def test_comment_response_time_within_rank_bound(spark, data_dir, scale):
             rank = math.ceil(q * len(xs))
             ranks = [i + 1 for i, x in enumerate(xs) if abs(x - est) < 1e-9]
             assert ranks and min(abs(r - rank) for r in ranks) <= len(xs) / 10_000
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,extract", [
+    ("extract_channels", "extract_channels"), ("extract_playlists", "extract_playlists"),
+    ("extract_playlist_video_ids", "extract_playlist_video_ids"), ("extract_videos", "extract_videos"),
+    ("extract_comments", "extract_comments"),
+])
+def test_stored_extraction_equals_direct_extraction(spark, data_dir, scale, job, extract):
+    from tubelake.sources import extract as ex
+
+    root = f"{data_dir}/{scale}"
+    direct = getattr(ex, extract)(spark.read.parquet(f"{root}/api_pages.parquet")).rows
+    stored = getattr(jobs, job)(spark, root)
+    assert stored.columns == direct.columns
+    assert normalise(_rows(stored)) == normalise(_rows(direct))

@@ -37,37 +37,52 @@ def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_warehouse(spark, f"{out}/landed_pages.parquet", PAGE_COLUMNS)
 
 
-def _extract_and_store(spark: SparkSession, root: str, job: str, extraction: ex.Extraction, table: str,
+def _staged_items(spark: SparkSession, out: str, pages: DataFrame, entity: str, load_id: int | None = None,
+                  landed: DataFrame | None = None) -> DataFrame:
+    """Parse an entity's items once into `<out>/<entity>_items.parquet` and read them back.
+
+    The rows and the quarantine are two writes; both read these stored items,
+    so the bodies are parsed once and a lost executor recomputes from them.
+    """
+    path = f"{out}/{entity}_items.parquet"
+    items = ex.entity_items(pages, entity, load_id, landed)
+    items.write.mode("overwrite").parquet(path)
+    # Read with the known schema: an empty extraction may leave no data files.
+    return spark.read.schema(items.schema).parquet(path)
+
+
+def _extract_and_store(spark: SparkSession, root: str, job: str, extract, entity: str | None, table: str,
                        columns: list[str]) -> DataFrame:
     out = new_run_dir(spark, job)
+    pages = _t(spark, root, "api_pages")
+    extraction = extract(pages) if entity is None else extract(pages, items=_staged_items(spark, out, pages, entity))
     replace_loads(extraction.quarantine, f"{out}/item_quarantine.parquet")
     replace_loads(extraction.rows, f"{out}/{table}.parquet")
     return read_warehouse(spark, f"{out}/{table}.parquet", columns)
 
 
 def extract_channels(spark: SparkSession, root: str) -> DataFrame:
-    e = ex.extract_channels(_t(spark, root, "api_pages"))
-    return _extract_and_store(spark, root, "extract_channels", e, "channel_details", ex.CHANNEL_COLUMNS)
+    return _extract_and_store(spark, root, "extract_channels", ex.extract_channels, "channels", "channel_details",
+                              ex.CHANNEL_COLUMNS)
 
 
 def extract_playlists(spark: SparkSession, root: str) -> DataFrame:
-    e = ex.extract_playlists(_t(spark, root, "api_pages"))
-    return _extract_and_store(spark, root, "extract_playlists", e, "playlist_details", ex.PLAYLIST_COLUMNS)
+    return _extract_and_store(spark, root, "extract_playlists", ex.extract_playlists, "playlists", "playlist_details",
+                              ex.PLAYLIST_COLUMNS)
 
 
 def extract_playlist_video_ids(spark: SparkSession, root: str) -> DataFrame:
-    e = ex.extract_playlist_video_ids(_t(spark, root, "api_pages"))
-    return _extract_and_store(spark, root, "extract_playlist_video_ids", e, "playlist_items", ex.LISTING_COLUMNS)
+    return _extract_and_store(spark, root, "extract_playlist_video_ids", ex.extract_playlist_video_ids, None,
+                              "playlist_items", ex.LISTING_COLUMNS)
 
 
 def extract_videos(spark: SparkSession, root: str) -> DataFrame:
-    e = ex.extract_videos(_t(spark, root, "api_pages"))
-    return _extract_and_store(spark, root, "extract_videos", e, "videos", ex.VIDEO_COLUMNS)
+    return _extract_and_store(spark, root, "extract_videos", ex.extract_videos, "videos", "videos", ex.VIDEO_COLUMNS)
 
 
 def extract_comments(spark: SparkSession, root: str) -> DataFrame:
-    e = ex.extract_comments(_t(spark, root, "api_pages"))
-    return _extract_and_store(spark, root, "extract_comments", e, "video_comments", ex.COMMENT_COLUMNS)
+    return _extract_and_store(spark, root, "extract_comments", ex.extract_comments, "comments", "video_comments",
+                              ex.COMMENT_COLUMNS)
 
 
 def comment_snippet_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -82,13 +97,18 @@ def migrate_lake_to_warehouse(spark: SparkSession, root: str, load_id: int = LAN
     """Extract one landed load into the four warehouse tables and count what was written."""
     pages = _t(spark, root, "api_pages").where(F.col("load_id") == load_id)
     out = new_run_dir(spark, "migrate_lake_to_warehouse")
-    # Land the load once; the four extractions then read each body a single time.
+    # Land the load once; each extraction then parses its bodies a single time
+    # into stored items, which both its rows and its quarantine read.
     write_landing(land_pages(pages), out)
     landed = spark.read.parquet(f"{out}/landed_pages.parquet").where(F.col("load_id") == load_id)
-    parts = [("channel_details", ex.extract_channels(pages, load_id, landed)),
-             ("playlist_details", ex.extract_playlists(pages, load_id, landed)),
-             ("videos", ex.extract_videos(pages, load_id, landed)),
-             ("video_comments", ex.extract_comments(pages, load_id, landed))]
+
+    def staged(entity: str) -> DataFrame:
+        return _staged_items(spark, out, pages, entity, load_id, landed)
+
+    parts = [("channel_details", ex.extract_channels(pages, load_id, items=staged("channels"))),
+             ("playlist_details", ex.extract_playlists(pages, load_id, items=staged("playlists"))),
+             ("videos", ex.extract_videos(pages, load_id, items=staged("videos"))),
+             ("video_comments", ex.extract_comments(pages, load_id, items=staged("comments")))]
     counts = None
     for name, e in parts:
         replace_loads(e.rows, f"{out}/{name}.parquet")
@@ -185,7 +205,8 @@ def dedupe_comment_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def _replace_videos_of_load(spark: SparkSession, root: str, job: str, load_id: int) -> DataFrame:
     path, src = _warehouse_copy(spark, root, job, "videos")
-    e = ex.extract_videos(_t(spark, root, "api_pages"), load_id)
+    pages = _t(spark, root, "api_pages")
+    e = ex.extract_videos(pages, load_id, items=_staged_items(spark, new_run_dir(spark, job), pages, "videos", load_id))
     replace_loads(e.quarantine, f"{path}_quarantine")
     replace_loads(e.rows, path)
     return read_warehouse(spark, path, src.columns)

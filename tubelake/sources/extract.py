@@ -6,7 +6,9 @@ keeps, explodes `items`, and then keeps items of winning page copies only
 (`usable_page_ids`). The winner list holds one narrow row per page, so the
 join is broadcast when it is small and a sort-merge join on page_id beyond
 that; page bodies are never shuffled. Items that break a rule go to a
-quarantine frame with a reason instead of failing the load.
+quarantine frame with a reason instead of failing the load. Extractors also
+accept stored items (`entity_items`) so that writing both outputs parses the
+bodies once.
 """
 
 from __future__ import annotations
@@ -80,6 +82,27 @@ def page_items(pages: DataFrame, resource: str, item_schema: str, load_id: int |
     return items.join(_winners(base, landed), "page_id", "left_semi")
 
 
+# The pages each extractor reads: resource, item schema, and whether only page 0 counts.
+ITEM_SOURCES = {
+    "channels": ("channels", CHANNEL_ITEM, False),
+    "playlists": ("playlists", PLAYLIST_ITEM, True),
+    "videos": ("videos", VIDEO_ITEM, False),
+    "comments": ("commentThreads", COMMENT_ITEM, False),
+}
+
+
+def entity_items(pages: DataFrame, entity: str, load_id: int | None = None,
+                 landed: DataFrame | None = None) -> DataFrame:
+    """The items the extractor of `entity` reads (see ITEM_SOURCES).
+
+    A job that writes both the rows and the quarantine of an extraction
+    stores these once and passes them back as `items=`, so the page bodies
+    are parsed once rather than once per output.
+    """
+    resource, schema, first_page_only = ITEM_SOURCES[entity]
+    return page_items(pages, resource, schema, load_id, first_page_only=first_page_only, landed=landed)
+
+
 def _winners(base: DataFrame, landed: DataFrame | None) -> DataFrame:
     return usable_page_ids(base) if landed is None else landed.select("page_id")
 
@@ -97,13 +120,14 @@ def _first_missing(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def extract_channels(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
+def extract_channels(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
+                     items: DataFrame | None = None) -> Extraction:
     """Channel snapshot rows, one per (Channel_id, load_id).
 
     All fields but the subscriber count are required; counters must be exact
     decimal text. Of an id repeated within a load the later page wins.
     """
-    items = page_items(pages, "channels", CHANNEL_ITEM, load_id, landed=landed)
+    items = entity_items(pages, "channels", load_id, landed) if items is None else items
     i = F.col("item")
     reason = _first_missing([
         (i.id.isNull(), "missing id"),
@@ -132,9 +156,10 @@ def extract_channels(pages: DataFrame, load_id: int | None = None, landed: DataF
     return Extraction(rows.select(*CHANNEL_COLUMNS), bad)
 
 
-def extract_playlists(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
+def extract_playlists(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
+                      items: DataFrame | None = None) -> Extraction:
     """The first page of each channel's playlists; playlist_views is the item count."""
-    items = page_items(pages, "playlists", PLAYLIST_ITEM, load_id, first_page_only=True, landed=landed)
+    items = entity_items(pages, "playlists", load_id, landed) if items is None else items
     i = F.col("item")
     reason = _first_missing([
         (i.snippet.title.isNull(), "missing title"),
@@ -195,9 +220,10 @@ def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None,
     return Extraction(rows, bad)
 
 
-def extract_videos(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
+def extract_videos(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
+                   items: DataFrame | None = None) -> Extraction:
     """Video snapshot rows, one per (video_id, load_id); absent statistics are null."""
-    items = page_items(pages, "videos", VIDEO_ITEM, load_id, landed=landed)
+    items = entity_items(pages, "videos", load_id, landed) if items is None else items
     i = F.col("item")
     s = i.statistics
     reason = _first_missing([
@@ -217,9 +243,10 @@ def extract_videos(pages: DataFrame, load_id: int | None = None, landed: DataFra
     return Extraction(rows.select(*VIDEO_COLUMNS), bad)
 
 
-def extract_comments(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> Extraction:
+def extract_comments(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
+                     items: DataFrame | None = None) -> Extraction:
     """Every top-level comment of every comment page; replies are ignored."""
-    items = page_items(pages, "commentThreads", COMMENT_ITEM, load_id, landed=landed)
+    items = entity_items(pages, "comments", load_id, landed) if items is None else items
     c = F.col("item.snippet.topLevelComment.snippet")
     rows = items.select(
         F.col("item.id").alias("comment_id"), "load_id", "request_key", "page_no",
