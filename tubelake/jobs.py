@@ -51,11 +51,11 @@ def _staged_items(spark: SparkSession, out: str, pages: DataFrame, entity: str,
     return spark.read.schema(items.schema).parquet(path)
 
 
-def _extract_and_store(spark: SparkSession, root: str, job: str, extract, entity: str | None, table: str,
+def _extract_and_store(spark: SparkSession, root: str, job: str, extract, entity: str, table: str,
                        columns: list[str]) -> DataFrame:
     out = new_run_dir(spark, job)
     pages = _t(spark, root, "api_pages")
-    extraction = extract(pages) if entity is None else extract(pages, items=_staged_items(spark, out, pages, entity))
+    extraction = extract(pages, items=_staged_items(spark, out, pages, entity))
     replace_loads(extraction.quarantine, f"{out}/item_quarantine.parquet")
     replace_loads(extraction.rows, f"{out}/{table}.parquet")
     return read_warehouse(spark, f"{out}/{table}.parquet", columns)
@@ -72,7 +72,7 @@ def extract_playlists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_playlist_video_ids(spark: SparkSession, root: str) -> DataFrame:
-    return _extract_and_store(spark, root, "extract_playlist_video_ids", ex.extract_playlist_video_ids, None,
+    return _extract_and_store(spark, root, "extract_playlist_video_ids", ex.extract_playlist_video_ids, "listings",
                               "playlist_items", ex.LISTING_COLUMNS)
 
 

@@ -93,12 +93,14 @@ ITEM_SOURCES = {
 
 def entity_items(pages: DataFrame, entity: str, load_id: int | None = None,
                  landed: DataFrame | None = None) -> DataFrame:
-    """The items the extractor of `entity` reads (see ITEM_SOURCES).
+    """The items the extractor of `entity` reads (see ITEM_SOURCES; "listings" gives `listing_pages`).
 
     A job that writes both the rows and the quarantine of an extraction
     stores these once and passes them back as `items=`, so the page bodies
     are parsed once rather than once per output.
     """
+    if entity == "listings":
+        return listing_pages(pages, load_id, landed)
     resource, schema, first_page_only = ITEM_SOURCES[entity]
     return page_items(pages, resource, schema, load_id, first_page_only=first_page_only, landed=landed)
 
@@ -178,14 +180,8 @@ def extract_playlists(pages: DataFrame, load_id: int | None = None, landed: Data
     return Extraction(rows, bad)
 
 
-def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None,
-                               landed: DataFrame | None = None) -> Extraction:
-    """Every listed video id of each playlist in page order, repeats kept.
-
-    `ordinal` counts valid items across the playlist's pages of a load. It is
-    built from per-page counts (one row per page), so no window ever spans a
-    whole playlist, however long the hot channel's listing grows.
-    """
+def listing_pages(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> DataFrame:
+    """One row per winning listing page: all items with their positions, and the valid ones."""
     base = pages_of(pages, "playlistItems", load_id)
     parsed = base.select("page_id", "load_id", "request_key", "page_no",
                          F.from_json("body", f"struct<items: array<{LISTING_ITEM}>>").alias("_page"))
@@ -193,9 +189,20 @@ def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None,
         "page_id", "load_id", "request_key", "page_no",
         F.transform("_page.items", lambda x, j: F.struct(j.alias("position"), x.alias("item"))).alias("_all"))
     valid = F.filter("_all", lambda e: e["item"]["contentDetails"]["videoId"].isNotNull())
-    winners = _winners(base, landed)
-    paged = indexed.select("page_id", "load_id", "request_key", "page_no", "_all", valid.alias("_valid")) \
-        .join(winners, "page_id", "left_semi")
+    return indexed.select("page_id", "load_id", "request_key", "page_no", "_all", valid.alias("_valid")) \
+        .join(_winners(base, landed), "page_id", "left_semi")
+
+
+def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
+                               items: DataFrame | None = None) -> Extraction:
+    """Every listed video id of each playlist in page order, repeats kept.
+
+    `ordinal` counts valid items across the playlist's pages of a load. It is
+    built from per-page counts (one row per page), so no window ever spans a
+    whole playlist, however long the hot channel's listing grows. `items` are
+    stored `listing_pages` rows to use instead of parsing `pages`.
+    """
+    paged = listing_pages(pages, load_id, landed) if items is None else items
 
     counts = paged.select("page_id", "load_id", "request_key", "page_no",
                           F.coalesce(F.size("_valid"), F.lit(0)).alias("_n"))
