@@ -32,6 +32,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # --- landing and extraction -------------------------------------------------
 
 def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the winning usable copy of every raw page; store it and the page quarantine by load."""
     out = new_run_dir(spark, "land_api_pages")
     write_landing(land_pages(_t(spark, root, "api_pages")), out)
     return read_warehouse(spark, f"{out}/landed_pages.parquet", PAGE_COLUMNS)
@@ -213,14 +214,17 @@ def _replace_videos_of_load(spark: SparkSession, root: str, job: str, load_id: i
 
 
 def reload_load_replace(spark: SparkSession, root: str, load_id: int = STOPPED_LANDED_LOAD) -> DataFrame:
+    """Re-extract one load's videos from its pages and replace only that load in a warehouse copy."""
     return _replace_videos_of_load(spark, root, "reload_load_replace", load_id)
 
 
 def warehouse_append_videos(spark: SparkSession, root: str, load_id: int = LANDED_LOAD) -> DataFrame:
+    """Append one landed load's extracted videos to a warehouse copy; a rerun replaces it, never doubles it."""
     return _replace_videos_of_load(spark, root, "warehouse_append_videos", load_id)
 
 
 def lake_append_documents(spark: SparkSession, root: str, load_id: int = 12) -> DataFrame:
+    """Append one load's video rows to the document lake as JSON Lines and read them back typed."""
     out = new_run_dir(spark, "lake_append_documents")
     rows = _t(spark, root, "videos").where(F.col("load_id") == load_id)
     append_documents(rows, f"{out}/videos", "video_id")
@@ -243,11 +247,13 @@ def _upsert(spark: SparkSession, root: str, job: str, table: str, key: str, extr
 
 
 def upsert_video_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge videos extracted from landed pages into a latest-snapshot-per-video table."""
     rows = ex.extract_videos(_t(spark, root, "api_pages")).rows
     return _upsert(spark, root, "upsert_video_latest", "videos", "video_id", rows)
 
 
 def upsert_channel_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge channels extracted from landed pages into a latest-snapshot-per-channel table."""
     rows = ex.extract_channels(_t(spark, root, "api_pages")).rows
     return _upsert(spark, root, "upsert_channel_latest", "channel_details", "Channel_id", rows)
 
@@ -490,6 +496,7 @@ def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_commented_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The ten videos with the most comment rows, by merged per-partition Misra-Gries summaries."""
     return sketches.heavy_hitters(_t(spark, root, "video_comments"), "videoId")
 
 
