@@ -327,3 +327,15 @@ def test_stored_extraction_equals_direct_extraction(spark, data_dir, scale, job,
     stored = getattr(jobs, job)(spark, root)
     assert stored.columns == direct.columns
     assert normalise(_rows(stored)) == normalise(_rows(direct))
+
+
+def test_number_rows_splits_a_hot_group_and_stays_dense(spark):
+    # One group holds a third of the rows; range partitioning must spread it over several tasks.
+    df = spark.range(0, 9000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50 + 1).alias("g"),
+                                     F.col("id").alias("k"))
+    out = number_rows(df, [F.col("k")], group=["g"], partitions=6)
+    hot = out.where("g = 0").select("k", "row_index").orderBy("k").collect()
+    assert [r["row_index"] for r in hot] == list(range(3000))
+    tasks = df.repartitionByRange(6, F.col("g").asc_nulls_first(), F.col("k")).where("g = 0") \
+        .select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
