@@ -339,3 +339,30 @@ def test_number_rows_splits_a_hot_group_and_stays_dense(spark):
     tasks = df.repartitionByRange(6, F.col("g").asc_nulls_first(), F.col("k")).where("g = 0") \
         .select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
+
+
+def test_salted_lookup_splits_a_hot_key_and_matches_the_plain_join(spark):
+    from tubelake.operators.skew import salted_lookup
+
+    # A third of the rows share key 0; keys 7 and 8 have no lookup row.
+    rows = spark.range(0, 6000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 9).alias("k"),
+                                       F.col("id").alias("v"))
+    lookup = spark.range(0, 7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    plain = rows.join(lookup, "k")
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        spark.conf.set(keys[0], "false")
+        spark.conf.set(keys[1], "-1")
+        spark.conf.set(keys[2], "-1")
+        salted = salted_lookup(rows, lookup, "k", F.col("v"), per_task=500)
+        assert normalise(_rows(salted.select("k", "v", "w"))) == normalise(_rows(plain.select("k", "v", "w")))
+        tasks = salted.where("k = 0").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert tasks > 1

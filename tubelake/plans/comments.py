@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tubelake.functions.parse import author_id, hours_between, instant, strict_instant, utc_date
 from tubelake.functions.text import hashtags, html_to_plain, words
 from tubelake.operators.ranking import top_k, top_k_per_group
+from tubelake.operators.skew import salted_lookup
 from tubelake.operators.snapshots import latest, latest_snapshot, one_per_key
 
 
@@ -155,10 +156,11 @@ def channel_audience_overlap(comments: DataFrame, videos: DataFrame, block: int
     """
     owner = latest_snapshot(videos.select("video_id", "load_id", "channelId"), "video_id") \
         .where(F.col("channelId").isNotNull()).select(F.col("video_id").alias("videoId"), "channelId")
-    # Authors per video first, so the hot video is reduced before it meets the videos.
+    # Authors per video first, so the hot video is reduced before it meets the
+    # videos; its remaining authors are still many, so the lookup is salted.
     by_video = comments.where(F.col("authorChannelId").isNotNull()) \
         .select("videoId", F.col("authorChannelId").alias("author")).distinct()
-    audience = by_video.join(owner, "videoId").select("channelId", "author").distinct()
+    audience = salted_lookup(by_video, owner, "videoId", F.col("author")).select("channelId", "author").distinct()
     sizes = audience.groupBy("channelId").agg(F.count("*").alias("_size"))
     degree = audience.groupBy("author").agg(F.count("*").alias("_deg"))
     blocks = F.greatest(F.ceil(F.col("_deg") / block), F.lit(1)).cast("int")
@@ -187,9 +189,9 @@ def comment_author_retention(comments: DataFrame, videos: DataFrame) -> DataFram
     fetches another comment of theirs on the same channel. Authors are
     identified by their stored channel id text, as in the audience overlap;
     comments without one, or on videos of no known channel, are left out.
-    Rows are reduced to distinct (video, author, load) before meeting the
-    videos, and each (channel, author) then holds one row per load, so the hot
-    video and the hot channel never become one large group.
+    Rows are reduced to distinct (video, author, load) and meet the videos in
+    a salted lookup, and each (channel, author) then holds one row per load,
+    so neither the hot video nor the hot channel lands in one task.
     """
     owner = latest_snapshot(videos.select("video_id", "load_id", "channelId"), "video_id") \
         .where(F.col("channelId").isNotNull()).select(F.col("video_id").alias("videoId"), "channelId")
@@ -197,7 +199,7 @@ def comment_author_retention(comments: DataFrame, videos: DataFrame) -> DataFram
         F.min_by(F.struct("videoId", "authorChannelId"), "load_id").alias("_f"), F.min("load_id").alias("load_id"))
     new = first.select(F.col("_f.videoId").alias("videoId"), F.col("_f.authorChannelId").alias("author"), "load_id") \
         .where(F.col("author").isNotNull()).distinct()
-    visits = new.join(owner, "videoId").select("channelId", "author", "load_id").distinct()
+    visits = salted_lookup(new, owner, "videoId", F.col("author")).select("channelId", "author", "load_id").distinct()
     last = F.max("load_id").over(Window.partitionBy("channelId", "author"))
     marked = visits.withColumn("_last", last)
     per = marked.groupBy("channelId", "load_id").agg(
