@@ -53,3 +53,22 @@ def test_global_window_is_detected(spark):
 
     df = spark.range(100).withColumn("r", F.row_number().over(Window.orderBy(F.col("id").desc())))
     assert global_windows(plan_text(df))
+
+
+@pytest.mark.parametrize("name", ["late_rows_report", "stopped_load_gaps", "new_videos_per_load",
+                                  "resume_stopped_harvest"])
+def test_per_load_tables_are_broadcast_even_without_automatic_broadcasts(spark, data_dir, name):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert not re.search(r"SortMergeJoin \[load_id#\d+L?\], \[load_id", plan)
+    assert "BroadcastHashJoin" in plan

@@ -195,7 +195,8 @@ def dedupe_double_appends(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite only the load partitions that hold doubled rows, each with one copy per snapshot."""
     path, src = _warehouse_copy(spark, root, "dedupe_double_appends", "videos")
     doubled = src.groupBy("video_id", "load_id").count().where(F.col("count") > 1).select("load_id").distinct()
-    fixed = history.dedupe_double_appends(src.join(doubled, "load_id", "left_semi").select(*src.columns))
+    # At most one row per load (bounded by harvest runs), so it is broadcast.
+    fixed = history.dedupe_double_appends(src.join(F.broadcast(doubled), "load_id", "left_semi").select(*src.columns))
     replace_loads(fixed, path)
     return read_warehouse(spark, path, src.columns)
 

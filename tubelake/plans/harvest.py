@@ -56,7 +56,9 @@ def plan_channel_requests(tracked: DataFrame, as_of: str = "2026-03-30T00:00:00Z
 def resume_stopped_harvest(pages: DataFrame, loads: DataFrame) -> DataFrame:
     """Next page to fetch for every listing or comment chain a stopped load left open."""
     stopped = loads.where(F.col("status") == "stopped").select("load_id")
-    mine = pages.join(stopped, "load_id", "left_semi")
+    # At most one row per load (bounded by harvest runs); broadcast so the pages
+    # are not shuffled on load_id.
+    mine = pages.join(F.broadcast(stopped), "load_id", "left_semi")
     landed = land_pages(mine).pages
     uploads = page_items(mine, "channels", CHANNEL_ITEM).select(
         "load_id", F.lit("playlistItems").alias("resource"),

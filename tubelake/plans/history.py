@@ -103,12 +103,13 @@ def channel_load_history(channels: DataFrame) -> DataFrame:
 
 def late_rows_report(videos: DataFrame, channels: DataFrame, loads: DataFrame) -> DataFrame:
     """Rows fetched at or after the next load started, per table and load."""
-    # harvest_loads has one row per load, so the planner broadcasts it while its
-    # measured size is under the broadcast threshold and sort-merge joins it beyond.
-    starts = loads.select(
+    # One row per load: its size is bounded by the number of harvest runs, not
+    # by data volume. It is broadcast, because a shuffle join on load_id, a key
+    # with a handful of values, would put each load's rows in one task.
+    starts = F.broadcast(loads.select(
         F.col("load_id"), F.col("started_at").alias("_own_start"),
         F.col("load_id").alias("_l")).join(
-        loads.select((F.col("load_id") - 1).alias("_l"), F.col("started_at").alias("_next_start")), "_l", "left")
+        loads.select((F.col("load_id") - 1).alias("_l"), F.col("started_at").alias("_next_start")), "_l", "left"))
 
     def late(table: DataFrame, name: str) -> DataFrame:
         rows = table.select("load_id", "fetched_at").join(starts, "load_id")
@@ -152,7 +153,9 @@ def stopped_load_gaps(loads: DataFrame, channels: DataFrame) -> DataFrame:
         "Channel_id", F.col("load_id").alias("prev_load_id"), "next_load_id",
         F.explode(F.sequence(F.col("load_id") + 1, F.col("next_load_id") - 1)).alias("load_id"))
     stopped = loads.where((F.col("status") == "stopped") & (F.col("target") == "warehouse")).select("load_id")
-    return gaps.join(stopped, "load_id").select("load_id", "Channel_id", "prev_load_id", "next_load_id")
+    # At most one row per load (bounded by harvest runs); broadcast so the gaps
+    # are not shuffled on a key with a handful of values.
+    return gaps.join(F.broadcast(stopped), "load_id").select("load_id", "Channel_id", "prev_load_id", "next_load_id")
 
 
 def channel_state_as_of(channels: DataFrame, as_of: str = "2025-09-01T00:00:00Z") -> DataFrame:
@@ -180,11 +183,13 @@ def videos_missing_statistics(videos: DataFrame) -> DataFrame:
 def new_videos_per_load(videos: DataFrame) -> DataFrame:
     """Videos first captured by each load, per channel."""
     first = earliest(videos.select("video_id", "load_id", "channelId", "publishedAt"), ["video_id"], ["load_id"])
-    # One row per load present: small enough to number in one window; the join
-    # below is broadcast by the planner only while that table is under its threshold.
+    # One row per load present (bounded by harvest runs, not data volume): it is
+    # numbered in one window and broadcast, since the planner cannot see that an
+    # aggregate of the whole table is this small, and a shuffle join on load_id
+    # would put each load's videos in one task.
     starts = videos.groupBy("load_id").agg(F.min("fetched_at").alias("_start"))
     prev = starts.select("load_id", F.lag("_start").over(Window.orderBy("load_id")).alias("_prev_start"))
-    joined = first.join(prev, "load_id")
+    joined = first.join(F.broadcast(prev), "load_id")
     return joined.groupBy("load_id", "channelId").agg(
         F.count("*").alias("new_videos"),
         F.count(F.when(F.col("publishedAt") < F.col("_prev_start"), 1)).alias("published_before_prev_load"))
