@@ -366,3 +366,15 @@ def test_salted_lookup_splits_a_hot_key_and_matches_the_plain_join(spark):
             else:
                 spark.conf.set(k, v)
     assert tasks > 1
+
+
+def test_salted_left_lookup_keeps_unmatched_rows(spark):
+    from tubelake.operators.skew import salted_lookup
+
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") % 100 == 1, F.lit(None)).otherwise(F.col("id") % 9)
+        .alias("k"), F.col("id").alias("v"))
+    lookup = spark.range(0, 7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    salted = salted_lookup(rows, lookup, "k", F.col("v"), per_task=200, how="left")
+    plain = rows.join(lookup, "k", "left")
+    assert normalise(_rows(salted.select("k", "v", "w"))) == normalise(_rows(plain.select("k", "v", "w")))

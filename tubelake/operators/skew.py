@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread: Column, per_task: int = 1_000_000,
-                  max_hot: int = 10_000) -> DataFrame:
-    """Inner join of `rows` to `lookup`, which holds one row per `key`, splitting hot keys over several tasks.
+                  max_hot: int = 10_000, how: str = "inner") -> DataFrame:
+    """Join `rows` to `lookup`, which holds one row per `key`, splitting hot keys over several tasks.
+
+    `how` is "inner" or "left"; either way each row meets at most one lookup row.
 
     A key with more than `per_task` rows gets ceil(rows / per_task) salts. Each
     of its rows takes salt pmod(xxhash64(spread), salts), and its lookup row is
@@ -27,4 +29,4 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread: Column,
         .drop("_salts")
     right = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) \
         .drop("_salts")
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    return left.join(right, [key, "_salt"], how).drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tubelake.functions.parse import hours_between, utc_instant
 from tubelake.operators.numbering import number_rows
 from tubelake.operators.snapshots import earliest, latest, one_per_key, with_previous
+from tubelake.operators.skew import salted_lookup
 
 
 def dedupe_double_appends(videos: DataFrame) -> DataFrame:
@@ -196,13 +197,19 @@ def new_videos_per_load(videos: DataFrame) -> DataFrame:
 
 
 def orphan_videos(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Videos with a row whose channel id matches no channel row."""
+    """Videos with a row whose channel id matches no channel row.
+
+    Snapshots are first reduced to one row per (video, channel id), and these
+    meet the channel list in a salted lookup, so the hot channel's videos are
+    spread over several tasks.
+    """
     known = channels.select(F.col("Channel_id").alias("channelId"), F.lit(True).alias("_known")).distinct()
-    rows = videos.select("video_id", "load_id", "channelId").join(known, "channelId", "left")
+    pairs = videos.groupBy("video_id", "channelId").agg(F.count("*").alias("_n"), F.max("load_id").alias("_last"))
+    rows = salted_lookup(pairs, known, "channelId", F.col("video_id"), how="left")
     orphan = F.col("_known").isNull()
     per = rows.groupBy("video_id").agg(
-        F.count("*").alias("snapshots"), F.max(orphan).alias("_any"),
-        F.max_by("channelId", F.struct(orphan, F.col("load_id"))).alias("channelId"))
+        F.sum("_n").alias("snapshots"), F.max(orphan).alias("_any"),
+        F.max_by("channelId", F.struct(orphan, F.col("_last"))).alias("channelId"))
     return per.where("_any").select("video_id", "channelId", "snapshots")
 
 
