@@ -10,14 +10,13 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread: Column,
                   max_hot: int = 10_000, how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which holds one row per `key`, splitting hot keys over several tasks.
 
-    `how` is "inner" or "left"; either way each row meets at most one lookup row.
-
     A key with more than `per_task` rows gets ceil(rows / per_task) salts. Each
     of its rows takes salt pmod(xxhash64(spread), salts), and its lookup row is
     copied once per salt, so each row still meets its lookup row exactly once.
     Only the `max_hot` keys with the most rows are salted. That table is
     broadcast, and its size is bounded by `max_hot`. Any other key joins
-    unsalted, which is exact but not split.
+    unsalted, which is exact but not split. `how` is "inner" or "left"; either
+    way each row meets at most one lookup row.
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
     hot = counts.where(F.col("_rows") > per_task) \
