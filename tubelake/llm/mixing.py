@@ -69,7 +69,7 @@ def _boundary(sized: DataFrame, edge: DataFrame, level: int) -> DataFrame:
     counts = rows.groupBy("_source", "_bucket").agg(F.sum("size").alias("_tokens"))
     so_far = F.sum("_tokens").over(Window.partitionBy("_source").orderBy("_bucket"))
     return counts.withColumn("_before", so_far - F.col("_tokens")) \
-        .join(edge, F.col("_source").eqNullSafe(F.col("source"))) \
+        .join(edge.select("source", "_left"), F.col("_source").eqNullSafe(F.col("source"))) \
         .where((F.col("_before") <= F.col("_left")) & (F.col("_before") + F.col("_tokens") > F.col("_left"))) \
         .select("source", F.col("_bucket").alias("_prefix"), (F.col("_left") - F.col("_before")).alias("_left"), "_tokens")
 

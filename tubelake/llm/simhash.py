@@ -1,18 +1,19 @@
 """Near-duplicate documents by SimHash, with links found through a generalised pigeonhole.
 
 The 64 fingerprint bits are grouped into partitions, correlated bits together.
-If two fingerprints differ in at most `distance` bits and the partitions'
-thresholds add up to distance - partitions + 1, then at least one partition
-differs by no more than its own threshold. A dynamic programme chooses unequal
-thresholds that keep the expected number of candidates low, from bit statistics
-over all fingerprints. Each fingerprint probes its partitions' values, and
-candidates are verified on all 64 bits.
+Two fingerprints that differ in at most `distance` bits agree up to a
+partition's threshold in at least one partition, if the thresholds add up to
+distance - partitions + 1. A dynamic programme chooses unequal thresholds that
+keep the expected number of candidates low, from bit statistics over all
+fingerprints. Fingerprints are filed under their partitions' values, probe the
+values within each threshold, and candidates are verified on all 64 bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubelake.llm.components import components, spanning_links
-from tubelake.llm.texts import SPACES, Texts, blocks
+from tubelake.llm.texts import blocks, mix, whole_groups
 from tubelake.runtime import shared_dir
 
 SEED = 42
 BITS = 64
-WIDE = 256
+WIDE_KEY = 20_000
+PAIRS = 1 << 21
 
 
 def _fingerprint(text: bytes, shingle: int) -> int:
@@ -43,7 +45,7 @@ def _fingerprint(text: bytes, shingle: int) -> int:
                          np.uint64, n)
     ones = np.zeros(BITS, np.int64)
     for part in range(0, n, 1 << 16):
-        bits = np.unpackbits(hashes[part:part + (1 << 16)].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        bits = np.unpackbits(hashes[part:part + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         ones += bits.sum(axis=0, dtype=np.int64)
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<u8")[0])
 
@@ -71,10 +73,12 @@ def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, n = np.zeros((BITS, BITS)), 0
         for batch in batches:
-            values = batch.column("fingerprint").to_numpy(zero_copy_only=False).astype("<i8")
-            bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.float32)
-            both += bits.T @ bits
-            n += len(bits)
+            values = batch.column("fingerprint").to_numpy(zero_copy_only=False)
+            for part in range(0, len(values), 1 << 16):
+                bits = np.unpackbits(values[part:part + (1 << 16)].copy().view(np.uint8).reshape(-1, 8), axis=1,
+                                     bitorder="little").astype(np.float32)
+                both += bits.T @ bits
+            n += len(values)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BITS * BITS + 1)), pa.array(np.append(both.ravel(), n))], ["k", "v"])
 
     found = prints.select("fingerprint").mapInArrow(run, "k bigint, v double").groupBy("k").agg(F.sum("v").alias("v")).toPandas()
@@ -99,11 +103,11 @@ def _groups(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
     return groups
 
 
-def plan_partitions(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
+def plan_partitions(n: int, both: np.ndarray, distance: int, row_cost: float = 100.0) -> list[tuple[list[int], int]]:
     """(bits, threshold) of each partition to probe, of the cheapest plan over all numbers of partitions.
 
-    The cost is the expected number of candidate pairs plus the rows that the
-    probes make. A threshold of -1 leaves a partition out.
+    The cost is the expected number of candidate pairs plus `row_cost` for each
+    row that is filed or probes. A threshold of -1 leaves a partition out.
     """
     share = np.diag(both) / max(n, 1)
     same = share ** 2 + (1 - share) ** 2
@@ -112,15 +116,14 @@ def plan_partitions(n: int, both: np.ndarray, distance: int) -> list[tuple[list[
         groups, total = _groups(n, both, parts), distance - parts + 1
         costs = []
         for group in groups:
-            chance = np.zeros(distance + 2)
+            chance = np.zeros(distance + 2)  # of so many differing bits within the group
             chance[0] = 1.0
-            for b in group:  # distribution of the number of differing bits in this group
+            for b in group:
                 chance[1:] = chance[1:] * same[b] + chance[:-1] * (1 - same[b])
                 chance[0] *= same[b]
-            probes = np.cumsum([1.0, *(np.prod([(len(group) - i) / (i + 1) for i in range(t)]) for t in range(1, distance + 1))])
-            costs.append([0.0, *(n * probes[t] * 20 + n * n / 2 * chance[:t + 1].sum() for t in range(distance + 1))])
-        # table[s]: least cost of the groups so far with thresholds that add up to s - len(groups so far).
-        table: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
+            costs.append([0.0, *(row_cost * n * sum(comb(len(group), i) for i in range(t + 1)) + n * n / 2 * chance[:t + 1].sum()
+                                 for t in range(distance + 1))])
+        table: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}  # sum of thresholds -> least cost so far
         for cost in costs:
             step: dict[int, tuple[float, list[int]]] = {}
             for s, (c, chosen) in table.items():
@@ -133,66 +136,123 @@ def plan_partitions(n: int, both: np.ndarray, distance: int) -> list[tuple[list[
     return best[1]
 
 
-def _probe_rows(plan: list[tuple[list[int], int]]):
-    """A function for mapInArrow: a row (key, fingerprint, query) for each value that a fingerprint is filed or sought under."""
-    masks = []
-    for i, (group, threshold) in enumerate(plan):
-        flips = [np.uint64(sum(1 << b for b in c)) for t in range(threshold + 1) for c in combinations(group, t)]
-        masks.append((np.uint64(i + 1), np.uint64(sum(1 << b for b in group)), flips))
+def _mask(bits: Iterable[int]) -> np.uint64:
+    return np.uint64(sum(1 << b for b in bits))
+
+
+def _probe(prints: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
+    """A row (key, query, fingerprint) for each value under which a fingerprint is filed, or sought if `query`."""
+    steps = [(np.uint64(i), _mask(group), [_mask(c) for t in range(threshold + 1) for c in combinations(group, t)])
+             for i, (group, threshold) in enumerate(plan)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
-            for salt, mask, flips in masks:
-                for k, flip in enumerate(flips):
-                    key = (((values & mask) ^ flip) + salt * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(values.view(np.int64)), pa.array(np.full(len(key), k > 0))],
-                                                     ["key", "fingerprint", "query"])
-    return run
+            stored = batch.column("fingerprint")
+            values = stored.to_numpy(zero_copy_only=False).view(np.uint64)
+            for i, mask, flips in steps:
+                for flip in flips:
+                    key = mix(mix((values & mask) ^ flip) + i)
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.full(len(key), flip > 0)), stored],
+                                                     ["key", "query", "fingerprint"])
 
+    return prints.select("fingerprint").mapInArrow(run, "key bigint, query boolean, fingerprint bigint")
 
-def _wide_links(values: np.ndarray, query: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what a large group connects, without all its pairs.
 
-    Each fingerprint in turn is compared with those not reached so far, so a
-    tight cluster of any size takes a few passes.
+def _refine(rows: DataFrame, distance: int, level: int) -> DataFrame:
+    """Files the rows of wide keys anew, under the key and `level` of distance + level even blocks of bits.
+
+    Fingerprints within the distance agree in that many blocks at least, so each
+    link survives, while groups shrink with each level.
     """
-    rest = np.unique(values)
-    filed = np.unique(values[~query])
-    a, b = [], []
-    while len(rest):
-        queue, rest = [rest[0]], rest[1:]
-        while queue and len(rest):
-            x = queue.pop()
-            near = np.bitwise_count(rest ^ x) <= distance
-            found, rest = rest[near], rest[~near]
-            a.append(np.full(len(found), x))
-            b.append(found)
-            queue.extend(found)
-    del filed
-    return np.concatenate(a or [rest]), np.concatenate(b or [rest])
-
-
-def _verify(distance: int):
-    """A function for mapInArrow over rows sorted by key: the links within each key, as a spanning forest of the task's links."""
-    def links(key: np.ndarray, values: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cuts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
-        sizes = np.diff(cuts)
-        a, b = [], []
-        for start, size in zip(cuts[:-1][sizes > WIDE].tolist(), sizes[sizes > WIDE].tolist()):
-            pair = _wide_links(values[start:start + size], query[start:start + size], distance)
-            a.append(pair[0]), b.append(pair[1])
-        small = np.repeat(sizes <= WIDE, sizes)
-        key, values, query = key[small], values[small], query[small]
-        for step in range(1, int(sizes[sizes <= WIDE].max(initial=1))):
-            hit = (key[step:] == key[:-step]) & (np.bitwise_count(values[step:] ^ values[:-step]) <= distance)
-            a.append(values[:-step][hit]), b.append(values[step:][hit])
-        return spanning_links(np.concatenate(a), np.concatenate(b)) if a else (values[:0], values[:0])
+    parts = distance + level
+    masks = [_mask(b for p in chosen for b in range(BITS * p // parts, BITS * (p + 1) // parts))
+             for chosen in combinations(range(parts), level)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, values = (batch.column(c).to_numpy(zero_copy_only=False).view(np.uint64) for c in ("key", "fingerprint"))
+            for i, mask in enumerate(masks):
+                finer = mix(mix(values & mask) + key * np.uint64(31) + np.uint64(i))
+                yield pa.RecordBatch.from_arrays([pa.array(finer.view(np.int64)), batch.column("query"), batch.column("fingerprint")],
+                                                 ["key", "query", "fingerprint"])
+
+    return rows.mapInArrow(run, "key bigint, query boolean, fingerprint bigint")
 
+
+def _verified(distance: int):
+    """For mapInArrow over rows sorted by key, filed ones first: links within the distance, reduced to a spanning forest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        rows = 0
-        for batch in [*[], *()] or batches:
-            held.append(tuple(batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "fingerprint", "query")))
-            rows += batch.num_rows
+        for table in whole_groups(batches, "key", 1 << 16):
+            key, query, values = (table.column(c).to_numpy() for c in ("key", "query", "fingerprint"))
+            cuts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+            group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+            first = cuts[group]
+            filed = np.bincount(group, ~query, len(cuts) - 1).astype(np.int64)[group]
+            # Each row meets the filed rows before it.
+            partners = np.minimum(np.arange(len(key)) - first, filed)
+            total = np.cumsum(partners)
+            a, b = values[:0], values[:0]
+            start = 0
+            while start < len(key):
+                stop = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + PAIRS, "right")))
+                n = partners[start:stop]
+                right = np.repeat(np.arange(start, stop), n)
+                left = np.arange(len(right)) - np.repeat(np.cumsum(n) - n, n) + first[right]
+                near = np.bitwise_count(values[left] ^ values[right]) <= distance
+                near &= values[left] != values[right]
+                if near.any():
+                    a, b = spanning_links(np.concatenate([a, values[left[near]]]), np.concatenate([b, values[right[near]]]))
+                start = stop
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return run
+
+
+def near_links(prints: DataFrame, distance: int, wide_key: int = WIDE_KEY) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints within `distance` bits, directly or through others."""
+    plan = plan_partitions(*bit_statistics(prints), distance)
+    rows = _probe(prints, plan)
+    done = []
+    for level in range(1, BITS // 4):
+        # At most rows / wide_key keys are wide.
+        wide = rows.groupBy("key").count().where(F.col("count") > wide_key).select("key").checkpoint()
+        if wide.isEmpty():
+            break
+        done.append(rows.join(F.broadcast(wide), "key", "left_anti"))
+        rows = _refine(rows.join(F.broadcast(wide), "key", "left_semi"), distance, level)
+    for other in done:
+        rows = rows.unionByName(other)
+    return rows.repartition("key").sortWithinPartitions("key", "query").mapInArrow(_verified(distance), "a bigint, b bigint")
+
+
+def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """One row per document: id, fingerprint (16 hexadecimal digits) and component_id.
+
+    Fingerprints link at `distance` or fewer differing bits; component_id is the
+    smallest id reachable over links, the document's own included. Documents
+    without words share fingerprint 0 and link like any other. Rows that repeat
+    an id are kept. A null id never names a component, unless all of its
+    component's ids are null. Other columns are not read.
+    """
+    shared_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("low")).checkpoint()
+    roots = components(near_links(firsts, distance))
+    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left") \
+        .select("fingerprint", "low", F.coalesce("root", "fingerprint").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
+    named = rooted.select("fingerprint", "root").join(lowest, "root").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint") \
+        .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """The documents with the smallest id of each SimHash group, all columns kept.
+
+    Rows that repeat that id stay together; a document with a null id stays if
+    no document of its group has an id.
+    """
+    groups = simhash_groups(docs, shingle, distance, id_col, text_col)
+    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
