@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tubelake.llm.components import components
 from tubelake.llm.membership import Membership
-from tubelake.llm.texts import LOWER, Texts, blocks, mix, row_of, span_hash, whole_groups
+from tubelake.llm.texts import BLOCK_BYTES, LOWER, Texts, blocks, mix, row_of, span_hash, whole_groups
 from tubelake.runtime import shared_dir
 
 SHINGLE = 8
@@ -132,7 +132,7 @@ def _similar_lines(similarity: float):
     similar enough, so a tight group takes one comparison per line.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key", 1 << 12):
+        for table in whole_groups(batches, "key"):
             key, line = table.column("key").to_numpy(), table.column("line").to_numpy()
             texts = Texts(table.column("content").combine_chunks())
             found = _Lines(texts)
@@ -141,14 +141,14 @@ def _similar_lines(similarity: float):
             edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True]))).tolist()
             a, b = [], []
             for start, stop in zip(edges, edges[1:]):
-                groups: list[list[tuple[int, set[int]]]] = []
+                groups: list[list[tuple[int, np.ndarray]]] = []
                 for i in range(start, stop):
-                    own = set(hashes[cuts[i]:cuts[i + 1]].tolist())
+                    own = np.unique(hashes[cuts[i]:cuts[i + 1]])
                     joined, apart = [(i, own)], []
                     for group in groups:
                         for j, other in group:
                             if min(len(own), len(other)) >= similarity * max(len(own), len(other)):
-                                common = len(own & other)
+                                common = len(np.intersect1d(own, other, assume_unique=True))
                                 if common >= similarity * (len(own) + len(other) - common):
                                     a.append(line[i]), b.append(line[j])
                                     joined += group
@@ -161,9 +161,10 @@ def _similar_lines(similarity: float):
 
 
 def _split_wide(rows: DataFrame, wide_key: int) -> DataFrame:
-    """Divides keys of more than `wide_key` lines into blocks, and files every line once for each pair of blocks it is in."""
-    wide = rows.groupBy("key").count().where(F.col("count") > wide_key) \
-        .select(F.col("key").alias("_key"), F.ceil(F.col("count") / wide_key).cast("int").alias("_blocks"))
+    """Divides keys of more than `wide_key` lines, or BLOCK_BYTES, into blocks, and files a line once for each pair of blocks it is in."""
+    wide = rows.groupBy("key").agg(F.greatest(F.ceil(F.count("*") / wide_key), F.ceil(F.sum(F.length("content")) / BLOCK_BYTES))
+                                   .cast("int").alias("_blocks")) \
+        .where("_blocks > 1").withColumnRenamed("key", "_key")
     own = F.pmod(F.xxhash64("line"), F.col("_blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
                         lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))

@@ -182,7 +182,7 @@ def _refine(rows: DataFrame, distance: int, level: int) -> DataFrame:
 def _verified(distance: int):
     """For mapInArrow over rows sorted by key, filed ones first: links within the distance, reduced to a spanning forest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key", 1 << 16):
+        for table in whole_groups(batches, "key"):
             key, query, values = (table.column(c).to_numpy() for c in ("key", "query", "fingerprint"))
             cuts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
             group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))

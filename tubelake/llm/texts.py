@@ -117,22 +117,26 @@ def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, later
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 18) -> Iterator[pa.Table]:
-    """Joins batches sorted by `key` into tables of about `rows` rows that never cut a run of equal keys."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """Joins batches sorted by `key` into tables of about `limit` bytes that never cut a run of equal keys."""
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        size += batch.num_rows
-        if size < rows:
-            continue
-        keys = batch.column(key)
-        new = np.flatnonzero(pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False))
-        if len(new):
-            cut = int(new[-1]) + 1
-            yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
-            held, size = [batch.slice(cut)], batch.num_rows - cut
+    for whole in batches:
+        step = max(1, int(limit * whole.num_rows / max(whole.nbytes, 1)))
+        for start in range(0, whole.num_rows, step):
+            batch = whole.slice(start, step)
+            held.append(batch)
+            size += batch.nbytes
+            if size < limit:
+                continue
+            keys = batch.column(key)
+            if len(held) > 1:
+                keys = pa.concat_arrays([held[-2].column(key)[-1:], keys])
+            new = np.flatnonzero(pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False))
+            if len(new):
+                cut = int(new[-1]) + (len(held) == 1)
+                yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
+                held = [batch.slice(cut)]
+                size = held[0].nbytes
     if held:
         yield pa.Table.from_batches(held)
