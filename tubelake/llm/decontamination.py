@@ -38,7 +38,7 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def _seeds(words: np.ndarray, first: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """(position, seed) for each position from which the mask stays within the document."""
     at = np.flatnonzero(np.arange(len(words)) + mask[-1] < first[row_of(first) + 1]) if len(words) else np.zeros(0, np.int64)
-    total = np.full(len(at), hash(mask) & 0xFFFF, np.uint64)
+    total = np.full(len(at), sum(1 << o for o in mask), np.uint64)
     for k, offset in enumerate(mask):
         total += words[at + offset] * np.uint64(2 * k + 0x9E3779B1)
     return at, mix(total)

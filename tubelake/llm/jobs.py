@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelake.llm import decontamination, line_dedup, mixing, quality_rules, simhash
+from tubelake.llm import (decontamination, language_model, line_dedup, mixing, personal_data, quality_rules, repeated_passages,
+                          secrets, simhash, site_quality)
 from tubelake.runtime import read_table
 
 
@@ -36,3 +37,30 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes of every document."""
     return mixing.mix_sources(read_table(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    return personal_data.personal_data(read_table(spark, root, "documents"))
+
+
+def classify_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a document is good and not toxic, with the rates of its source and language there."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return site_quality.site_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"), good)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of what stays."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, root, "documents")) \
+        .withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, with how many look live and how many are widely copied."""
+    return secrets.find_secrets(read_table(spark, root, "documents"))
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a bigram model learned from most of them."""
+    return language_model.score_texts(read_table(spark, root, "documents"))

@@ -113,16 +113,20 @@ def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(last_key), pa.array(last_line)], ["key", "line"])
 
 
-def _line_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        texts = Texts(block.column("text"))
-        lines = _Lines(texts)
-        distinct = np.unique(lines.hash, return_index=True)[1]
-        data = texts.data.tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lines.hash[distinct].view(np.int64)),
-             pa.array([data[a:b] for a, b in zip(lines.starts[distinct].tolist(), lines.ends[distinct].tolist())], pa.binary())],
-            ["line", "content"])
+def _line_texts(needed: Membership):
+    """For mapInArrow: (line, content) of the lines that may be in `needed`."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            texts = Texts(block.column("text"))
+            lines = _Lines(texts)
+            hashes, at = np.unique(lines.hash, return_index=True)
+            some = needed.test(hashes)
+            data, at = texts.data.tobytes(), at[some]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[some].view(np.int64)),
+                 pa.array([data[a:b] for a, b in zip(lines.starts[at].tolist(), lines.ends[at].tolist())], pa.binary())],
+                ["line", "content"])
+    return run
 
 
 def _similar_lines(similarity: float):
@@ -176,8 +180,11 @@ def similar_line_links(texts: DataFrame, similarity: float = SIMILARITY, wide_ke
     """Links (a, b) between hashes of lines alike, from a column `text` of bytes."""
     keys = texts.mapInArrow(_band_rows, "key bigint, line bigint") \
         .repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared_keys, "key bigint, line bigint").checkpoint()
-    needed = Membership(keys, "line")
-    contents = texts.mapInArrow(_line_texts, "line bigint, content binary").where(needed.may_hold("line")) \
+    # Near copies meet under many keys; keys with the same lines are compared once.
+    same = keys.groupBy("key").agg(F.bit_xor(F.xxhash64("line")).alias("members"), F.count("*").alias("n")) \
+        .groupBy("members", "n").agg(F.min("key").alias("key"))
+    keys = keys.join(same, "key", "left_semi").checkpoint()
+    contents = texts.mapInArrow(_line_texts(Membership(keys, F.col("line"))), "line bigint, content binary") \
         .groupBy("line").agg(F.min("content").alias("content"))
     rows = _split_wide(keys.join(contents, "line").checkpoint(), wide_key)
     return rows.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_similar_lines(similarity), "a bigint, b bigint")
@@ -219,7 +226,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col:
     of characters. Only documents that may have such lines are shuffled.
     """
     removed = repeated_lines(docs, similarity, id_col, text_col).select(F.col("id").alias("_id"), "numbers").checkpoint()
-    concerned = Membership(removed, "_id").may_hold(id_col)
+    concerned = Membership(removed, F.xxhash64("_id")).may_hold(F.xxhash64(id_col))
     columns = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

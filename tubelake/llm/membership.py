@@ -11,28 +11,28 @@ BITS = 26
 
 
 class Membership:
-    """Holds the values of one column, as 2 ** BITS bits (8 MB) however many there are.
+    """Holds the 64-bit hashes that `hashed` gives for a table's rows, as 2 ** BITS bits (8 MB) however many there are.
 
-    Values that are in the set always pass; others pass by chance, more of them
-    as the set grows. A join behind it therefore stays exact.
+    Members always pass; others pass by chance, more of them as the set grows. A
+    join behind it therefore stays exact.
     """
 
-    def __init__(self, values: DataFrame, column: str):
-        spark = values.sparkSession
-        place = F.shiftrightunsigned(F.xxhash64(column), 64 - BITS)
-        found = values.groupBy(F.shiftright(place, 6).alias("word")) \
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(`{column}`), {64 - BITS}) & 63 as int))")).alias("bits")) \
-            .toPandas()
+    def __init__(self, rows: DataFrame, hashed: Column):
+        place = F.shiftrightunsigned(hashed, 64 - BITS).alias("place")
+        found = rows.select(place).groupBy(F.shiftright("place", 6).alias("word")) \
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
         words = np.zeros(1 << (BITS - 6), np.uint64)
         words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-        self._words = spark.sparkContext.broadcast(words)
+        self._words = rows.sparkSession.sparkContext.broadcast(words)
 
-    def may_hold(self, column: str) -> Column:
-        words = self._words
+    def test(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes may be members; for use within tasks."""
+        place = hashes.view(np.uint64) >> np.uint64(64 - BITS)
+        return self._words.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
 
+    def may_hold(self, hashed: Column) -> Column:
         def test(hashes: pd.Series) -> pd.Series:
-            place = hashes.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - BITS)
-            return pd.Series(words.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0)
+            return pd.Series(self.test(hashes.to_numpy(np.int64)))
 
         test.__annotations__ = {"hashes": pd.Series, "return": pd.Series}
-        return F.pandas_udf(test, "boolean")(F.xxhash64(column))
+        return F.pandas_udf(test, "boolean")(hashed)

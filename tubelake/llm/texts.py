@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -71,7 +71,7 @@ class Texts:
 
     def prefix(self, values: np.ndarray = EXACT) -> np.ndarray:
         """Running polynomial sums, from which `span_hash` takes the hash of any span."""
-        power, _ = _powers(1 << max(20, int(len(self.data)).bit_length()))
+        power, _ = _powers(1 << max(19, int(len(self.data)).bit_length()))
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(values[self.data] * power[:len(self.data)], out=sums[1:])
         return sums
@@ -90,7 +90,7 @@ class Texts:
 
 def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans; equal bytes give equal hashes wherever they stand."""
-    _, inverse = _powers(1 << max(20, int(len(prefix) - 1).bit_length()))
+    _, inverse = _powers(1 << max(19, int(len(prefix) - 1).bit_length()))
     return mix((prefix[ends] - prefix[starts]) * inverse[starts])
 
 
