@@ -21,12 +21,9 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without the lines that an earlier line stands for, with line counts."""
-    docs = read_table(spark, root, "documents").select("doc_id", F.col("text").alias("input"), "text")
-    lines = lambda c: F.coalesce(F.regexp_count(c, F.lit("\n")) + 1, F.lit(0)).cast("long")
-    return line_dedup.drop_repeated_lines(docs) \
-        .select("doc_id", lines(F.col("input")).alias("n_lines"),
-                F.when(F.col("text") == "", 0).otherwise(lines(F.col("text"))).alias("n_kept"), "text")
+    """Every document's text without the lines that an earlier line stands for, and the characters left."""
+    docs = read_table(spark, root, "documents").select("doc_id", "n_chars", "text")
+    return line_dedup.drop_repeated_lines(docs, length_col="n_chars")
 
 
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

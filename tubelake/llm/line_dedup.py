@@ -60,7 +60,7 @@ def signatures(line: np.ndarray, hashes: np.ndarray, lines: int) -> np.ndarray:
     bins = BANDS * BAND_BINS
     least = np.full(lines * bins, _EMPTY)
     place = ((hashes >> np.uint64(40)) * np.uint64(bins) >> np.uint64(24)).astype(np.int64)
-    np.minimum.at(least, line * bins + place, mix(hashes) >> np.uint64(1))
+    np.minimum.at(least, line * bins + place, hashes & np.uint64((1 << 40) - 1))
     least = least.reshape(lines, bins)
     gaps = np.flatnonzero((least == _EMPTY).any(axis=1))
     part = least[gaps]
@@ -145,14 +145,14 @@ def _similar_lines(similarity: float):
             edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True]))).tolist()
             a, b = [], []
             for start, stop in zip(edges, edges[1:]):
-                groups: list[list[tuple[int, np.ndarray]]] = []
+                groups: list[list[tuple[int, set[int]]]] = []
                 for i in range(start, stop):
-                    own = np.unique(hashes[cuts[i]:cuts[i + 1]])
+                    own = set(hashes[cuts[i]:cuts[i + 1]].tolist())
                     joined, apart = [(i, own)], []
                     for group in groups:
                         for j, other in group:
                             if min(len(own), len(other)) >= similarity * max(len(own), len(other)):
-                                common = len(np.intersect1d(own, other, assume_unique=True))
+                                common = len(own & other)
                                 if common >= similarity * (len(own) + len(other) - common):
                                     a.append(line[i]), b.append(line[j])
                                     joined += group
@@ -205,11 +205,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     lines = texts.mapInArrow(run, f"id {id_type}, number bigint, line bigint").checkpoint()
     # Nulls sort last, so a line of a document without id gives way to any other.
     place = F.struct(F.col("id").isNull().alias("none"), "id", "number")
+    linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    # Most lines stand alone and go no further.
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times")) \
-        .join(roots, F.col("line") == F.col("node"), "left") \
-        .select("line", "first", "times", F.coalesce("root", "line").alias("root")).checkpoint()
-    groups = firsts.groupBy("root").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
-    stands = firsts.join(groups.select("root", "kept"), "root").select(F.col("line").alias("_line"), "kept")
+        .join(linked, F.col("line") == F.col("node"), "left").where("times > 1 or root is not null") \
+        .select("line", "first", F.coalesce("root", "line").alias("root")).checkpoint()
+    groups = firsts.groupBy("root").agg(F.min("first").alias("kept"))
+    stands = firsts.join(groups, "root").select(F.col("line").alias("_line"), "kept")
     return lines.join(stands, F.col("line") == F.col("_line")).where(~place.eqNullSafe(F.col("kept"))) \
         .groupBy("id").agg(F.collect_set("number").alias("numbers"))
 
