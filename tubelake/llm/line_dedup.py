@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubelake.llm.components import components
+from tubelake.llm.components import components, spanning_links
 from tubelake.llm.membership import Membership
-from tubelake.llm.texts import BLOCK_BYTES, LOWER, Texts, blocks, mix, row_of, span_hash, whole_groups
+from tubelake.llm.texts import BLOCK_BYTES, LOWER, Texts, blocks, gram_hashes, mix, row_of, span_hash, whole_groups
 from tubelake.runtime import shared_dir
 
 SHINGLE = 8
@@ -50,9 +50,15 @@ class _Lines:
         """(index into `chosen`, hash) of every shingle; a shorter line is one shingle."""
         starts, ends = self.starts[chosen], self.ends[chosen]
         n = np.maximum(ends - starts - SHINGLE + 1, 1)
-        line = np.repeat(np.arange(len(chosen)), n)
-        at = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n) + starts[line]
-        return line, span_hash(self.prefix, at, np.minimum(at + SHINGLE, ends[line]))
+        before = np.cumsum(n) - n
+        hashes = np.zeros(n.sum(), np.uint64)
+        long = ends - starts >= SHINGLE
+        if long.any():
+            at = np.arange(len(hashes)) + np.repeat(starts - before, n)
+            grams = gram_hashes(self.prefix, SHINGLE)
+            hashes = grams[np.minimum(at, len(grams) - 1)]
+        hashes[before[~long]] = span_hash(self.prefix, starts[~long], ends[~long])
+        return np.repeat(np.arange(len(chosen)), n), hashes
 
 
 def signatures(line: np.ndarray, hashes: np.ndarray, lines: int) -> np.ndarray:
@@ -129,38 +135,36 @@ def _line_texts(needed: Membership):
     return run
 
 
-def _similar_lines(similarity: float):
-    """For mapInArrow over rows sorted by key: links (a, b) that connect the lines of each key that are alike.
+def similar_pairs(line: np.ndarray, shingle: np.ndarray, lines: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of lines whose sets of shingles have that Jaccard similarity, from (line, shingle) entries."""
+    shingle = np.unique(shingle, return_inverse=True)[1]
+    line, shingle = np.divmod(np.unique(line * (shingle.max() + 1) + shingle), shingle.max() + 1)
+    size, common = np.bincount(line, minlength=lines), np.zeros((lines, lines), np.float32)
+    order = np.argsort(shingle, kind="stable")
+    line, shingle = line[order], shingle[order]
+    for start in range(0, int(shingle[-1]) + 1, 4096):
+        low, high = np.searchsorted(shingle, (start, start + 4096))
+        holds = np.zeros((lines, min(4096, int(shingle[-1]) + 1 - start)), np.float32)
+        holds[line[low:high], shingle[low:high] - start] = 1
+        common += holds @ holds.T
+    return np.nonzero(np.triu(common >= similarity * (size[:, None] + size[None, :] - common), 1))
 
-    A line is compared with the members of each group found so far until one is
-    similar enough, so a tight group takes one comparison per line.
-    """
+
+def _similar_lines(similarity: float):
+    """For mapInArrow over rows sorted by key: links (a, b) that connect the lines of each key that are alike."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
             key, line = table.column("key").to_numpy(), table.column("line").to_numpy()
-            texts = Texts(table.column("content").combine_chunks())
-            found = _Lines(texts)
+            found = _Lines(Texts(table.column("content").combine_chunks()))
             owner, hashes = found.shingles(np.arange(len(found.hash)))
-            cuts = np.searchsorted(owner, np.arange(len(found.hash) + 1))
-            edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True]))).tolist()
-            a, b = [], []
-            for start, stop in zip(edges, edges[1:]):
-                groups: list[list[tuple[int, set[int]]]] = []
-                for i in range(start, stop):
-                    own = set(hashes[cuts[i]:cuts[i + 1]].tolist())
-                    joined, apart = [(i, own)], []
-                    for group in groups:
-                        for j, other in group:
-                            if min(len(own), len(other)) >= similarity * max(len(own), len(other)):
-                                common = len(own & other)
-                                if common >= similarity * (len(own) + len(other) - common):
-                                    a.append(line[i]), b.append(line[j])
-                                    joined += group
-                                    break
-                        else:
-                            apart.append(group)
-                    groups = [*apart, joined]
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+            cuts = np.searchsorted(owner, edges).tolist()
+            a, b = [line[:0]], [line[:0]]
+            for start, stop, low, high in zip(edges.tolist(), edges[1:].tolist(), cuts, cuts[1:]):
+                left, right = similar_pairs(owner[low:high] - start, hashes[low:high], stop - start, similarity)
+                a.append(line[start + left]), b.append(line[start + right])
+            a, b = spanning_links(np.concatenate(a), np.concatenate(b))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return run
 
 

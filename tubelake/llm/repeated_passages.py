@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubelake.llm.membership import Membership
-from tubelake.llm.texts import Texts, blocks, mix, repeats, row_of, span_hash, whole_groups
+from tubelake.llm.texts import Texts, blocks, gram_hashes, mix, repeats, span_hash, whole_groups
 from tubelake.runtime import shared_dir
 
 LENGTH = 100
@@ -53,8 +53,7 @@ def _fragments(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, ...]
     if len(texts.data) < length:
         return none, none, none, none.view(np.uint64), none.view(np.uint64), none.astype(bool)
     prefix, width = texts.prefix(), length - anchor + 1
-    at = np.arange(len(texts.data) - anchor + 1)
-    grams = span_hash(prefix, at, at + anchor)
+    grams = gram_hashes(prefix, anchor)
     least = _least(grams, width)
     whole = np.zeros(len(least) + 1, bool)  # windows that end within their document
     sizes = np.maximum(np.diff(texts.bounds) - length + 1, 0)

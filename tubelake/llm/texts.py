@@ -94,6 +94,12 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((prefix[ends] - prefix[starts]) * inverse[starts])
 
 
+def gram_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
+    """`span_hash` of the `size` bytes from each position on."""
+    _, inverse = _powers(1 << max(19, int(len(prefix) - 1).bit_length()))
+    return mix((prefix[size:] - prefix[:-size]) * inverse[:len(prefix) - size])
+
+
 def row_of(first: np.ndarray) -> np.ndarray:
     """The row that each item belongs to, from the index of each row's first item and the total at the end."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
