@@ -10,22 +10,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 instant: date, 'T', time, up to six fraction digits, then 'Z' or an offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+
+# The same with optional time, seconds and offset.
+ISO_LENIENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 
 # A channel id: 'UC' and 22 letters, digits, '-' or '_'.
-CHANNEL_ID = r"^UC[A-Za-z0-9_-]{22}$"
+CHANNEL_ID = r"^UC[A-Za-z0-9_-]{22}\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
 
 def is_decimal(text: Column) -> Column:
     """True when text is a base-10 integer that fits in 64 bits."""
-    return text.rlike(r"^[0-9]+$") & text.try_cast("bigint").isNotNull()
+    return text.rlike(r"^[0-9]+\z") & text.try_cast("bigint").isNotNull()
 
 
 def exact_long(text: Column) -> Column:
     """Decimal text as BIGINT; null for absent or non-decimal text."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def bad_counter(text: Column) -> Column:
@@ -34,8 +37,10 @@ def bad_counter(text: Column) -> Column:
 
 
 def instant(text: Column) -> Column:
-    """Lenient ISO 8601 parse to a UTC instant (offsets honoured)."""
-    return F.try_to_timestamp(text)
+    """Lenient ISO 8601 parse to a UTC instant: time and offset may be missing, and mean midnight and UTC."""
+    timed = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00"))).otherwise(text)
+    zoned = F.when(timed.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})\z") & (F.length(text) > 10), timed).otherwise(F.concat(timed, F.lit("Z")))
+    return F.when(text.rlike(ISO_LENIENT), F.try_to_timestamp(zoned))
 
 
 def strict_instant(text: Column) -> Column:

@@ -49,7 +49,7 @@ def html_to_plain(display: Column) -> Column:
     """<br> becomes a line feed, other tags go, character references are decoded."""
     broken = F.regexp_replace(display, r"(?i)<br>", "\n")
     untagged = F.regexp_replace(broken, r"<[^>]*>", "")
-    return F.when(untagged.contains("&"), _unescape(untagged)).otherwise(untagged)
+    return F.coalesce(_unescape(F.when(untagged.contains("&"), untagged)), untagged)
 
 
 def words(text: Column) -> Column:

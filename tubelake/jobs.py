@@ -16,14 +16,18 @@ from tubelake.operators import sketches
 from tubelake.operators.snapshots import latest
 from tubelake.plans import catalogue, comments, harvest, history, listings, reports
 from tubelake.runtime import TABLES, new_run_dir, read_table
-from tubelake.sinks.warehouse import append_documents, read_documents, read_warehouse, replace_loads
+from tubelake.sinks.warehouse import append_documents, read_documents, read_warehouse, replace_load, replace_loads
 from tubelake.sources import extract as ex
-from tubelake.sources.pages import PAGE_COLUMNS, land_pages, write_landing
+from tubelake.sources.pages import PAGE_COLUMNS, land_pages, pages_of, write_landing
 from tubelake.streaming import pages as streams
 
 LANDED_LOAD = 17
 STOPPED_LANDED_LOAD = 18
 
+# The page resource that holds each entity.
+RESOURCES = {"channels": "channels", "playlists": "playlists", "listings": "playlistItems", "videos": "videos",
+             "comments": "commentThreads"}
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -34,8 +38,9 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
     """Keep the winning usable copy of every raw page; store it and the page quarantine by load."""
     out = new_run_dir(spark, "land_api_pages")
-    write_landing(land_pages(_t(spark, root, "api_pages")), out)
-    return read_warehouse(spark, f"{out}/landed_pages.parquet", PAGE_COLUMNS)
+    landing = land_pages(_t(spark, root, "api_pages"))
+    write_landing(landing, out)
+    return read_warehouse(spark, f"{out}/landed_pages.parquet", PAGE_COLUMNS, landing.pages.schema)
 
 
 def _staged_items(spark: SparkSession, out: str, pages: DataFrame, entity: str, load_id: int | None = None,
@@ -57,9 +62,11 @@ def _extract_and_store(spark: SparkSession, root: str, job: str, extract, entity
     out = new_run_dir(spark, job)
     pages = _t(spark, root, "api_pages")
     extraction = extract(pages, items=_staged_items(spark, out, pages, entity))
+    # Invalid pages and rejected items are stored beside the rows, with their reasons.
+    replace_loads(land_pages(pages_of(pages, RESOURCES[entity])).quarantine, f"{out}/page_quarantine.parquet")
     replace_loads(extraction.quarantine, f"{out}/item_quarantine.parquet")
     replace_loads(extraction.rows, f"{out}/{table}.parquet")
-    return read_warehouse(spark, f"{out}/{table}.parquet", columns)
+    return read_warehouse(spark, f"{out}/{table}.parquet", columns, extraction.rows.schema)
 
 
 def extract_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -100,8 +107,9 @@ def migrate_lake_to_warehouse(spark: SparkSession, root: str, load_id: int = LAN
     out = new_run_dir(spark, "migrate_lake_to_warehouse")
     # Land the load once; each extraction then parses its bodies a single time
     # into stored items, which both its rows and its quarantine read.
-    write_landing(land_pages(pages), out)
-    landed = spark.read.parquet(f"{out}/landed_pages.parquet").where(F.col("load_id") == load_id)
+    landing = land_pages(pages)
+    write_landing(landing, out)
+    landed = spark.read.schema(landing.pages.schema).parquet(f"{out}/landed_pages.parquet").where(F.col("load_id") == load_id)
 
     def staged(entity: str) -> DataFrame:
         return _staged_items(spark, out, pages, entity, load_id, landed)
@@ -209,8 +217,9 @@ def _replace_videos_of_load(spark: SparkSession, root: str, job: str, load_id: i
     path, src = _warehouse_copy(spark, root, job, "videos")
     pages = _t(spark, root, "api_pages")
     e = ex.extract_videos(pages, load_id, items=_staged_items(spark, new_run_dir(spark, job), pages, "videos", load_id))
-    replace_loads(e.quarantine, f"{path}_quarantine")
-    replace_loads(e.rows, path)
+    # A load without pages must not keep its old rows.
+    replace_load(e.quarantine, f"{path}_quarantine", load_id)
+    replace_load(e.rows, path, load_id)
     return read_warehouse(spark, path, src.columns)
 
 

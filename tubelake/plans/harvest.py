@@ -10,6 +10,7 @@ without the network.
 from __future__ import annotations
 
 import json
+import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tubelake.functions.parse import clean_channel_id, is_channel_id, utc_instant
 from tubelake.operators.numbering import number_rows
+from tubelake.runtime import shared_dir
 from tubelake.sources.extract import CHANNEL_ITEM, page_items
 from tubelake.sources.pages import land_pages
 
@@ -112,9 +114,12 @@ def replay_fetch(landed_pages: DataFrame) -> Fetch:
     return fetch
 
 
-def http_fetch(api_key: str, base_url: str, partitions: int = 64, timeout: float = 30.0) -> Fetch:
+def http_fetch(api_key: str, base_url: str, partitions: int | None = None, timeout: float = 30.0,
+               attempts: int = 4) -> Fetch:
     """Call the API from executors. Each task walks its chains token by token and
-    yields every page as it arrives, so memory stays at one page per chain."""
+    yields every page as it arrives, so memory stays at one page per chain.
+    A request that fails is repeated up to `attempts` times, ever later. Chains
+    are spread over `partitions`, three per core if not given."""
     parts = {"channels": "snippet,contentDetails,statistics", "playlists": "snippet,contentDetails",
              "playlistItems": "contentDetails", "videos": "snippet,contentDetails,statistics",
              "commentThreads": "snippet"}
@@ -126,11 +131,15 @@ def http_fetch(api_key: str, base_url: str, partitions: int = 64, timeout: float
         if token:
             q["pageToken"] = token
         url = f"{base_url.rstrip('/')}/{resource}?{urllib.parse.urlencode(q)}"
-        try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.read().decode("utf-8")
-        except Exception as exc:  # an error body is landed and quarantined, never dropped
-            return json.dumps({"error": {"message": str(exc)}})
+        for attempt in range(attempts):
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    return resp.read().decode("utf-8")
+            except Exception as exc:  # the last error body is landed and quarantined, never dropped
+                failure = json.dumps({"error": {"message": str(exc)}})
+                if attempt + 1 < attempts:
+                    time.sleep(2 ** attempt)
+        return failure
 
     def walk(max_pages: int | None):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,7 +164,8 @@ def http_fetch(api_key: str, base_url: str, partitions: int = 64, timeout: float
         return run
 
     def fetch(requests: DataFrame, max_pages: int | None = None) -> DataFrame:
-        chains = requests.select("resource", "request_key").distinct().repartition(partitions)
+        chains = requests.select("resource", "request_key").distinct() \
+            .repartition(partitions or 3 * requests.sparkSession.sparkContext.defaultParallelism)
         return chains.mapInPandas(walk(max_pages), PAGE_ROW)
 
     return fetch
@@ -175,20 +185,21 @@ def harvest(channel_requests: DataFrame, fetch: Fetch, video_batch: int = REQUES
     """A full harvest: channels, then playlists and uploads listings, then videos and comments.
 
     One fetch per hop; each hop's keys come from the pages of the hop before.
-    Fetched pages are checkpointed before they are read twice, so a re-run
-    task never calls the API again.
+    The pages of every hop are checkpointed, so neither a later read nor a
+    re-run task calls the API again.
     """
     from tubelake.plans.listings import batch_video_requests
     from tubelake.sources.extract import extract_channels, extract_playlist_video_ids
 
+    shared_dir(channel_requests.sparkSession)
     channels = fetch(_requests(channel_requests, "channels", "request_key"), None).checkpoint(eager=True)
     chans = extract_channels(_stamped(channels)).rows
     playlists = fetch(_requests(chans, "playlists", "Channel_id"), 1).checkpoint(eager=True)
     listings = fetch(_requests(chans, "playlistItems", "playlists_id"), None).checkpoint(eager=True)
     items = extract_playlist_video_ids(_stamped(listings)).rows
     batches = batch_video_requests(items, video_batch)
-    videos = fetch(_requests(batches, "videos", "request_key"), None)
-    comments = fetch(_requests(items, "commentThreads", "video_id"), None)
+    videos = fetch(_requests(batches, "videos", "request_key"), None).checkpoint(eager=True)
+    comments = fetch(_requests(items, "commentThreads", "video_id"), None).checkpoint(eager=True)
     return channels.unionByName(playlists).unionByName(listings).unionByName(videos).unionByName(comments)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Lake documents keep null fields and microsecond UTC timestamps.
 DOCUMENT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -21,15 +22,25 @@ def replace_loads(rows: DataFrame, table_path: str) -> None:
     """Write rows into a load-partitioned table, replacing only the loads they carry.
 
     The table is created when absent. Rows are clustered by load before the
-    write so each task writes few partition folders.
+    write, so that each task writes few partition folders, while a large load is
+    still split over many tasks.
     """
-    (rows.repartition("load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(table_path))
 
 
-def read_warehouse(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """Read a load-partitioned table with load_id as BIGINT, columns in table order."""
-    df = spark.read.parquet(table_path)
+def replace_load(rows: DataFrame, table_path: str, load_id: int) -> None:
+    """Write one load's partition from `rows`; without rows of that load, the partition is left empty."""
+    (rows.where(F.col("load_id") == load_id).drop("load_id").hint("rebalance")
+     .write.mode("overwrite").parquet(f"{table_path}/load_id={load_id}"))
+
+
+def read_warehouse(spark: SparkSession, table_path: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """Read a load-partitioned table with load_id as BIGINT, columns in table order.
+
+    A table to which nothing was written has no files; it needs its `schema`.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(table_path)
     return df.withColumn("load_id", F.col("load_id").cast("bigint")).select(*columns)
 
 

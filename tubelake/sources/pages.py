@@ -20,9 +20,6 @@ PAGE_KEY = ["load_id", "resource", "request_key", "page_no"]
 # Only what landing needs from a body: the item count, the next-page token and
 # whether an error is reported. One parse per body decides all three.
 LANDING_SCHEMA = "struct<items: array<struct<kind: string>>, nextPageToken: string, error: string, _corrupt: string>"
-# An error key whose value is JSON null parses as a null field; catch it by text.
-NULL_ERROR = r'^\s*\{\s*"error"\s*:\s*null'
-
 CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 PAGE_COLUMNS = ["page_id", "load_id", "resource", "request_key", "page_no", "item_count", "next_page_token", "fetched_at"]
@@ -42,10 +39,15 @@ def with_validity(item_schema: str) -> str:
     return f"struct<items: array<{item_schema}>, nextPageToken: string, error: string, _corrupt: string>"
 
 
+def has_error_key(body: Column) -> Column:
+    """True when the body's object has a top-level "error" key, whatever its value; few bodies need the second look."""
+    return body.contains('"error"') & F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False))
+
+
 def usable_body(parsed: Column, body: Column) -> Column:
     """True when a body parsed with `with_validity` is one JSON object without "error"."""
     return (parsed.isNotNull() & parsed["_corrupt"].isNull() & F.ltrim(body).startswith("{")
-            & parsed["error"].isNull() & ~body.rlike(NULL_ERROR))
+            & parsed["error"].isNull() & ~has_error_key(body))
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     parsed = F.from_json("body", LANDING_SCHEMA, CORRUPT)
     rows = pages.select(
         "page_id", "load_id", "resource", "request_key", "page_no", "fetched_at",
-        parsed.alias("_p"), F.ltrim("body").startswith("{").alias("_obj"), F.col("body").rlike(NULL_ERROR).alias("_nullerr"),
+        parsed.alias("_p"), F.ltrim("body").startswith("{").alias("_obj"), has_error_key(F.col("body")).alias("_nullerr"),
     )
     malformed = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | ~F.col("_obj")
     reason = F.when(malformed, F.lit("malformed")).when(F.col("_p.error").isNotNull() | F.col("_nullerr"), F.lit("error"))
