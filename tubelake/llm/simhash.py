@@ -158,25 +158,19 @@ def _probe(prints: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
     return prints.select("fingerprint").mapInArrow(run, "key bigint, query boolean, fingerprint bigint")
 
 
-def _refine(rows: DataFrame, distance: int, level: int) -> DataFrame:
-    """Files the rows of wide keys anew, under the key and `level` of distance + level even blocks of bits.
+def _split_wide(rows: DataFrame, wide_key: int) -> DataFrame:
+    """Divides keys of more than `wide_key` rows into blocks, and files a row once for each pair of blocks it is in.
 
-    Fingerprints within the distance agree in that many blocks at least, so each
-    link survives, while groups shrink with each level.
+    Any two rows of a key still meet, while no task holds more than two blocks.
     """
-    parts = distance + level
-    masks = [_mask(b for p in chosen for b in range(BITS * p // parts, BITS * (p + 1) // parts))
-             for chosen in combinations(range(parts), level)]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, values = (batch.column(c).to_numpy(zero_copy_only=False).view(np.uint64) for c in ("key", "fingerprint"))
-            for i, mask in enumerate(masks):
-                finer = mix(mix(values & mask) + key * np.uint64(31) + np.uint64(i))
-                yield pa.RecordBatch.from_arrays([pa.array(finer.view(np.int64)), batch.column("query"), batch.column("fingerprint")],
-                                                 ["key", "query", "fingerprint"])
-
-    return rows.mapInArrow(run, "key bigint, query boolean, fingerprint bigint")
+    wide = rows.groupBy("key").count().where(F.col("count") > wide_key) \
+        .select(F.col("key").alias("_key"), F.ceil(F.col("count") / wide_key).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("_blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
+                        lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+    # At most rows / wide_key keys are wide.
+    return rows.join(F.broadcast(wide), F.col("key") == F.col("_key"), "left") \
+        .select(F.explode(F.when(F.col("_blocks").isNull(), F.array("key")).otherwise(pairs)).alias("key"), "query", "fingerprint")
 
 
 def _verified(distance: int):
@@ -210,17 +204,7 @@ def _verified(distance: int):
 def near_links(prints: DataFrame, distance: int, wide_key: int = WIDE_KEY) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within `distance` bits, directly or through others."""
     plan = plan_partitions(*bit_statistics(prints), distance)
-    rows = _probe(prints, plan)
-    done = []
-    for level in range(1, BITS // 4):
-        # At most rows / wide_key keys are wide.
-        wide = rows.groupBy("key").count().where(F.col("count") > wide_key).select("key").checkpoint()
-        if wide.isEmpty():
-            break
-        done.append(rows.join(F.broadcast(wide), "key", "left_anti"))
-        rows = _refine(rows.join(F.broadcast(wide), "key", "left_semi"), distance, level)
-    for other in done:
-        rows = rows.unionByName(other)
+    rows = _split_wide(_probe(prints, plan), wide_key)
     return rows.repartition("key").sortWithinPartitions("key", "query").mapInArrow(_verified(distance), "a bigint, b bigint")
 
 
