@@ -8,7 +8,9 @@ from tubelake import jobs
 from tubelake.functions.parse import exact_long, instant, strict_instant
 from tubelake.operators.skew import salted_lookup
 from tubelake.sinks.warehouse import replace_load, replace_loads
+from tubelake.sources.extract import extract_videos
 from tubelake.sources.pages import page_facts
+from tubelake.streaming.pages import stream_extract_videos
 
 PAGE = "page_id long, load_id long, resource string, request_key string, page_no int, body string, fetched_at timestamp"
 
@@ -63,3 +65,16 @@ def test_rows_without_a_key_are_spread_and_kept(spark):
     lookup = spark.createDataFrame([("a", 1)], "k string, n int")
     joined = salted_lookup(rows, lookup, "k", F.col("v"), per_task=100, how="left")
     assert joined.count() == 2000 and joined.where("n is not null").count() == 0
+
+
+def test_a_later_page_copy_takes_back_videos_of_the_earlier_one(spark, tmp_path):
+    def copy(page_id, ids):
+        body = '{"items":[' + ",".join(f'{{"id":"{i}","snippet":{{"title":"t{i}"}}}}' for i in ids) + "]}"
+        return spark.createDataFrame([(page_id, 1, "videos", "v1,v2", 0, body, dt.datetime(2026, 1, page_id))], PAGE)
+
+    copy(1, ["v1", "v2"]).write.parquet(f"{tmp_path}/in/arrival=1")
+    assert stream_extract_videos(spark, f"{tmp_path}/in/arrival=*", f"{tmp_path}/out").count() == 2
+    copy(2, ["v1"]).write.parquet(f"{tmp_path}/in/arrival=2")
+    streamed = stream_extract_videos(spark, f"{tmp_path}/in/arrival=*", f"{tmp_path}/out")
+    batch = extract_videos(copy(1, ["v1", "v2"]).unionByName(copy(2, ["v1"]))).rows
+    assert [r["video_id"] for r in streamed.collect()] == [r["video_id"] for r in batch.collect()] == ["v1"]
