@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tubelake import jobs
 from tubelake.functions.parse import exact_long, instant, strict_instant
 from tubelake.operators.skew import salted_lookup
+from tubelake.plans.comments import copied_comments
 from tubelake.sinks.warehouse import replace_load, replace_loads
 from tubelake.sources.extract import extract_videos
 from tubelake.sources.pages import page_facts
@@ -78,3 +79,13 @@ def test_a_later_page_copy_takes_back_videos_of_the_earlier_one(spark, tmp_path)
     streamed = stream_extract_videos(spark, f"{tmp_path}/in/arrival=*", f"{tmp_path}/out")
     batch = extract_videos(copy(1, ["v1", "v2"]).unionByName(copy(2, ["v1"]))).rows
     assert [r["video_id"] for r in streamed.collect()] == [r["video_id"] for r in batch.collect()] == ["v1"]
+
+
+def test_copied_comments_ignore_case_and_white_space(spark):
+    # Made-up comments.
+    rows = [("c1", 1, "v1", "Nice  VIDEO", "a", "2025-01-02T00:00:00Z"), ("c2", 1, "v2", " nice\u00a0video\n", "b", "2025-01-01T00:00:00Z"),
+            ("c2", 2, "v2", " nice\u00a0video\n", "b", "2025-01-01T00:00:00Z"), ("c3", 1, "v1", "nice video", None, "soon"),
+            ("c4", 1, "v1", "alone", "a", "soon"), ("c5", 1, "v1", "alone", "a", "soon")]
+    df = spark.createDataFrame(rows, "comment_id string, load_id long, videoId string, textOriginal string, authorChannelId string, publishedAt string")
+    got = [tuple(r) for r in copied_comments(df).withColumn("first_published", F.unix_seconds("first_published")).collect()]
+    assert got == [("nice video", 3, 2, 2, 1735689600)]

@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
+_SPACE = regex.compile(r"\p{White_Space}+")
 _HASHTAG = regex.compile(r"(?<![\p{L}\p{N}_])#([\p{L}\p{N}_]+)")
 
 
@@ -45,6 +46,18 @@ def _hashtags(text: pd.Series) -> pd.Series:
     return text.map(tags)
 
 
+@pandas_udf(StringType())
+def _plain_case(text: pd.Series) -> pd.Series:
+    def fold(t):
+        return None if t is None else _SPACE.sub(" ", unicodedata.normalize("NFC", t).casefold()).strip(" ")
+    return text.map(fold)
+
+
+def folded(text: Column) -> Column:
+    """Text in NFC, case-folded, with single spaces between words and none at the ends."""
+    return _plain_case(text)
+
+
 def html_to_plain(display: Column) -> Column:
     """<br> becomes a line feed, other tags go, character references are decoded."""
     broken = F.regexp_replace(display, r"(?i)<br>", "\n")

@@ -394,6 +394,10 @@ def pick_nth_video(spark: SparkSession, root: str) -> DataFrame:
     return listings.pick_nth_video(_t(spark, root, "playlist_items"))
 
 
+def listing_churn(spark: SparkSession, root: str) -> DataFrame:
+    return listings.listing_churn(_t(spark, root, "playlist_items"), _t(spark, root, "playlist_items_history"))
+
+
 def listed_but_unknown_videos(spark: SparkSession, root: str) -> DataFrame:
     return listings.listed_but_unknown_videos(_t(spark, root, "playlist_items"), _t(spark, root, "videos"))
 
@@ -453,6 +457,10 @@ def edited_comments(spark: SparkSession, root: str) -> DataFrame:
     return comments.edited_comments(_t(spark, root, "video_comments"))
 
 
+def copied_comments(spark: SparkSession, root: str) -> DataFrame:
+    return comments.copied_comments(_t(spark, root, "video_comments"))
+
+
 def comment_counts_observed_vs_reported(spark: SparkSession, root: str) -> DataFrame:
     return comments.comment_counts_observed_vs_reported(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubelake.functions.parse import author_id, hours_between, instant, strict_instant, utc_date
-from tubelake.functions.text import hashtags, html_to_plain, words
+from tubelake.functions.text import folded, hashtags, html_to_plain, words
 from tubelake.operators.ranking import top_k, top_k_per_group
 from tubelake.operators.skew import salted_lookup
 from tubelake.operators.snapshots import latest, latest_snapshot, one_per_key
@@ -52,6 +52,15 @@ def edited_comments(comments: DataFrame) -> DataFrame:
         (F.col("_last.likeCount") - F.col("_first.likeCount")).alias("likes_gained"))
 
 
+def copied_comments(comments: DataFrame) -> DataFrame:
+    """Texts posted by two authors or more, apart from case and white space, with their spread over videos."""
+    rows = current_comments(comments, ["textOriginal", "authorChannelId", "videoId", "publishedAt"]) \
+        .select(folded(F.col("textOriginal")).alias("text"), "authorChannelId", "videoId", strict_instant(F.col("publishedAt")).alias("at"))
+    return rows.groupBy("text").agg(
+        F.count("*").alias("comments"), F.count_distinct("authorChannelId").alias("authors"),
+        F.count_distinct("videoId").alias("videos"), F.min("at").alias("first_published")).where("authors > 1")
+
+
 def comment_counts_observed_vs_reported(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """Distinct comments fetched per video and load beside the count the video reported."""
     fetched = comments.select("videoId", "load_id", "comment_id").distinct() \

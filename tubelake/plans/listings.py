@@ -132,6 +132,25 @@ def new_videos_since_warehouse(pages: DataFrame, videos: DataFrame) -> DataFrame
                         "published_text")
 
 
+def listing_churn(latest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Videos added to or removed from each playlist between one listing and the next."""
+    keys = ["playlist_id", "load_id", "video_id"]
+    listed = latest.select(*keys).unionByName(earlier.select(*keys)).distinct()
+    # A playlist has one listing per load at most, so its window is short.
+    by_load = Window.partitionBy("playlist_id").orderBy("load_id")
+    loads = listed.select("playlist_id", "load_id").distinct() \
+        .withColumn("_prev", F.lag("load_id").over(by_load)).withColumn("_next", F.lead("load_id").over(by_load))
+    by_video = Window.partitionBy("playlist_id", "video_id").orderBy("load_id")
+    rows = listed.withColumn("_before", F.lag("load_id").over(by_video)).withColumn("_after", F.lead("load_id").over(by_video)) \
+        .join(loads, ["playlist_id", "load_id"])
+    added = rows.where(F.col("_prev").isNotNull() & ~F.col("_before").eqNullSafe(F.col("_prev"))) \
+        .select(*keys, F.col("_prev").alias("prev_load_id"), F.lit("added").alias("change"), F.col("_before").isNotNull().alias("returned"))
+    removed = rows.where(F.col("_next").isNotNull() & ~F.col("_after").eqNullSafe(F.col("_next"))) \
+        .select("playlist_id", F.col("_next").alias("load_id"), "video_id", F.col("load_id").alias("prev_load_id"),
+                F.lit("removed").alias("change"), F.lit(False).alias("returned"))
+    return added.unionByName(removed)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 
 _ORDINALS = """placed AS (SELECT *, row_number() OVER (PARTITION BY playlist_id, load_id ORDER BY page_no, position) - 1 AS n
@@ -185,3 +204,21 @@ SELECT request_key, load_id, count(*) AS playlists, CAST(sum(playlist_views) AS
 FROM (SELECT DISTINCT request_key, load_id, ordinal, playlist_title, playlist_views FROM playlist_details)
 GROUP BY request_key, load_id
 """
+
+LISTING_CHURN_SQL = """
+WITH listed AS (SELECT DISTINCT playlist_id, load_id, video_id FROM
+                (SELECT playlist_id, load_id, video_id FROM playlist_items
+                 UNION ALL SELECT playlist_id, load_id, video_id FROM playlist_items_history)),
+loads AS (SELECT playlist_id, load_id, lag(load_id) OVER (PARTITION BY playlist_id ORDER BY load_id) AS prev_load_id
+          FROM (SELECT DISTINCT playlist_id, load_id FROM listed)),
+pairs AS (SELECT * FROM loads WHERE prev_load_id IS NOT NULL)
+SELECT p.playlist_id, p.load_id, l.video_id, p.prev_load_id, 'added' AS change,
+       EXISTS (SELECT 1 FROM listed o WHERE o.playlist_id = p.playlist_id AND o.video_id = l.video_id
+               AND o.load_id < p.prev_load_id) AS returned
+FROM pairs p JOIN listed l ON l.playlist_id = p.playlist_id AND l.load_id = p.load_id
+WHERE NOT EXISTS (SELECT 1 FROM listed o WHERE o.playlist_id = p.playlist_id AND o.video_id = l.video_id AND o.load_id = p.prev_load_id)
+UNION ALL
+SELECT p.playlist_id, p.load_id, l.video_id, p.prev_load_id, 'removed', false
+FROM pairs p JOIN listed l ON l.playlist_id = p.playlist_id AND l.load_id = p.prev_load_id
+WHERE NOT EXISTS (SELECT 1 FROM listed o WHERE o.playlist_id = p.playlist_id AND o.video_id = l.video_id AND o.load_id = p.load_id)
+"""

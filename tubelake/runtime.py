@@ -15,6 +15,7 @@ TABLES = (
     "videos",
     "playlist_details",
     "playlist_items",
+    "playlist_items_history",
     "video_comments",
     "api_pages",
 )
