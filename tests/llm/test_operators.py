@@ -89,6 +89,16 @@ def test_repeated_passages_match_a_direct_search(spark, texts, wide_key):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in found.collect()} == expected
 
 
+def test_repeated_rows_keep_their_passages_and_documents_without_id_stay_apart(spark):
+    long, other, third = (" ".join(f"{w}{k}" for k in range(60)) for w in ("word", "other", "third"))
+    rows = [(1, long), (1, long), (2, other), (2, third), (None, third), (None, "new words " * 3 + long), (None, other[::-1]), (None, other[::-1])]
+    for parts in (1, 8):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found = repeated_passages.remove_repeated_passages(docs).collect()
+        kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+        assert kept == sorted([(1, long), (1, long), (2, other), (2, third), (0, ""), (0, "new words " * 3), (0, other[::-1]), (0, "")])
+
+
 def test_simhash_groups_match_all_pairs(spark, texts):
     prints = {}
     for i, text in enumerate(texts):

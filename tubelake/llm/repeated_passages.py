@@ -17,12 +17,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tubelake.llm.membership import Membership
+from tubelake.llm.row_keys import with_row_keys
 from tubelake.llm.texts import Texts, blocks, gram_hashes, mix, repeats, span_hash, whole_groups
-from tubelake.runtime import shared_dir
 
 LENGTH = 100
 ANCHOR = 40
@@ -30,7 +30,7 @@ WIDE_KEY = 5_000
 _NO_ID = 2**63 - 1
 _PLAIN, _PERIODIC, _COPY = 0, 1, 2
 
-_FRAGMENTS = "key bigint, content bigint, id bigint, start bigint, size bigint, kind int"
+_FRAGMENTS = "key bigint, content bigint, id bigint, row bigint, start bigint, size bigint, kind int"
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -72,23 +72,31 @@ def _fragments(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, ...]
     return document, starts - texts.bounds[document], sizes, mix(least[starts]), span_hash(prefix, starts, starts + sizes + length - 1), periodic
 
 
+def _places_once(ids: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Order by id, row and start; of rows that name the same place, as those of a repeated document do, only one."""
+    order = np.lexsort((start, row, ids))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[order[1:]] != c[order[:-1]] for c in (ids, row, start)], axis=0)
+    return order[new]
+
+
 def _fragment_rows(length: int, anchor: int):
     """For mapInArrow: all fragments. Of equal ones within a task's stretch of text only the first keeps its key."""
     def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        ids, start, size, key, content, periodic = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((start, ids))
-        ids, start, size, key, content, periodic = (c[order] for c in (ids, start, size, key, content, periodic))
+        ids, row, start, size, key, content, periodic = (np.concatenate(c) for c in zip(*held))
+        order = _places_once(ids, row, start)
+        ids, row, start, size, key, content, periodic = (c[order] for c in (ids, row, start, size, key, content, periodic))
         copy = repeats(content)[1]
         kind = np.where(copy, _COPY, np.where(periodic, _PERIODIC, _PLAIN)).astype(np.int32)
-        key = np.where(copy, mix(ids.astype(np.uint64) * np.uint64(31) + start.astype(np.uint64)), key)
-        return pa.RecordBatch.from_arrays([*map(pa.array, (key.view(np.int64), content.view(np.int64), ids, start, size, kind))],
-                                          ["key", "content", "id", "start", "size", "kind"])
+        key = np.where(copy, mix((ids ^ row).astype(np.uint64) * np.uint64(31) + start.astype(np.uint64)), key)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (key.view(np.int64), content.view(np.int64), ids, row, start, size, kind))],
+                                          ["key", "content", "id", "row", "start", "size", "kind"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for block in blocks(batches):
             document, *rest = _fragments(Texts(block.column("text")), length, anchor)
-            held.append((block.column("id").to_numpy()[document], *rest))
+            held.append((block.column("id").to_numpy()[document], block.column("row").to_numpy()[document], *rest))
             if sum(len(h[0]) for h in held) > 1 << 17:
                 yield pack(held)
                 held = []
@@ -98,25 +106,33 @@ def _fragment_rows(length: int, anchor: int):
 
 
 def _sorted_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Over rows sorted by key, content, id and start: copies of an earlier fragment, and those that need a closer look (`open`)."""
-    last: tuple[int, int] | None = None  # key and content of the row before
+    """Over rows sorted by key, content, id, row and start: copies of an earlier fragment, and those that need a closer look (`open`)."""
+    last: list[int] | None = None  # the row before, without size and kind
     waiting: pa.RecordBatch | None = None  # the first fragment of a key, while no other content has come
-    names = ["key", "id", "start", "size", "open"]
+    names = ["key", "id", "row", "start", "size", "open"]
 
     def out(batch: pa.RecordBatch, is_open: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:4]), pa.array(np.full(batch.num_rows, is_open))], names)
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:5]), pa.array(np.full(batch.num_rows, is_open))], names)
 
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        # A place named twice comes from a repeated document and is one occurrence, not a copy.
+        values = [batch.column(c).to_numpy() for c in ("key", "content", "id", "row", "start")]
+        other = np.ones(batch.num_rows, bool)
+        other[1:] = np.any([v[1:] != v[:-1] for v in values], axis=0)
+        other[0] = [v[0] for v in values] != last
+        before, last = last, [v[-1] for v in values]
+        batch = batch.filter(pa.array(other))
         if not batch.num_rows:
             continue
         key, content, kind = (batch.column(c).to_numpy() for c in ("key", "content", "kind"))
         new_key, new = np.ones(len(key), bool), np.ones(len(key), bool)
         new_key[1:] = key[1:] != key[:-1]
         new[1:] = new_key[1:] | (content[1:] != content[:-1])
-        if last:
-            new_key[0] = key[0] != last[0]
-            new[0] = new_key[0] or content[0] != last[1]
-        last = key[-1], content[-1]
+        if before:
+            new_key[0] = key[0] != before[0]
+            new[0] = new_key[0] or content[0] != before[1]
         yield out(batch.filter(pa.array(~new | (kind == _COPY))), False)
 
         firsts = np.flatnonzero(new & (kind != _COPY))
@@ -175,7 +191,7 @@ def _open_texts(length: int):
     """For mapInArrow over documents with their open fragments: the text of each; one row per position if its key is wide."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "spans"))):
+            for ids, row, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "row", "text", "spans"))):
                 rows = []
                 for s in spans:
                     if s["wide"]:
@@ -184,8 +200,8 @@ def _open_texts(length: int):
                         rows.append((s["key"], s["start"], s["size"]))
                 key, start, size = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), pa.array([ids] * len(rows)), pa.array(start), pa.array(size),
-                     pa.array([text[p:p + n + length - 1] for _, p, n in rows], pa.binary())], ["key", "id", "start", "size", "content"])
+                    [pa.array(key, pa.int64()), pa.array([ids] * len(rows)), pa.array([row] * len(rows)), pa.array(start), pa.array(size),
+                     pa.array([text[p:p + n + length - 1] for _, p, n in rows], pa.binary())], ["key", "id", "row", "start", "size", "content"])
     return run
 
 
@@ -193,16 +209,18 @@ def _factored(length: int):
     """For mapInArrow over fragment texts sorted by key: runs of positions with an earlier match."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
-            ids, start, size = (table.column(c).to_numpy() for c in ("id", "start", "size"))
-            order = np.lexsort((start, ids))
-            ids, start, size = ids[order], start[order], size[order]
+            ids, row, start, size = (table.column(c).to_numpy() for c in ("id", "row", "start", "size"))
+            order = _places_once(ids, row, start)
+            ids, row, start, size = ids[order], row[order], start[order], size[order]
             texts = Texts(table.column("content").combine_chunks().take(pa.array(order)))
             at = _ranges(texts.bounds[:-1], size)
             fragment = np.repeat(np.arange(len(ids)), size)
             found = np.flatnonzero(earlier_matches(texts.data, at, length))
             place, owner = at[found] - texts.bounds[fragment[found]] + start[fragment[found]], fragment[found]
             cuts = np.flatnonzero(np.concatenate(([True], (np.diff(found) > 1) | (owner[1:] != owner[:-1]), [True]))) if len(found) else np.zeros(1, int)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[owner[cuts[:-1]]]), pa.array(place[cuts[:-1]]), pa.array(np.diff(cuts))], ["id", "start", "size"])
+            first = owner[cuts[:-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(row[first]), pa.array(place[cuts[:-1]]), pa.array(np.diff(cuts))],
+                                             ["id", "row", "start", "size"])
     return run
 
 
@@ -232,31 +250,35 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     A byte goes if any `length` bytes around it, within its document, also start
     earlier: in a document with a smaller id, or further ahead in the same one.
     Matches are judged on the input. Ids are integers; a null id comes after all
-    others. Rows that repeat an id count as one document: what goes from one goes
-    from all, by place. Null texts are empty. Only documents concerned are shuffled.
+    others, and documents without one are told apart. Rows with the same id and
+    text are one document, and lose the same. Different texts under one id are
+    documents of their own, in a fixed order. Null texts are empty. Only documents
+    concerned are shuffled.
     """
-    shared_dir(docs.sparkSession)
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(id_col).alias("row_id"),
-                        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    found = texts.select("id", "text").mapInArrow(_fragment_rows(length, anchor), _FRAGMENTS) \
-        .repartition("key").sortWithinPartitions("key", "content", "id", "start") \
-        .mapInArrow(_sorted_out, "key bigint, id bigint, start bigint, size bigint, open boolean").checkpoint()
-
+    texts = with_row_keys(docs.select(F.col(id_col).alias("row_id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")), "row_id") \
+        .withColumn("id", F.coalesce(F.col("row_id").cast("long"), F.lit(_NO_ID)))
+    found = texts.select("id", "row", "text").mapInArrow(_fragment_rows(length, anchor), _FRAGMENTS) \
+        .repartition("key").sortWithinPartitions("key", "content", "id", "row", "start") \
+        .mapInArrow(_sorted_out, "key bigint, id bigint, row bigint, start bigint, size bigint, open boolean").checkpoint()
+
+    def with_spans(spans: DataFrame, *columns: str) -> tuple[DataFrame, Column]:
+        """Spans by document, and which documents may have some."""
+        by_document = spans.groupBy(F.col("id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list(F.struct(*columns)).alias("spans"))
+        return by_document, Membership(spans, F.xxhash64("id", "row")).may_hold(F.xxhash64("id", "row"))
+
+    same = (F.col("id") == F.col("_id")) & (F.col("row") == F.col("_row"))
     still_open = found.where("open")
     # At most rows / wide_key keys are wide.
-    wide = still_open.groupBy("key").count().where(F.col("count") > wide_key).select("key", F.lit(True).alias("wide"))
-    spans = still_open.join(F.broadcast(wide), "key", "left").groupBy(F.col("id").alias("_id")) \
-        .agg(F.collect_list(F.struct("key", "start", "size", "wide")).alias("spans"))
-    concerned = Membership(still_open, F.xxhash64("id")).may_hold(F.xxhash64("id"))
-    matched = texts.where(concerned).join(spans, F.col("id") == F.col("_id")).select("id", "text", "spans") \
-        .mapInArrow(_open_texts(length), "key bigint, id bigint, start bigint, size bigint, content binary") \
-        .repartition("key").sortWithinPartitions("key").mapInArrow(_factored(length), "id bigint, start bigint, size bigint")
-
-    gone = found.where("not open").select("id", "start", "size").unionByName(matched).groupBy(F.col("id").alias("_id")) \
-        .agg(F.collect_list(F.struct("start", "size")).alias("spans")).checkpoint()
-    concerned = Membership(gone, F.xxhash64("_id")).may_hold(F.xxhash64("id"))
+    wide = F.broadcast(still_open.groupBy("key").count().where(F.col("count") > wide_key).select("key", F.lit(True).alias("wide")))
+    spans, concerned = with_spans(still_open.join(wide, "key", "left"), "key", "start", "size", "wide")
+    matched = texts.where(concerned).join(spans, same).select("id", "row", "text", "spans") \
+        .mapInArrow(_open_texts(length), "key bigint, id bigint, row bigint, start bigint, size bigint, content binary") \
+        .repartition("key").sortWithinPartitions("key").mapInArrow(_factored(length), "id bigint, row bigint, start bigint, size bigint")
+    gone = found.where("not open").select("id", "row", "start", "size").unionByName(matched)
+    gone = gone.checkpoint()
+    spans, concerned = with_spans(gone, "start", "size")
     row_type = docs.schema[id_col].dataType.simpleString()
-    cut = texts.where(concerned).join(gone, F.col("id") == F.col("_id"), "left").select("row_id", "text", "spans") \
+    cut = texts.where(concerned).join(spans, same, "left").select("row_id", "text", "spans") \
         .mapInArrow(_without(length), f"row_id {row_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     whole = texts.where(~concerned).select("row_id", F.length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
                                            F.lit(0).cast("long").alias("n_spans"), F.col("text").alias("kept"))
