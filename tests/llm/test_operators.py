@@ -99,6 +99,22 @@ def test_repeated_rows_keep_their_passages_and_documents_without_id_stay_apart(s
         assert kept == sorted([(1, long), (1, long), (2, other), (2, third), (0, ""), (0, "new words " * 3), (0, other[::-1]), (0, "")])
 
 
+def test_a_passage_of_very_many_documents_fills_no_suffix_array(spark, monkeypatch):
+    direct = repeated_passages.earlier_matches
+
+    def checked(data, starts, length):
+        alike = np.unique(repeated_passages.suffix_ranks(data, length)[starts], return_counts=True)[1]
+        assert alike.max(initial=0) <= 20
+        return direct(data, starts, length)
+
+    monkeypatch.setattr(repeated_passages, "earlier_matches", checked)
+    shared = " ".join(f"term{k}" for k in range(40))
+    # Each document has other words around the passage, so that no whole fragment repeats at its edges.
+    docs = _docs(spark, [f"{hashlib.sha256(b'%d' % i).hexdigest()} {shared} {hashlib.md5(b'%d' % i).hexdigest()}" for i in range(200)])
+    found = {r["doc_id"]: r["n_removed"] for r in repeated_passages.remove_repeated_passages(docs, wide_key=20).collect()}
+    assert found[0] == 0 and all(found[i] >= len(shared) for i in range(1, 200))
+
+
 def test_simhash_groups_match_all_pairs(spark, texts):
     prints = {}
     for i, text in enumerate(texts):

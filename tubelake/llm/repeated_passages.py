@@ -7,7 +7,7 @@ buckets. Positions whose windows share their least-hashed short string, the
 anchor, form a fragment; equal windows always fall to equal anchors. A fragment
 that occurs again as a whole is decided for its first copy only, and one whose
 anchor occurs nowhere else has no earlier match, so suffix arrays are built of
-the small rest.
+the small rest. Anchors of very many fragments are decided by hashes of whole windows.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from tubelake.llm.membership import Membership
 from tubelake.llm.row_keys import with_row_keys
 from tubelake.llm.texts import Texts, blocks, gram_hashes, mix, repeats, span_hash, whole_groups
+from tubelake.operators.skew import salted_lookup
 
 LENGTH = 100
 ANCHOR = 40
 WIDE_KEY = 5_000
+WINDOWS_PER_TASK = 100_000
 _NO_ID = 2**63 - 1
 _PLAIN, _PERIODIC, _COPY = 0, 1, 2
 
@@ -188,23 +190,37 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
 
 
 def _open_texts(length: int):
-    """For mapInArrow over documents with their open fragments: the text of each; one row per position if its key is wide."""
+    """For mapInArrow over documents with their open fragments: the text of each."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, row, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "row", "text", "spans"))):
-                rows = []
-                for s in spans:
-                    if s["wide"]:
-                        rows += [(xxhash.xxh3_64_intdigest(text[p:p + length]) >> 1, p, 1) for p in range(s["start"], s["start"] + s["size"])]
-                    else:
-                        rows.append((s["key"], s["start"], s["size"]))
-                key, start, size = zip(*rows)
+                key, start, size = zip(*((s["key"], s["start"], s["size"]) for s in spans))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), pa.array([ids] * len(rows)), pa.array([row] * len(rows)), pa.array(start), pa.array(size),
-                     pa.array([text[p:p + n + length - 1] for _, p, n in rows], pa.binary())], ["key", "id", "row", "start", "size", "content"])
+                    [pa.array(key, pa.int64()), pa.array([ids] * len(key)), pa.array([row] * len(key)), pa.array(start), pa.array(size),
+                     pa.array([text[p:p + n + length - 1] for p, n in zip(start, size)], pa.binary())], ["key", "id", "row", "start", "size", "content"])
     return run
 
 
+def _windows(length: int):
+    """For mapInArrow over documents with their open fragments: a 128-bit hash of the window at each position."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, row, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "row", "text", "spans"))):
+                start = [p for s in spans for p in range(s["start"], s["start"] + s["size"])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([xxhash.xxh3_128_digest(text[p:p + length]) for p in start], pa.binary()),
+                     pa.array([ids] * len(start)), pa.array([row] * len(start)), pa.array(start)], ["window", "id", "row", "start"])
+    return run
+
+
+def _later_windows(windows: DataFrame, per_task: int) -> DataFrame:
+    """The positions whose window also starts earlier. Only the first place of a window is gathered, so one that very many documents hold is spread."""
+    place = F.struct("id", "row", "start")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("window", "first")
+    return salted_lookup(windows, firsts, "window", place, per_task).where(place != F.col("first")) \
+        .select("id", "row", "start", F.lit(1).cast("long").alias("size"))
+
+
 def _factored(length: int):
     """For mapInArrow over fragment texts sorted by key: runs of positions with an earlier match."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,12 +285,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     same = (F.col("id") == F.col("_id")) & (F.col("row") == F.col("_row"))
     still_open = found.where("open")
     # At most rows / wide_key keys are wide.
-    wide = F.broadcast(still_open.groupBy("key").count().where(F.col("count") > wide_key).select("key", F.lit(True).alias("wide")))
-    spans, concerned = with_spans(still_open.join(wide, "key", "left"), "key", "start", "size", "wide")
+    wide = F.broadcast(still_open.groupBy("key").count().where(F.col("count") > wide_key).select("key").checkpoint())
+    spans, concerned = with_spans(still_open.join(wide, "key", "left_anti"), "key", "start", "size")
     matched = texts.where(concerned).join(spans, same).select("id", "row", "text", "spans") \
         .mapInArrow(_open_texts(length), "key bigint, id bigint, row bigint, start bigint, size bigint, content binary") \
         .repartition("key").sortWithinPartitions("key").mapInArrow(_factored(length), "id bigint, row bigint, start bigint, size bigint")
     gone = found.where("not open").select("id", "row", "start", "size").unionByName(matched)
+    if not wide.isEmpty():
+        spans, concerned = with_spans(still_open.join(wide, "key", "left_semi"), "start", "size")
+        windows = texts.where(concerned).join(spans, same).select("id", "row", "text", "spans") \
+            .mapInArrow(_windows(length), "window binary, id bigint, row bigint, start bigint").checkpoint()
+        gone = gone.unionByName(_later_windows(windows, WINDOWS_PER_TASK))
+
     gone = gone.checkpoint()
     spans, concerned = with_spans(gone, "start", "size")
     row_type = docs.schema[id_col].dataType.simpleString()
