@@ -227,6 +227,14 @@ def test_the_first_of_similar_lines_stays(spark):
     assert got == {0: other, 1: line, 2: "\nnew words", 3: None, 4: ""}
 
 
+def test_lines_go_from_the_document_that_repeats_them(spark):
+    a, b, c, d = "a line about harbours", "some words on gardens", "the price of copper", "weather for tomorrow"
+    rows = [(1, a), (None, f"{a}\n{b}"), (None, f"{c}\n{d}"), (None, c), (2, f"{a}\nfirst text"), (2, "second text\nits end"), (3, "twice"), (3, "twice")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == sorted(
+        [(1, a), (0, b), (0, f"{c}\n{d}"), (0, ""), (2, "first text"), (2, "second text\nits end"), (3, "twice"), (3, "twice")])
+
+
 def test_one_mask_hits_any_window_with_two_replaced_words():
     mask, n = decontamination.MASKS[0], decontamination.WINDOW
     for a in range(n):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tubelake.llm.components import components, spanning_links
 from tubelake.llm.membership import Membership
+from tubelake.llm.row_keys import with_row_keys
 from tubelake.llm.texts import BLOCK_BYTES, LOWER, Texts, blocks, gram_hashes, mix, row_of, span_hash, whole_groups
 from tubelake.runtime import shared_dir
 
@@ -194,21 +195,26 @@ def similar_line_links(texts: DataFrame, similarity: float = SIMILARITY, wide_ke
     return rows.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_similar_lines(similarity), "a bigint, b bigint")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, numbers): for each document with such lines, the numbers (from 0) of lines that an earlier one stands for."""
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text",
+                   row_col: str = "row") -> DataFrame:
+    """(id, row, numbers): for each document with such lines, the numbers (from 0) of lines that an earlier one stands for.
+
+    `row_col` is the key that `with_row_keys` adds.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             lines = _Lines(Texts(block.column("text")))
-            yield pa.RecordBatch.from_arrays([block.column("id").take(pa.array(lines.document)), pa.array(lines.number),
-                                              pa.array(lines.hash.view(np.int64))], ["id", "number", "line"])
+            document = pa.array(lines.document)
+            yield pa.RecordBatch.from_arrays([block.column("id").take(document), block.column("row").take(document), pa.array(lines.number),
+                                              pa.array(lines.hash.view(np.int64))], ["id", "row", "number", "line"])
 
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(row_col).alias("row"), F.col(text_col).cast("binary").alias("text"))
     roots = components(similar_line_links(texts.select("text"), similarity))
     id_type = docs.schema[id_col].dataType.simpleString()
-    lines = texts.mapInArrow(run, f"id {id_type}, number bigint, line bigint").checkpoint()
+    lines = texts.mapInArrow(run, f"id {id_type}, row bigint, number bigint, line bigint").checkpoint()
     # Nulls sort last, so a line of a document without id gives way to any other.
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "number")
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "row", "number")
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     # Most lines stand alone and go no further.
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times")) \
@@ -217,7 +223,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     groups = firsts.groupBy("root").agg(F.min("first").alias("kept"))
     stands = firsts.join(groups, "root").select(F.col("line").alias("_line"), "kept")
     return lines.join(stands, F.col("line") == F.col("_line")).where(~place.eqNullSafe(F.col("kept"))) \
-        .groupBy("id").agg(F.collect_set("number").alias("numbers"))
+        .groupBy("id", "row").agg(F.collect_set("number").alias("numbers"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text",
@@ -227,13 +233,17 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col:
     Earlier means a smaller id, or an earlier line of the same document. Lines
     are compared without case and surrounding white space; blank lines stay. A
     document may be left without lines: it stays, with an empty text. Null texts
-    stay null. Rows that repeat an id count as one document: the rows keep or
-    lose the same line numbers. `length_col`, if given, is set to the new number
-    of characters. Only documents that may have such lines are shuffled.
+    stay null. Rows with the same id and text are one document, and lose the same
+    lines. Different texts under one id are documents of their own, in a fixed
+    order; so are all rows without an id, after the others. `length_col`, if
+    given, is set to the new number of characters. Only documents that may have
+    such lines are shuffled.
     """
-    removed = repeated_lines(docs, similarity, id_col, text_col).select(F.col("id").alias("_id"), "numbers").checkpoint()
-    concerned = Membership(removed, F.xxhash64("_id")).may_hold(F.xxhash64(id_col))
-    columns = docs.columns
+    columns, schema = docs.columns, docs.schema
+    docs = with_row_keys(docs, id_col, text_col, "_row")
+    removed = repeated_lines(docs, similarity, id_col, text_col, "_row") \
+        .select(F.col("id").alias("_removed_id"), F.col("row").alias("_removed_row"), F.col("numbers").alias("_gone")).checkpoint()
+    concerned = Membership(removed, F.xxhash64("_removed_id", "_removed_row")).may_hold(F.xxhash64(id_col, "_row"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index(text_col)
@@ -248,6 +258,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col:
             out[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(out, columns)
 
-    joined = docs.where(concerned).join(removed, F.col(id_col).eqNullSafe(F.col("_id")), "left").select(*columns, F.col("numbers").alias("_gone"))
-    out = docs.where(~concerned).unionByName(joined.mapInArrow(run, docs.schema))
-    return out.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType)) if length_col else out
+    same = F.col(id_col).eqNullSafe(F.col("_removed_id")) & (F.col("_row") == F.col("_removed_row"))
+    joined = docs.where(concerned).join(removed, same, "left").select(*columns, "_gone")
+    out = docs.where(~concerned).select(*columns).unionByName(joined.mapInArrow(run, schema))
+    return out.withColumn(length_col, F.length(text_col).cast(schema[length_col].dataType)) if length_col else out
