@@ -235,6 +235,18 @@ def test_lines_go_from_the_document_that_repeats_them(spark):
         [(1, a), (0, b), (0, f"{c}\n{d}"), (0, ""), (2, "first text"), (2, "second text\nits end"), (3, "twice"), (3, "twice")])
 
 
+def test_short_lines_with_a_changed_letter_or_word_are_similar(spark):
+    pairs = [("Copyright 2019 The Harbour Gazette, Ltd. UK", "Copyright 2018 The Harbour Gazette, Ltd. UK"),
+             ("Home | News | Sport | Weather | Travel | Contact", "Home | News | Sport | Weather | Travel | Kontact"),
+             ("All rights are reserved by the authors of these pages, ask us", "All rights are reserved by the authors of these pages, ask me"),
+             ("Sign up for our free letter and get the best stories of the week by mail today", "Sign up for our free letter and get the best stories of the month by mail today")]
+    different = "Home | Shop | Music | Recipes | Garden | Imprint"
+    assert all(40 <= len(line) <= 80 for pair in pairs for line in pair)
+    docs = _docs(spark, [*(a for a, _ in pairs), *(b for _, b in pairs), different])
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {**{i: a for i, (a, _) in enumerate(pairs)}, **{i + len(pairs): "" for i in range(len(pairs))}, 2 * len(pairs): different}
+
+
 def test_one_mask_hits_any_window_with_two_replaced_words():
     mask, n = decontamination.MASKS[0], decontamination.WINDOW
     for a in range(n):

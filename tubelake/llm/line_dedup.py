@@ -21,7 +21,10 @@ from tubelake.llm.row_keys import with_row_keys
 from tubelake.llm.texts import BLOCK_BYTES, LOWER, Texts, blocks, gram_hashes, mix, row_of, span_hash, whole_groups
 from tubelake.runtime import shared_dir
 
-SHINGLE = 8
+# All lines are compared by shingles of 8 bytes. A changed word alters too many of
+# those in a line of under 160 bytes, so such lines are compared by 4 bytes as well.
+SHINGLES = (8, 4)
+SHORT_LINE = 160
 SIMILARITY = 0.8
 BANDS, BAND_BINS = 12, 5
 WIDE_KEY = 500
@@ -47,16 +50,16 @@ class _Lines:
         self.number = np.searchsorted(breaks, self.starts) - np.searchsorted(breaks, texts.bounds[self.document])
         self.hash = span_hash(self.prefix, self.starts, self.ends)
 
-    def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def shingles(self, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """(index into `chosen`, hash) of every shingle; a shorter line is one shingle."""
         starts, ends = self.starts[chosen], self.ends[chosen]
-        n = np.maximum(ends - starts - SHINGLE + 1, 1)
+        n = np.maximum(ends - starts - size + 1, 1)
         before = np.cumsum(n) - n
         hashes = np.zeros(n.sum(), np.uint64)
-        long = ends - starts >= SHINGLE
+        long = ends - starts >= size
         if long.any():
             at = np.arange(len(hashes)) + np.repeat(starts - before, n)
-            grams = gram_hashes(self.prefix, SHINGLE)
+            grams = gram_hashes(self.prefix, size)
             hashes = grams[np.minimum(at, len(grams) - 1)]
         hashes[before[~long]] = span_hash(self.prefix, starts[~long], ends[~long])
         return np.repeat(np.arange(len(chosen)), n), hashes
@@ -88,13 +91,17 @@ def _band_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = np.unique(lines.hash, return_index=True)[1]
         if not len(distinct):
             continue
-        least = signatures(*lines.shingles(distinct), len(distinct))
-        line = pa.array(lines.hash[distinct].view(np.int64))
-        for band in range(BANDS):
-            key = np.full(len(distinct), band, np.uint64)
-            for k in range(band * BAND_BINS, (band + 1) * BAND_BINS):
-                key = mix(key * np.uint64(31) + least[:, k])
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), line], ["key", "line"])
+        short = distinct[lines.ends[distinct] - lines.starts[distinct] < SHORT_LINE]
+        for family, (size, chosen) in enumerate(zip(SHINGLES, (distinct, short))):
+            least = signatures(*lines.shingles(chosen, size), len(chosen))
+            line = pa.array(lines.hash[chosen].view(np.int64))
+            for band in range(BANDS):
+                key = np.full(len(chosen), band, np.uint64)
+                for k in range(band * BAND_BINS, (band + 1) * BAND_BINS):
+                    key = mix(key * np.uint64(31) + least[:, k])
+                # The last bit of a key tells which shingles its lines are compared by.
+                key = key & ~np.uint64(1) | np.uint64(family)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), line], ["key", "line"])
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +164,17 @@ def _similar_lines(similarity: float):
         for table in whole_groups(batches, "key"):
             key, line = table.column("key").to_numpy(), table.column("line").to_numpy()
             found = _Lines(Texts(table.column("content").combine_chunks()))
-            owner, hashes = found.shingles(np.arange(len(found.hash)))
-            edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
-            cuts = np.searchsorted(owner, edges).tolist()
             a, b = [line[:0]], [line[:0]]
-            for start, stop, low, high in zip(edges.tolist(), edges[1:].tolist(), cuts, cuts[1:]):
-                left, right = similar_pairs(owner[low:high] - start, hashes[low:high], stop - start, similarity)
-                a.append(line[start + left]), b.append(line[start + right])
+            for family, size in enumerate(SHINGLES):
+                own = np.flatnonzero(key & 1 == family)
+                if not len(own):
+                    continue
+                owner, hashes = found.shingles(own, size)
+                edges = np.flatnonzero(np.concatenate(([True], key[own[1:]] != key[own[:-1]], [True])))
+                cuts = np.searchsorted(owner, edges).tolist()
+                for start, stop, low, high in zip(edges.tolist(), edges[1:].tolist(), cuts, cuts[1:]):
+                    left, right = similar_pairs(owner[low:high] - start, hashes[low:high], stop - start, similarity)
+                    a.append(line[own[start + left]]), b.append(line[own[start + right]])
             a, b = spanning_links(np.concatenate(a), np.concatenate(b))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return run
@@ -176,7 +187,7 @@ def _split_wide(rows: DataFrame, wide_key: int) -> DataFrame:
         .where("_blocks > 1").withColumnRenamed("key", "_key")
     own = F.pmod(F.xxhash64("line"), F.col("_blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
-                        lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+                        lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)).bitwiseAND(F.lit(-2)).bitwiseOR(F.col("key").bitwiseAND(F.lit(1))))
     return rows.join(wide, F.col("key") == F.col("_key"), "left") \
         .select("line", "content", F.explode(F.when(F.col("_blocks").isNull(), F.array("key")).otherwise(pairs)).alias("key"))
 
@@ -187,7 +198,7 @@ def similar_line_links(texts: DataFrame, similarity: float = SIMILARITY, wide_ke
         .repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared_keys, "key bigint, line bigint").checkpoint()
     # Near copies meet under many keys; keys with the same lines are compared once.
     same = keys.groupBy("key").agg(F.bit_xor(F.xxhash64("line")).alias("members"), F.count("*").alias("n")) \
-        .groupBy("members", "n").agg(F.min("key").alias("key"))
+        .groupBy("members", "n", F.col("key").bitwiseAND(F.lit(1))).agg(F.min("key").alias("key")).select("key")
     keys = keys.join(same, "key", "left_semi").checkpoint()
     contents = texts.mapInArrow(_line_texts(Membership(keys, F.col("line"))), "line bigint, content binary") \
         .groupBy("line").agg(F.min("content").alias("content"))
