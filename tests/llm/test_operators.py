@@ -195,6 +195,16 @@ def test_added_personal_data_is_precise_on_unseen_examples():
     assert y[chosen].mean() > 0.97 and chosen[y == 1].mean() > 0.9
 
 
+@pytest.mark.parametrize("text, numbers", [
+    # Made-up numbers.
+    ("212-555-1234 646-555-9876", ["212-555-1234", "646-555-9876"]),
+    ("call 212-555-1234 24 hours", ["212-555-1234"]),
+    ("call (212) 555-1234 (646) 555-9876 now", ["(212) 555-1234", "(646) 555-9876"])])
+def test_numbers_next_to_other_numbers_are_found(text, numbers):
+    exact, added = personal_data.find_spans(text, *personal_data.train_selector())
+    assert exact == [] and [text[a:b] for _, a, b in added] == numbers
+
+
 def test_exact_secrets_match_plain_patterns(spark):
     r = random.Random(5)
     # Made-up fragments that look like credentials.

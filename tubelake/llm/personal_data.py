@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -83,7 +84,18 @@ _HINTS = (
     re.compile(r"order|invoice|isbn|version|part|model|page|serial|item|ref|ticket|id\b|no\.|total|price|years?|dated?", re.I),
 )
 FEATURES = ("kind", "length", "plus", "digits", "groups", "longest_group", "first_group", "checked", "brackets", "slashes", "dots",
-            "colons", "spelled", "after_letter", "before_letter", "hint_phone", "hint_mail", "hint_card", "hint_host", "hint_number")
+            "colons", "last_group", "number_before", "number_after", "bracket_before", "spelled",
+            "after_letter", "before_letter", "hint_phone", "hint_mail", "hint_card", "hint_host", "hint_number")
+
+
+_NUMBERS = re.compile(r"[0-9]+")
+_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9]\)?([ ./_-]{1,2})\(?$"), re.compile(r"\)?([ ./_-]{1,2})\(?[0-9]")
+_REACH = 48  # no number with its separators is longer
+
+
+def _joint(found: re.Match | None) -> int:
+    """How a number is joined to the next: 0 for not at all, 1 by a space, 2 by a mark."""
+    return 0 if not found else 1 if found[1].isspace() else 2
 
 
 def _features(text: str, kind: int, start: int, end: int) -> list[float]:
@@ -91,10 +103,23 @@ def _features(text: str, kind: int, start: int, end: int) -> list[float]:
     digits, groups = _digits(found), re.findall(r"[0-9]+", found)
     return [kind, end - start, found[0] == "+", len(digits), len(groups), max(map(len, groups), default=0), len(groups[0]) if groups else 0,
             luhn(digits) if digits else 0, found.count("("), found.count("/"), found.count("."), found.count(":"),
+            len(groups[-1]) if groups else 0, _joint(_NUMBER_BEFORE.search(before)), _joint(_NUMBER_AFTER.match(text, end)), before[-1:] == "(",
             bool(re.search(r"\bat\b", found)), before[-1:].isalpha(), text[end:end + 1].isalpha(),
             *(bool(h.search(before)) for h in _HINTS)]
 
 
+def _aligned(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """Every span that matches and ends with a group of digits, from every start; they overlap."""
+    ends = [m.end() for m in _NUMBERS.finditer(text)]
+    m = pattern.search(text)
+    while m:
+        start = m.start()
+        for end in ends[bisect_right(ends, start):bisect_right(ends, start + _REACH)]:
+            if pattern.fullmatch(text, start, end):
+                yield start, end
+        m = pattern.search(text, start + 1)
+
+
 def candidates(text: str, taken: list[Span]) -> list[Span]:
     """Candidates of all generators that touch no span of `taken`."""
     used = sorted((s, e) for _, s, e in taken)
@@ -103,27 +128,29 @@ def candidates(text: str, taken: list[Span]) -> list[Span]:
     out = []
     for kind, pattern in _GENERATORS:
         if kind or spelled:
-            for m in pattern.finditer(text):
-                before = int(np.searchsorted(starts, m.end()))
-                if not before or ends[before - 1] <= m.start():
-                    out.append((kind, *m.span()))
-    return out
+            for start, end in _aligned(pattern, text) if kind > 1 else (m.span() for m in pattern.finditer(text)):
+                before = bisect_left(starts, end)
+                if not before or ends[before - 1] <= start:
+                    out.append((kind, start, end))
+    return list(dict.fromkeys(out))
 
 
 def _examples(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of candidates in made-up lines; a template is personal (1) or looks alike (0)."""
+    """Features and labels of candidates in made-up lines. <> marks what is personal (1); other candidates, parts of it included, only look alike (0)."""
     templates = (
-        (1, "call {3}-{3}-{4} today"), (1, "phone: ({3}) {3}-{4}"), (1, "tel {3}.{3}.{4}"), (1, "my mobile is {3} {3} {4}"),
-        (1, "fax 0{2} {4} {4}"), (1, "reach me on 0{3} {3} {3}"), (1, "({3}) {3}-{4}"), (1, "{3}-{3}-{4}"),
-        (1, "mail {w} at {w} dot com"), (1, "{w}.{w} (at) {w}.org"), (1, "contact {w}[at]{w}[dot]net"),
-        (1, "+{1} ({3}) {3}-{4} {c}"), (1, "+{1} {3} {3} {4} {c}"), (1, "{c} {c}"),
-        (1, "card {4}.{4}.{4}.{4}"), (1, "visa {4}/{4}/{4}/{4}"), (1, "login from {x}:{x}:{x}:{x}:{x}:{x}:{x}:{x}"),
-        (1, "client {x}:{x}::{x}:{x}"),
-        (0, "{6}{6}{4}"), (0, "{w} {6}{6}{2} {w}"), (0, "+{6}{6}{6}{6}"), (0, "order {3}-{3}-{4}"), (0, "isbn {3}-{1}-{2}-{6}-{1}"), (0, "version {1}.{2}.{3}.{2}"), (0, "on 20{2}-{2}-{2}"),
-        (0, "dated {2}/{2}/20{2}"), (0, "part {4} {4} {3}"), (0, "invoice no. {4}/{4}/{2}"), (0, "total {3} {3} {3}"),
-        (0, "ref {3}{4}"), (0, "serial {4}-{4}-{4}-{4}"), (0, "{w} {5}{4} {w}"), (0, "years 19{2} 19{2} 20{2}"),
-        (0, "look at {w} dot {w} and"), (0, "at {w}. {w} the"), (0, "at {2}:{2}:{2}:{2}"), (0, "{4} {3} {2}"), (0, "{2} {2} {2} {2}"),
-        (0, "ids {6} {6} {6}"), (0, "{w} {4}{4}{2} {w}"))
+        "call <{3}-{3}-{4}> today", "phone: <({3}) {3}-{4}>", "tel <{3}.{3}.{4}>", "my mobile is <{3} {3} {4}>",
+        "fax <0{2} {4} {4}>", "reach me on <0{3} {3} {3}>", "<({3}) {3}-{4}>", "<{3}-{3}-{4}>",
+        "<{3}-{3}-{4}> <{3}-{3}-{4}>", "call <{3}-{3}-{4}> {2} hours", "<({3}) {3}-{4}> <({3}) {3}-{4}>", "tel <{3}.{3}.{4}> {3} {w}",
+        "{2} <{3}-{3}-{4}>", "phone <{3}-{3}-{4}> / <{3}-{3}-{4}>",
+        "mail <{w} at {w} dot com>", "<{w}.{w} (at) {w}.org>", "contact <{w}[at]{w}[dot]net>",
+        "<+{1} ({3}) {3}-{4}> <{c}>", "<+{1} {3} {3} {4}> <{c}>", "<{c}> <{c}>",
+        "card <{4}.{4}.{4}.{4}>", "visa <{4}/{4}/{4}/{4}>", "login from <{x}:{x}:{x}:{x}:{x}:{x}:{x}:{x}>",
+        "client <{x}:{x}::{x}:{x}>",
+        "{6}{6}{4}", "{w} {6}{6}{2} {w}", "+{6}{6}{6}{6}", "order {3}-{3}-{4}", "isbn {3}-{1}-{2}-{6}-{1}", "version {1}.{2}.{3}.{2}", "on 20{2}-{2}-{2}",
+        "dated {2}/{2}/20{2}", "part {4} {4} {3}", "invoice no. {4}/{4}/{2}", "total {3} {3} {3}",
+        "ref {3}{4}", "serial {4}-{4}-{4}-{4}", "{w} {5}{4} {w}", "years 19{2} 19{2} 20{2}",
+        "look at {w} dot {w} and", "at {w}. {w} the", "at {2}:{2}:{2}:{2}", "{4} {3} {2}", "{2} {2} {2} {2}",
+        "ids {6} {6} {6}", "{w} {4}{4}{2} {w}")
     rng = np.random.default_rng(seed)
 
     def fill(m: re.Match) -> str:
@@ -137,11 +164,13 @@ def _examples(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
     x, y = [], []
     for i in range(rows):
-        label, template = templates[i % len(templates)]
-        text = f"{fill(re.match('(w)', 'w'))} {re.sub('{(.)}', fill, template)} {fill(re.match('(w)', 'w'))}"
+        marked = f"{fill(re.match('(w)', 'w'))} {re.sub('{(.)}', fill, templates[i % len(templates)])} {fill(re.match('(w)', 'w'))}"
+        text = re.sub("[<>]", "", marked)
+        # Each mark before a span moves it by one.
+        personal = {(m.start() - 2 * k, m.end() - 2 * k - 2) for k, m in enumerate(re.finditer("<[^>]*>", marked))}
         for span in candidates(text, exact_spans(text)):
             x.append(_features(text, *span))
-            y.append(label)
+            y.append(span[1:] in personal)
     return np.array(x, float), np.array(y, float)
 
 
@@ -161,26 +190,20 @@ def train_selector(rows: int = 6000, precision: float = PRECISION) -> tuple[Fore
 
 
 def find_spans(text: str, model: Forest, thresholds: np.ndarray) -> tuple[list[Span], list[Span]]:
-    """(exact spans, added spans). Of overlapping candidates the best one is added."""
+    """(exact spans, added spans). Of overlapping candidates the likeliest are added."""
     exact = exact_spans(text)
     proposed = candidates(text, exact)
     if not proposed:
         return exact, []
     score = model.probability(np.array([_features(text, *c) for c in proposed], float))
-    added: list[Span] = []
-    last = -1
-    # Runs of overlapping candidates are short; each run keeps its best.
-    best: tuple[float, Span] | None = None
-    for s, c in sorted(zip(score.tolist(), proposed), key=lambda p: p[1][1:]):
-        if s < thresholds[c[0]]:
-            continue
-        if best and c[1] < last:
-            # As likely ones are told apart by length.
-            best, last = max(best, (s, c), key=lambda p: (round(p[0], 2), p[1][2] - p[1][1])), max(last, c[2])
-        else:
-            added += [best[1]] if best else []
-            best, last = (s, c), c[2]
-    return exact, sorted(added + ([best[1]] if best else []))
+    # The likeliest come first; as likely ones are told apart by length.
+    likely = sorted(((round(p, 2), c[2] - c[1], c) for p, c in zip(score.tolist(), proposed) if p >= thresholds[c[0]]), reverse=True)
+    added: list[tuple[int, int, int]] = []  # start, end, kind: in order and apart from each other
+    for _, _, (kind, start, end) in likely:
+        at = bisect_left(added, (start,))
+        if (not at or added[at - 1][1] <= start) and (at == len(added) or added[at][0] >= end):
+            added.insert(at, (start, end, kind))
+    return exact, sorted((kind, start, end) for start, end, kind in added)
 
 
 def _joined(spans: Iterable[Span]) -> str:
