@@ -33,8 +33,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Decides how many words the training mix takes of each document left."""
-    return mixing.mix_sources(docs)
+    """Keeps the documents that the training mix takes, with the number of copies of each."""
+    return mixing.take_documents(docs)
 
 
 STAGES = [("quality rules", quality), ("line dedup", lines), ("near duplicates", near_duplicates),

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tubelake.llm import (decontamination, language_model, line_dedup, mixing, personal_data, quality_rules, repeated_passages,
                           secrets, simhash, site_quality)
 from tubelake.llm.components import components
@@ -288,6 +289,15 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert math.isclose(sum(target.values()), 1.5 * sum(r["size"] for r in rows))
 
 
+def test_the_mix_stage_returns_the_documents_taken_with_their_texts(spark):
+    docs = _docs(spark, ["w " * (i % 9 + 1) for i in range(600)])
+    copies = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs).collect()}
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    found = dict(corpus_pipeline.STAGES)["source mix"](spark, docs, "").collect()
+    assert 0 in copies.values()
+    assert sorted((r["doc_id"], r["text"], r["copies"]) for r in found) == sorted((i, texts[i], n) for i, n in copies.items() if n)
+
+
 def test_toxic_documents_are_rejected_and_others_stay(spark):
     r = random.Random(8)
     words = ["".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(300)]

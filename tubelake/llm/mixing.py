@@ -74,22 +74,19 @@ def _boundary(sized: DataFrame, edge: DataFrame, level: int) -> DataFrame:
         .select("source", F.col("_bucket").alias("_prefix"), (F.col("_left") - F.col("_before")).alias("_left"), "_tokens")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
-                max_repeats: float = 2.0, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """One row per document: id, source, size, source_size, target, copies and taken (size times copies).
+def _hash(id_col: str) -> Column:
+    return F.xxhash64(F.lit("mix"), id_col)
 
-    `share` is the budget as a part of all tokens. A source's taken tokens miss
-    its target by half a document at most, as long as hashes differ in their
-    first 36 bits. A null text has size 0; a null source is a source of its own,
-    the last. Rows that repeat an id share its hash and are taken or left
-    together. Empty input gives no rows. Only the id, source and text columns
-    are read. Equal input gives equal output.
-    """
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
     shared_dir(docs.sparkSession)
-    sized = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
-                        word_count(F.col(text_col)).alias("size")) \
-        .withColumn("_hash", F.xxhash64(F.lit("mix"), "_id")).checkpoint()
+    return docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
+                       word_count(F.col(text_col)).alias("size")) \
+        .withColumn("_hash", _hash("_id")).checkpoint()
+
+
+def _plan(sized: DataFrame, weights: tuple[float, ...], share: float, max_repeats: float) -> DataFrame:
+    """How many whole copies each source gives, and which hashes give one more."""
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, share, max_repeats) \
         .withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")
@@ -104,11 +101,44 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
                        (F.col("_left") * 2 >= F.col("_tokens")).alias("_include"))
     plan = targets.join(last, F.col("source").eqNullSafe(F.col("_source")), "left") \
         .select(F.col("source").alias("_source"), "source_size", "target", "_whole", "_prefix", "_include")
-    if targets.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
+    return F.broadcast(plan) if targets.count() <= BROADCAST_SOURCES else plan
+
+
+def _copies() -> Column:
+    """Copies of a row that has `_hash` and the plan of its source."""
     place = F.shiftrightunsigned("_hash", 64 - BUCKET_BITS * LEVELS)
     below = (place < F.col("_prefix")) | ((place == F.col("_prefix")) & F.col("_include"))
+    return F.col("_whole") + F.coalesce(below, F.lit(False)).cast("long")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
+                max_repeats: float = 2.0, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
+    """One row per document: id, source, size, source_size, target, copies and taken (size times copies).
+
+    `share` is the budget as a part of all tokens. A source's taken tokens miss
+    its target by half a document at most, as long as hashes differ in their
+    first 36 bits. A null text has size 0; a null source is a source of its own,
+    the last. Rows that repeat an id share its hash and are taken or left
+    together. Empty input gives no rows. Only the id, source and text columns
+    are read. Equal input gives equal output.
+    """
+    sized = _sized(docs, id_col, text_col, source_col)
+    plan = _plan(sized, weights, share, max_repeats)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("copies", F.col("_whole") + F.coalesce(below, F.lit(False)).cast("long")) \
+        .withColumn("copies", _copies()) \
         .select(F.col("_id").alias(id_col), "source", "size", "source_size", "target", "copies",
                 (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def take_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
+                   max_repeats: float = 2.0, id_col: str = "doc_id", text_col: str = "text",
+                   source_col: str = "source") -> DataFrame:
+    """The documents that `mix_sources` takes, all columns kept, with `copies`: how often the mix holds each.
+
+    Decided in place from the id and source, so that no text is shuffled.
+    """
+    plan = _plan(_sized(docs, id_col, text_col, source_col), weights, share, max_repeats) \
+        .withColumnsRenamed({"source_size": "_source_size", "target": "_target"})
+    return docs.withColumn("_hash", _hash(id_col)).join(plan, F.col(source_col).eqNullSafe(F.col("_source"))) \
+        .select(*docs.columns, _copies().alias("copies")).where("copies > 0")
