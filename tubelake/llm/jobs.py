@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelake.llm import (decontamination, language_model, line_dedup, mixing, personal_data, quality_rules, repeated_passages,
-                          secrets, simhash, site_quality)
+from tubelake.llm import (decontamination, filter_audit, language_id, language_model, line_dedup, mixing, personal_data, quality_rules,
+                          repeated_passages, secrets, simhash, site_quality, vector_codes)
 from tubelake.runtime import read_table
 
 
@@ -61,3 +61,18 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document by a bigram model learned from most of them."""
     return language_model.score_texts(read_table(spark, root, "documents"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what the codes lose."""
+    return vector_codes.encode_vectors(read_table(spark, root, "embeddings"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, told from its text alone."""
+    return language_id.identify_languages(read_table(spark, root, "documents"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove by language, under every order in which they can run."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
