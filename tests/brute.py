@@ -11,8 +11,8 @@ import pandas as pd
 DECIMAL = re.compile(r"[0-9]+\Z")
 
 
-def load_pages(root: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{root}/api_pages.parquet")
+def load_pages(root: str, table: str = "api_pages") -> pd.DataFrame:
+    return pd.read_parquet(f"{root}/{table}.parquet")
 
 
 def parse(body: str):
@@ -72,8 +72,10 @@ def _items(pages, resource):
     for p in winners(pages):
         if p["resource"] != resource:
             continue
-        for pos, item in enumerate(p["obj"].get("items") or []):
-            yield p, pos, item
+        items = p["obj"].get("items")
+        for pos, item in enumerate(items if isinstance(items, list) else []):
+            if isinstance(item, dict):
+                yield p, pos, item
 
 
 def channels(pages) -> list[tuple]:
@@ -151,16 +153,43 @@ def listing(pages) -> list[tuple]:
     return out
 
 
+def _snippet(c: dict) -> tuple:
+    a = c.get("authorChannelId")
+    author = None if not isinstance(a, dict) or a.get("value") is None else '{"value": ' + json.dumps(a["value"]) + "}"
+    return (c.get("textDisplay"), c.get("textOriginal"), c.get("authorDisplayName"), c.get("authorProfileImageUrl"),
+            c.get("authorChannelUrl"), author, c.get("canRate"), c.get("viewerRating"), c.get("likeCount"), c.get("publishedAt"), c.get("updatedAt"))
+
+
+def top_level(it: dict) -> dict:
+    return ((it.get("snippet") or {}).get("topLevelComment") or {}).get("snippet") or {}
+
+
 def comments(pages) -> list[tuple]:
+    return [(it.get("id"), p["load_id"], p["request_key"], p["page_no"], pos, top_level(it).get("videoId"), *_snippet(top_level(it)))
+            for p, pos, it in _items(pages, "commentThreads")]
+
+
+def replies(pages) -> list[tuple]:
+    return [(it["id"], p["load_id"], p["request_key"], p["page_no"], pos, *_snippet(it.get("snippet") or {}))
+            for p, pos, it in _items(pages, "comments") if it.get("id") is not None]
+
+
+def records(pages) -> list[tuple]:
+    """Every cell of the table that holds all keys of the comment records."""
+    rows = [(p["load_id"], p["request_key"], p["page_no"], pos, top_level(it)) for p, pos, it in _items(pages, "commentThreads") if top_level(it)]
     out = []
-    for p, pos, it in _items(pages, "commentThreads"):
-        c = ((it.get("snippet") or {}).get("topLevelComment") or {}).get("snippet") or {}
-        a = c.get("authorChannelId")
-        author = None if not isinstance(a, dict) or a.get("value") is None else '{"value": ' + json.dumps(a["value"]) + "}"
-        out.append((it.get("id"), p["load_id"], p["request_key"], p["page_no"], pos, c.get("videoId"),
-                    c.get("textDisplay"), c.get("textOriginal"), c.get("authorDisplayName"),
-                    c.get("authorProfileImageUrl"), c.get("authorChannelUrl"), author, c.get("canRate"),
-                    c.get("viewerRating"), c.get("likeCount"), c.get("publishedAt"), c.get("updatedAt")))
+    for key in {k for r in rows for k in r[4]}:
+        values = [r[4][key] for r in rows if r[4].get(key) is not None]
+        kind = "STRING"
+        if values and all(isinstance(v, bool) for v in values):
+            kind = "BOOLEAN"
+        elif values and not any(isinstance(v, bool) for v in values):
+            kind = "BIGINT" if all(isinstance(v, int) and -2**63 <= v < 2**63 for v in values) else \
+                "DOUBLE" if all(isinstance(v, (int, float)) for v in values) else "STRING"
+        for *place, record in rows:
+            v = record.get(key)
+            text = v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+            out.append((*place, key, kind, text))
     return out
 
 

@@ -8,7 +8,7 @@ from tubelake import jobs
 from tubelake.functions.parse import exact_long, instant, strict_instant
 from tubelake.operators.skew import salted_lookup
 from tubelake.plans.comments import copied_comments
-from tubelake.sinks.warehouse import replace_load, replace_loads
+from tubelake.sinks.versions import VersionedTable
 from tubelake.sources.extract import extract_videos
 from tubelake.sources.pages import page_facts
 from tubelake.streaming.pages import stream_extract_videos
@@ -46,6 +46,15 @@ def test_an_error_key_counts_wherever_it_stands(spark):
     assert got == ["error", None, None, "error", "malformed"]
 
 
+def test_a_page_is_exactly_one_object_whose_items_stand_alone(spark):
+    bodies = ['{"items":[]} x', '{"items":[]}{"a":1}', '{"items":[]}] x', '[{"items":[]}]', '{"items":{}}', '{"items":[7, {"id":"v1"}, null]}', " {} "]
+    pages = _pages(spark, bodies)
+    assert [r["reason"] for r in page_facts(pages).orderBy("page_id").collect()] == ["malformed"] * 4 + [None] * 3
+    found = extract_videos(pages.withColumn("resource", F.lit("videos")).withColumn("request_key", F.col("page_id").cast("string")))
+    assert [r["video_id"] for r in found.rows.collect()] == ["v1"]
+    assert [r["position"] for r in found.quarantine.orderBy("position").collect()] == [0, 2]
+
+
 def test_jobs_give_no_rows_for_an_absent_resource(spark, tmp_path):
     _pages(spark, ['{"items":[]}']).write.parquet(f"{tmp_path}/api_pages.parquet")
     assert jobs.extract_channels(spark, str(tmp_path)).count() == 0
@@ -54,11 +63,11 @@ def test_jobs_give_no_rows_for_an_absent_resource(spark, tmp_path):
 
 
 def test_replacing_a_load_without_new_rows_leaves_it_empty(spark, tmp_path):
-    path = f"{tmp_path}/t"
+    table = VersionedTable(spark, f"{tmp_path}/t")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "load_id long, v string")
-    replace_loads(rows, path)
-    replace_load(rows.where("false"), path, 1)
-    assert [tuple(r) for r in spark.read.parquet(path).select("load_id", "v").collect()] == [(2, "b")]
+    table.replace(rows)
+    table.replace(rows.where("false"), [1])
+    assert [tuple(r) for r in table.read().collect()] == [(2, "b")]
 
 
 def test_rows_without_a_key_are_spread_and_kept(spark):

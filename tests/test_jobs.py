@@ -14,6 +14,7 @@ from tests import brute
 from tests.compare import normalise
 from tubelake import jobs
 from tubelake.operators.numbering import number_rows
+from tubelake.plans import harvest
 
 
 def _rows(df):
@@ -143,8 +144,9 @@ def test_number_rows_is_dense_per_group(spark):
 
 def test_harvest_replay_returns_landed_pages(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    got = jobs.harvest_api_pages(spark, root)
     pages = spark.read.parquet(f"{root}/api_pages.parquet")
+    requests = pages.where("resource = 'channels'").select("request_key").distinct()
+    got = harvest.harvest(requests, harvest.replay_fetch(pages))
     missing = got.select("resource", "request_key", "page_no", "body") \
         .join(pages.select("resource", "request_key", "page_no", "body"),
               ["resource", "request_key", "page_no", "body"], "left_anti")
@@ -245,14 +247,13 @@ def test_author_retention_ignores_refetched_comments(spark):
     ("channel_details", "Channel_id", "extract_channels", "upsert_channel_latest"),
     ("videos", "video_id", "extract_videos", "upsert_video_latest"),
 ])
-def test_upsert_keeps_latest_candidate_and_is_idempotent(spark, data_dir, scale, table, key, extract, job):
-    from tubelake.plans.catalogue import upsert_latest
+def test_upsert_keeps_latest_candidate_and_is_idempotent(spark, data_dir, tmp_path, scale, table, key, extract, job):
     from tubelake.sources import extract as ex
 
     root = f"{data_dir}/{scale}"
     history_rows = spark.read.parquet(f"{root}/{table}.parquet")
     extracted = getattr(ex, extract)(spark.read.parquet(f"{root}/api_pages.parquet")).rows.select(*history_rows.columns)
-    got = getattr(jobs, job)(spark, root)
+    got = getattr(jobs, job)(spark, root, str(tmp_path))
     best = {}
     for r in history_rows.collect() + extracted.collect():
         rank = (r["load_id"], r["fetched_at"] is not None, r["fetched_at"])
@@ -261,8 +262,9 @@ def test_upsert_keeps_latest_candidate_and_is_idempotent(spark, data_dir, scale,
             best[k] = (rank, tuple(r))
     want = [row for _, row in best.values()]
     assert normalise(_rows(got)) == normalise(want)
-    again = upsert_latest(got, extracted, key)
-    assert normalise(_rows(again.select(*history_rows.columns))) == normalise(want)
+    files = sorted(got.inputFiles())
+    again = getattr(jobs, job)(spark, root, str(tmp_path))
+    assert sorted(again.inputFiles()) == files and normalise(_rows(again)) == normalise(want)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

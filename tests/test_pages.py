@@ -18,6 +18,7 @@ CASES = [
     ("extract_playlists", brute.playlists),
     ("extract_playlist_video_ids", brute.listing),
     ("extract_comments", brute.comments),
+    ("records_to_table", brute.records),
     ("comment_snippet_keys", brute.snippet_keys),
     ("comment_reply_coverage", brute.reply_coverage),
 ]
@@ -32,6 +33,13 @@ def test_matches_row_by_row_rules(spark, data_dir, scale, name, rule):
     assert normalise(got) == normalise(want)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_replies_match_row_by_row_rules(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    got = [tuple(r) for r in jobs.extract_comment_replies(spark, root).collect()]
+    assert normalise(got) == normalise(brute.replies(brute.load_pages(root, "reply_pages")))
+
+
 def test_quarantine_reasons(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/odd/api_pages.parquet")
     from tubelake.sources.pages import land_pages

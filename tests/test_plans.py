@@ -10,7 +10,7 @@ from tubelake import jobs
 
 # Jobs whose work has no Spark built-in and runs as Arrow-batched pandas UDFs.
 PYTHON_JOBS = {"comment_display_to_plain", "copied_comments", "top_comment_terms", "comment_hashtags", "approx_top_commented_videos"}
-SKIP = {"harvest_api_pages"}
+SKIP = {"restore_warehouse"}
 
 
 def _job_names():

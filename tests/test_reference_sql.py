@@ -10,7 +10,8 @@ from tests.compare import diff, duckdb_rows, normalise, spark_rows
 from tubelake import jobs
 
 MODULES = ["tubelake.plans.reports", "tubelake.plans.history", "tubelake.plans.catalogue",
-           "tubelake.plans.listings", "tubelake.plans.harvest", "tubelake.plans.comments"]
+           "tubelake.plans.listings", "tubelake.plans.harvest", "tubelake.plans.comments",
+           "tubelake.plans.timeline"]
 
 
 def reference_cases():

@@ -19,6 +19,7 @@ ISO_LENIENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0
 CHANNEL_ID = r"^UC[A-Za-z0-9_-]{22}\z"
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def is_decimal(text: Column) -> Column:

@@ -3,8 +3,9 @@
 A job reads the tables it needs (Parquet scans with pruned columns and
 pushed filters), runs one plan and returns its result as a lazy DataFrame.
 Jobs that write (landing, extraction, warehouse maintenance, the lake,
-streams) write into a fresh folder under the shared checkpoint folder and
-return what they wrote, read back.
+streams) take a `folder` that lasts: a later run on the same folder continues
+it, and replaces the loads that it brings. Without one they write into a fresh
+folder under the shared checkpoint folder. They return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -14,19 +15,23 @@ from pyspark.sql import functions as F
 
 from tubelake.operators import sketches
 from tubelake.operators.snapshots import latest
-from tubelake.plans import catalogue, comments, harvest, history, listings, reports
+from tubelake.plans import catalogue, comments, harvest, history, listings, reports, timeline
 from tubelake.runtime import TABLES, new_run_dir, read_table
-from tubelake.sinks.warehouse import append_documents, read_documents, read_warehouse, replace_load, replace_loads
+from tubelake.sinks import lake
+from tubelake.sinks.records import cells, record_columns, typed_table
+from tubelake.sinks.versions import KeyedTable, VersionedTable
 from tubelake.sources import extract as ex
-from tubelake.sources.pages import PAGE_COLUMNS, land_pages, pages_of, write_landing
+from tubelake.sources.pages import land_facts, page_facts
 from tubelake.streaming import pages as streams
 
 LANDED_LOAD = 17
 STOPPED_LANDED_LOAD = 18
 
-# The page resource that holds each entity.
-RESOURCES = {"channels": "channels", "playlists": "playlists", "listings": "playlistItems", "videos": "videos",
-             "comments": "commentThreads"}
+# Each entity's extractor and the warehouse table of its rows.
+EXTRACTORS = {"channels": (ex.extract_channels, "channel_details"), "playlists": (ex.extract_playlists, "playlist_details"),
+              "listings": (ex.extract_playlist_video_ids, "playlist_items"), "videos": (ex.extract_videos, "videos"),
+              "comments": (ex.extract_comments, "video_comments"), "replies": (ex.extract_replies, "comment_replies")}
+WAREHOUSE_ENTITIES = ("channels", "playlists", "videos", "comments")
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,62 +40,94 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # --- landing and extraction -------------------------------------------------
 
-def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the winning usable copy of every raw page; store it and the page quarantine by load."""
-    out = new_run_dir(spark, "land_api_pages")
-    landing = land_pages(_t(spark, root, "api_pages"))
-    write_landing(landing, out)
-    return read_warehouse(spark, f"{out}/landed_pages.parquet", PAGE_COLUMNS, landing.pages.schema)
+def _folder(spark: SparkSession, job: str, folder: str | None) -> str:
+    return folder.rstrip("/") if folder else new_run_dir(spark, job)
+
+
+def _stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Writes rows that several outputs need and reads them back, so that they are computed once."""
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    # Read with the known schema: without rows there may be no data files.
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _staged_items(spark: SparkSession, out: str, pages: DataFrame, entity: str, load_id: int | None = None,
-                  landed: DataFrame | None = None) -> DataFrame:
-    """Parse an entity's items once into `<out>/<entity>_items.parquet` and read them back.
+def _loads(pages: DataFrame) -> list[int]:
+    """The loads that pages belong to; as many as there were harvests."""
+    return [r["load_id"] for r in pages.select("load_id").distinct().collect()]
 
-    The rows and the quarantine are two writes; both read these stored items,
-    so the bodies are parsed once and a lost executor recomputes from them.
+
+def land_api_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Keep the winning usable copy of every raw page; store it and the page quarantine by load."""
+    out = _folder(spark, "land_api_pages", folder)
+    facts = _stored(spark, page_facts(_t(spark, root, "api_pages")), "page_facts")
+    landing, loads = land_facts(facts), _loads(facts)
+    VersionedTable(spark, f"{out}/page_quarantine").replace(landing.quarantine, loads)
+    landed = VersionedTable(spark, f"{out}/landed_pages")
+    landed.replace(landing.pages, loads)
+    return landed.read()
+
+
+def _load_entity(spark: SparkSession, root: str, out: str, pages: DataFrame, entity: str, loads: list[int],
+                 keep_history: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Extracts an entity and puts its rows and its quarantine in place of those that the tables under `out` hold for `loads`.
+
+    With `keep_history` a table that is new starts with the rows of `root`'s table of that
+    name. Returns the whole table and the quarantine of these loads: rejected pages have no
+    position, rejected items have one.
     """
-    path = f"{out}/{entity}_items.parquet"
-    items = ex.entity_items(pages, entity, load_id, landed)
-    items.write.mode("overwrite").parquet(path)
-    # Read with the known schema: an empty extraction may leave no data files.
-    return spark.read.schema(items.schema).parquet(path)
+    extract, name = EXTRACTORS[entity]
+    parsed = _stored(spark, ex.parse_pages(pages, entity), f"{entity}_pages")
+    extraction = extract(pages, parsed=parsed)
+    bad_pages = land_facts(parsed).quarantine.withColumn("position", F.lit(None).cast("int")).select(*ex.QUARANTINE_COLUMNS)
+    quarantine = VersionedTable(spark, f"{out}/{name}_quarantine")
+    quarantine.replace(extraction.quarantine.unionByName(bad_pages), loads)
+    table = VersionedTable(spark, f"{out}/{name}", base=f"{root.rstrip('/')}/{name}.parquet" if keep_history else None)
+    table.replace(extraction.rows, loads)
+    return table.read(), quarantine.read(loads)
 
 
-def _extract_and_store(spark: SparkSession, root: str, job: str, extract, entity: str, table: str,
-                       columns: list[str]) -> DataFrame:
-    out = new_run_dir(spark, job)
-    pages = _t(spark, root, "api_pages")
-    extraction = extract(pages, items=_staged_items(spark, out, pages, entity))
-    # Invalid pages and rejected items are stored beside the rows, with their reasons.
-    replace_loads(land_pages(pages_of(pages, RESOURCES[entity])).quarantine, f"{out}/page_quarantine.parquet")
-    replace_loads(extraction.quarantine, f"{out}/item_quarantine.parquet")
-    replace_loads(extraction.rows, f"{out}/{table}.parquet")
-    return read_warehouse(spark, f"{out}/{table}.parquet", columns, extraction.rows.schema)
+def _extract(spark: SparkSession, root: str, entity: str, folder: str | None, source: str = "api_pages") -> DataFrame:
+    pages = _t(spark, root, source)
+    return _load_entity(spark, root, _folder(spark, f"extract_{entity}", folder), pages, entity, _loads(pages))[0]
+
+
+def extract_channels(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _extract(spark, root, "channels", folder)
+
 
+def extract_playlists(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _extract(spark, root, "playlists", folder)
 
-def extract_channels(spark: SparkSession, root: str) -> DataFrame:
-    return _extract_and_store(spark, root, "extract_channels", ex.extract_channels, "channels", "channel_details",
-                              ex.CHANNEL_COLUMNS)
 
+def extract_playlist_video_ids(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _extract(spark, root, "listings", folder)
 
-def extract_playlists(spark: SparkSession, root: str) -> DataFrame:
-    return _extract_and_store(spark, root, "extract_playlists", ex.extract_playlists, "playlists", "playlist_details",
-                              ex.PLAYLIST_COLUMNS)
 
+def extract_videos(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _extract(spark, root, "videos", folder)
 
-def extract_playlist_video_ids(spark: SparkSession, root: str) -> DataFrame:
-    return _extract_and_store(spark, root, "extract_playlist_video_ids", ex.extract_playlist_video_ids, "listings",
-                              "playlist_items", ex.LISTING_COLUMNS)
 
+def extract_comments(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _extract(spark, root, "comments", folder)
 
-def extract_videos(spark: SparkSession, root: str) -> DataFrame:
-    return _extract_and_store(spark, root, "extract_videos", ex.extract_videos, "videos", "videos", ex.VIDEO_COLUMNS)
 
+def extract_comment_replies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _extract(spark, root, "replies", folder, "reply_pages")
 
-def extract_comments(spark: SparkSession, root: str) -> DataFrame:
-    return _extract_and_store(spark, root, "extract_comments", ex.extract_comments, "comments", "video_comments",
-                              ex.COMMENT_COLUMNS)
+
+def records_to_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every comment's whole record as a table with one typed column per key; return its cells."""
+    item = "struct<snippet: struct<topLevelComment: struct<snippet: map<string, variant>>>>"
+    place = ["load_id", "request_key", "page_no", "position"]
+    records = ex.page_items(_t(spark, root, "api_pages"), "commentThreads", item) \
+        .select(*place[:3], F.col("position").cast("int").alias("position"), F.col("item.snippet.topLevelComment.snippet").alias("record")) \
+        .where("record is not null")
+    records = _stored(spark, records, "comment_records")
+    columns = record_columns(records, taken=[*place, "run"])
+    table = VersionedTable(spark, f"{_folder(spark, 'records_to_table', folder)}/comment_records-{len(columns)}")
+    table.replace(typed_table(records, columns), _loads(records))
+    return cells(table.read(_loads(records)), columns)
 
 
 def comment_snippet_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -101,40 +138,24 @@ def comment_reply_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ex.comment_reply_coverage(_t(spark, root, "api_pages"))
 
 
-def migrate_lake_to_warehouse(spark: SparkSession, root: str, load_id: int = LANDED_LOAD) -> DataFrame:
+def migrate_lake_to_warehouse(spark: SparkSession, root: str, load_id: int = LANDED_LOAD, folder: str | None = None) -> DataFrame:
     """Extract one landed load into the four warehouse tables and count what was written."""
+    out = _folder(spark, "migrate_lake_to_warehouse", folder)
     pages = _t(spark, root, "api_pages").where(F.col("load_id") == load_id)
-    out = new_run_dir(spark, "migrate_lake_to_warehouse")
-    # Land the load once; each extraction then parses its bodies a single time
-    # into stored items, which both its rows and its quarantine read.
-    landing = land_pages(pages)
-    write_landing(landing, out)
-    landed = spark.read.schema(landing.pages.schema).parquet(f"{out}/landed_pages.parquet").where(F.col("load_id") == load_id)
-
-    def staged(entity: str) -> DataFrame:
-        return _staged_items(spark, out, pages, entity, load_id, landed)
-
-    parts = [("channel_details", ex.extract_channels(pages, load_id, items=staged("channels"))),
-             ("playlist_details", ex.extract_playlists(pages, load_id, items=staged("playlists"))),
-             ("videos", ex.extract_videos(pages, load_id, items=staged("videos"))),
-             ("video_comments", ex.extract_comments(pages, load_id, items=staged("comments")))]
-    counts = None
-    for name, e in parts:
-        replace_loads(e.rows, f"{out}/{name}.parquet")
-        replace_loads(e.quarantine, f"{out}/{name}_quarantine.parquet")
-        # An empty extraction writes no files, so read back with the known schemas.
-        written = spark.read.schema(e.rows.schema).parquet(f"{out}/{name}.parquet") \
-            .where(F.col("load_id") == load_id)
-        rejected = spark.read.schema(e.quarantine.schema).parquet(f"{out}/{name}_quarantine.parquet") \
-            .where(F.col("load_id") == load_id)
-        marks = written.select(F.lit(1).alias("_w"), F.lit(0).alias("_q")).unionByName(
-            rejected.select(F.lit(0).alias("_w"), F.lit(1).alias("_q")))
-        row = marks.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("rows_written"),
-                        F.coalesce(F.sum("_q"), F.lit(0)).cast("bigint").alias("rows_quarantined"))
-        row = row.select(F.lit(name).alias("table_name"), F.lit(load_id).cast("bigint").alias("load_id"),
-                         "rows_written", "rows_quarantined")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    counts = []
+    for entity in WAREHOUSE_ENTITIES:
+        table, rejected = _load_entity(spark, root, out, pages, entity, [load_id])
+        counts.append((EXTRACTORS[entity][1], load_id, table.where(F.col("load_id") == load_id).count(), rejected.where("position is not null").count()))
+    return spark.createDataFrame(counts, "table_name string, load_id bigint, rows_written bigint, rows_quarantined bigint")
+
+
+def refresh_ranked_reports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring a lasting warehouse up to date with every landed load, then run the ranked reports over all of it."""
+    out = _folder(spark, "warehouse", folder)
+    pages = _t(spark, root, "api_pages")
+    loads = _loads(pages)
+    tables = {entity: _load_entity(spark, root, out, pages, entity, loads, keep_history=True)[0] for entity in WAREHOUSE_ENTITIES}
+    return reports.ranked_reports(tables["videos"], tables["channels"])
 
 
 # --- the standing reports ---------------------------------------------------
@@ -191,81 +212,118 @@ def warehouse_sql(spark: SparkSession, root: str, sql: str | None = None) -> Dat
                             "GROUP BY Channel_name ORDER BY Total_Views DESC NULLS LAST, Channel_name")
 
 
-def _warehouse_copy(spark: SparkSession, root: str, job: str, table: str) -> tuple[str, DataFrame]:
-    out = new_run_dir(spark, job)
-    path = f"{out}/{table}.parquet"
-    src = _t(spark, root, table)
-    replace_loads(src, path)
-    return path, src
+def _warehouse_table(spark: SparkSession, root: str, name: str, folder: str | None) -> VersionedTable:
+    """A lasting table that starts with the rows of `root`'s table, which is only read."""
+    return VersionedTable(spark, f"{_folder(spark, 'warehouse', folder)}/{name}", base=f"{root.rstrip('/')}/{name}.parquet")
 
 
-def dedupe_double_appends(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite only the load partitions that hold doubled rows, each with one copy per snapshot."""
-    path, src = _warehouse_copy(spark, root, "dedupe_double_appends", "videos")
-    doubled = src.groupBy("video_id", "load_id").count().where(F.col("count") > 1).select("load_id").distinct()
-    # At most one row per load (bounded by harvest runs), so it is broadcast.
-    fixed = history.dedupe_double_appends(src.join(F.broadcast(doubled), "load_id", "left_semi").select(*src.columns))
-    replace_loads(fixed, path)
-    return read_warehouse(spark, path, src.columns)
+def dedupe_double_appends(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rewrite only the loads that hold doubled rows, each with one copy per snapshot."""
+    table = _warehouse_table(spark, root, "videos", folder)
+    rows = table.read()
+    # At most one row per load (bounded by harvest runs).
+    doubled = rows.groupBy("video_id", "load_id").count().where(F.col("count") > 1).select("load_id").distinct()
+    loads = [r["load_id"] for r in doubled.collect()]
+    if loads:
+        table.replace(history.dedupe_double_appends(table.read(loads)))
+    return table.read()
 
 
 def dedupe_comment_pages(spark: SparkSession, root: str) -> DataFrame:
     return history.dedupe_comment_pages(_t(spark, root, "video_comments"))
 
 
-def _replace_videos_of_load(spark: SparkSession, root: str, job: str, load_id: int) -> DataFrame:
-    path, src = _warehouse_copy(spark, root, job, "videos")
-    pages = _t(spark, root, "api_pages")
-    e = ex.extract_videos(pages, load_id, items=_staged_items(spark, new_run_dir(spark, job), pages, "videos", load_id))
+def _replace_videos_of_load(spark: SparkSession, root: str, load_id: int, folder: str | None) -> DataFrame:
+    pages = _t(spark, root, "api_pages").where(F.col("load_id") == load_id)
     # A load without pages must not keep its old rows.
-    replace_load(e.quarantine, f"{path}_quarantine", load_id)
-    replace_load(e.rows, path, load_id)
-    return read_warehouse(spark, path, src.columns)
+    return _load_entity(spark, root, _folder(spark, "warehouse", folder), pages, "videos", [load_id], keep_history=True)[0]
+
+
+def reload_load_replace(spark: SparkSession, root: str, load_id: int = STOPPED_LANDED_LOAD, folder: str | None = None) -> DataFrame:
+    """Re-extract one load's videos from its pages and replace only that load in the warehouse."""
+    return _replace_videos_of_load(spark, root, load_id, folder)
 
 
-def reload_load_replace(spark: SparkSession, root: str, load_id: int = STOPPED_LANDED_LOAD) -> DataFrame:
-    """Re-extract one load's videos from its pages and replace only that load in a warehouse copy."""
-    return _replace_videos_of_load(spark, root, "reload_load_replace", load_id)
+def warehouse_append_videos(spark: SparkSession, root: str, load_id: int = LANDED_LOAD, folder: str | None = None) -> DataFrame:
+    """Append one landed load's extracted videos to the warehouse; a rerun replaces it, never doubles it."""
+    return _replace_videos_of_load(spark, root, load_id, folder)
 
 
-def warehouse_append_videos(spark: SparkSession, root: str, load_id: int = LANDED_LOAD) -> DataFrame:
-    """Append one landed load's extracted videos to a warehouse copy; a rerun replaces it, never doubles it."""
-    return _replace_videos_of_load(spark, root, "warehouse_append_videos", load_id)
+def lake_append_documents(spark: SparkSession, root: str, load_id: int = 12, folder: str | None = None) -> DataFrame:
+    """Append one load's video rows to the document lake and read that load's documents back."""
+    out = _folder(spark, "lake", folder)
+    lake.append_rows(_t(spark, root, "videos").where(F.col("load_id") == load_id), out, "videos")
+    return lake.read_documents(spark, out, "videos", load_id).select("load_id", F.get_json_object("doc", "$.video_id").alias("video_id"), "doc")
 
 
-def lake_append_documents(spark: SparkSession, root: str, load_id: int = 12) -> DataFrame:
-    """Append one load's video rows to the document lake as JSON Lines and read them back typed."""
-    out = new_run_dir(spark, "lake_append_documents")
-    rows = _t(spark, root, "videos").where(F.col("load_id") == load_id)
-    append_documents(rows, f"{out}/videos", "video_id")
-    return read_documents(spark, f"{out}/videos", "video_id", load_id)
+def lake_append_all_collections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Append the rows of all loads to the four collections of the document lake and read the documents back."""
+    out = _folder(spark, "lake", folder)
+    docs = None
+    for table, collection in lake.COLLECTIONS.items():
+        lake.append_rows(_t(spark, root, table), out, table)
+        part = lake.read_documents(spark, out, table).select(F.lit(collection).alias("collection"), "load_id", "doc")
+        docs = part if docs is None else docs.unionByName(part)
+    return docs
+
+
+# What a restored row shows of each table: record id, label, counter, publication and fetch time.
+RESTORED = {"channel_details": ["Channel_id", "Channel_name", "Channel_subscribers", "Channel_published", "fetched_at"],
+            "playlist_details": ["request_key", "playlist_title", "playlist_views", None, None],
+            "videos": ["video_id", "title", "viewCount", "publishedAt", "fetched_at"],
+            "video_comments": ["comment_id", "textOriginal", "likeCount", None, None]}
+
+
+def restore_warehouse(spark: SparkSession, lake_folder: str, folder: str, load_id: int | None = None) -> dict[str, VersionedTable]:
+    """Rebuild the four warehouse tables, or one load of them, in `folder` from the lake's documents alone."""
+    tables = {}
+    for name in lake.COLLECTIONS:
+        tables[name] = VersionedTable(spark, f"{folder}/{name}")
+        tables[name].replace(lake.read_rows(spark, lake_folder, name, load_id))
+    return tables
+
+
+def restore_warehouse_from_lake(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write all rows to the lake, rebuild the warehouse from the documents and show what was restored."""
+    out = _folder(spark, "restored", folder)
+    run = new_run_dir(spark, "lake")
+    for name in lake.COLLECTIONS:
+        lake.append_rows(_t(spark, root, name), run, name)
+    shown = None
+    for name, table in restore_warehouse(spark, run, out).items():
+        kinds = ["string", "string", "bigint", "timestamp", "timestamp"]
+        cols = [(F.col(c) if c else F.lit(None)).cast(kind).alias(alias) for c, kind, alias in
+                zip(RESTORED[name], kinds, ["record_id", "label", "counter", "published_at", "fetched_at"])]
+        part = table.read().select(F.lit(name).alias("table_name"), "load_id", *cols)
+        shown = part if shown is None else shown.unionByName(part)
+    return shown
 
 
 def warehouse_row_index(spark: SparkSession, root: str) -> DataFrame:
     return history.warehouse_row_index(_t(spark, root, "videos"))
 
 
-def _upsert(spark: SparkSession, root: str, job: str, table: str, key: str, extracted: DataFrame) -> DataFrame:
-    out = new_run_dir(spark, job)
-    state_path = f"{out}/{table}_latest.parquet"
-    history_rows = _t(spark, root, table)
-    latest(history_rows, [key], ["load_id", "fetched_at"]).write.mode("overwrite").parquet(state_path)
-    state = spark.read.parquet(state_path)
-    merged = catalogue.upsert_latest(state, extracted.select(*history_rows.columns), key)
-    merged.write.mode("overwrite").parquet(f"{out}/{table}_latest_v2.parquet")
-    return spark.read.parquet(f"{out}/{table}_latest_v2.parquet").select(*history_rows.columns)
+def _upsert(spark: SparkSession, root: str, table: str, key: str, entity: str, folder: str | None) -> DataFrame:
+    order = ["load_id", "fetched_at"]
+    state = KeyedTable(spark, f"{_folder(spark, 'latest', folder)}/{table}_latest", key, lambda rows: latest(rows, [key], order),
+                       adds="struct(n.load_id, n.fetched_at) > struct(s.load_id, s.fetched_at)")
+    rows = _t(spark, root, table)
+    if not state.exists():
+        state.merge(rows)
+    pages = _t(spark, root, "api_pages")
+    extracted = EXTRACTORS[entity][0](pages, parsed=_stored(spark, ex.parse_pages(pages, entity), f"{entity}_pages")).rows
+    state.merge(_stored(spark, latest(extracted, [key], order), f"new_{entity}"))
+    return state.read().select(*rows.columns)
 
 
-def upsert_video_latest(spark: SparkSession, root: str) -> DataFrame:
+def upsert_video_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge videos extracted from landed pages into a latest-snapshot-per-video table."""
-    rows = ex.extract_videos(_t(spark, root, "api_pages")).rows
-    return _upsert(spark, root, "upsert_video_latest", "videos", "video_id", rows)
+    return _upsert(spark, root, "videos", "video_id", "videos", folder)
 
 
-def upsert_channel_latest(spark: SparkSession, root: str) -> DataFrame:
+def upsert_channel_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge channels extracted from landed pages into a latest-snapshot-per-channel table."""
-    rows = ex.extract_channels(_t(spark, root, "api_pages")).rows
-    return _upsert(spark, root, "upsert_channel_latest", "channel_details", "Channel_id", rows)
+    return _upsert(spark, root, "channel_details", "Channel_id", "channels", folder)
 
 
 # --- history and audits -------------------------------------------------------
@@ -309,6 +367,14 @@ def stopped_load_gaps(spark: SparkSession, root: str) -> DataFrame:
     return history.stopped_load_gaps(_t(spark, root, "harvest_loads"), _t(spark, root, "channel_details"))
 
 
+def channel_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.channel_version_history(_t(spark, root, "channel_details"))
+
+
+def channel_views_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.channel_views_by_month(_t(spark, root, "channel_details"))
+
+
 def channel_state_as_of(spark: SparkSession, root: str) -> DataFrame:
     return history.channel_state_as_of(_t(spark, root, "channel_details"))
 
@@ -429,7 +495,12 @@ def new_videos_since_warehouse(spark: SparkSession, root: str) -> DataFrame:
 # --- harvest planning -------------------------------------------------------------
 
 def validate_tracked_channels(spark: SparkSession, root: str) -> DataFrame:
-    return harvest.validate_tracked_channels(_t(spark, root, "tracked_channels"))
+    """A verdict on every tracked-channel entry; entries whose id can't be repaired are stored in a quarantine as well."""
+    entries = _t(spark, root, "tracked_channels")
+    verdicts = harvest.validate_tracked_channels(entries)
+    entries.join(verdicts.where("verdict = 'invalid'").select("entry_id"), "entry_id", "left_semi") \
+        .write.parquet(new_run_dir(spark, "tracked_channels_quarantine"))
+    return verdicts
 
 
 def plan_channel_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -440,17 +511,26 @@ def resume_stopped_harvest(spark: SparkSession, root: str) -> DataFrame:
     return harvest.resume_stopped_harvest(_t(spark, root, "api_pages"), _t(spark, root, "harvest_loads"))
 
 
-def harvest_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Re-run the newest landed harvest from its channel requests, answered from landed pages."""
-    pages = _t(spark, root, "api_pages")
-    requests = pages.where(F.col("resource") == "channels").select("request_key").distinct()
-    return harvest.harvest(requests, harvest.replay_fetch(pages))
+# --- comments -------------------------------------------------------------------------
 
+def comment_latest_version(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge all fetched comments into a table of each one's current version, with the loads that fetched it."""
+    state = KeyedTable(spark, f"{_folder(spark, 'latest', folder)}/comments_latest", "comment_id", comments.merge_versions,
+                       adds="not array_contains(s.loads, n.load_id)")
+    state.merge(comments.fetched_versions(_t(spark, root, "video_comments")))
+    return state.read().select(*comments.VERSION_COLUMNS, F.size("loads").cast("bigint").alias("fetches"))
+
+
+def comment_edit_latency(spark: SparkSession, root: str) -> DataFrame:
+    return comments.comment_edit_latency(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
 
-# --- comments -------------------------------------------------------------------------
 
-def comment_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    return comments.comment_latest_version(_t(spark, root, "video_comments"))
+def creator_reply_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how fast channels answer the comment threads on their videos, from landed pages."""
+    def rows(entity: str, source: str) -> DataFrame:
+        pages = _t(spark, root, source)
+        return EXTRACTORS[entity][0](pages, parsed=_stored(spark, ex.parse_pages(pages, entity), f"{entity}_pages")).rows
+    return comments.creator_reply_rate(rows("comments", "api_pages"), rows("videos", "api_pages"), rows("replies", "reply_pages"))
 
 
 def edited_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -525,13 +605,13 @@ def _page_source(root: str) -> str:
     return f"{root.rstrip('/')}/api_page[s].parquet"
 
 
-def stream_land_pages(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_land_pages(spark, _page_source(root), new_run_dir(spark, "stream_land_pages"))
+def stream_land_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streams.stream_land_pages(spark, _page_source(root), _folder(spark, "stream_land_pages", folder))
 
 
-def stream_extract_videos(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_extract_videos(spark, _page_source(root), new_run_dir(spark, "stream_extract_videos"))
+def stream_extract_videos(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streams.stream_extract_videos(spark, _page_source(root), _folder(spark, "stream_extract_videos", folder))
 
 
-def stream_comment_counts(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_comment_counts(spark, _page_source(root), new_run_dir(spark, "stream_comment_counts"))
+def stream_comment_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streams.stream_comment_counts(spark, _page_source(root), _folder(spark, "stream_comment_counts", folder))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubelake.functions.parse import author_id, hours_between, instant, strict_instant, utc_date
+from tubelake.functions.parse import MICROS_PER_HOUR, author_id, hours_between, instant, strict_instant, utc_date
 from tubelake.functions.text import folded, hashtags, html_to_plain, words
+from tubelake.operators.quantiles import exact_quantiles
 from tubelake.operators.ranking import top_k, top_k_per_group
 from tubelake.operators.skew import salted_lookup
 from tubelake.operators.snapshots import latest, latest_snapshot, one_per_key
@@ -25,15 +26,20 @@ def current_comments(comments: DataFrame, columns: list[str]) -> DataFrame:
     return latest_snapshot(comments.select(*keep), "comment_id")
 
 
-def comment_latest_version(comments: DataFrame) -> DataFrame:
-    """One current version of every comment and the number of loads that fetched it."""
-    cols = ["comment_id", "videoId", "load_id", "textOriginal", "authorDisplayName", "likeCount",
-            "publishedAt", "updatedAt"]
-    fetches = one_per_key(comments.select(*cols), ["comment_id", "load_id"])
-    rest = [c for c in cols if c != "comment_id"]
-    per = fetches.groupBy("comment_id").agg(
-        F.max_by(F.struct(*rest), "load_id").alias("_v"), F.count("*").alias("fetches"))
-    return per.select("comment_id", *[F.col(f"_v.{c}").alias(c) for c in rest], "fetches")
+VERSION_COLUMNS = ["comment_id", "videoId", "load_id", "textOriginal", "authorDisplayName", "likeCount", "publishedAt", "updatedAt"]
+
+
+def fetched_versions(comments: DataFrame) -> DataFrame:
+    """What one fetch tells of a comment, with the load that made it in `loads`."""
+    return comments.select(*VERSION_COLUMNS, F.array("load_id").alias("loads"))
+
+
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One row per comment: its version of the largest load, and all loads that fetched it."""
+    rest = [c for c in VERSION_COLUMNS if c != "comment_id"]
+    per = versions.select("comment_id", F.struct(*rest).alias("_v"), F.explode("loads").alias("_load")).groupBy("comment_id").agg(
+        F.max_by("_v", F.col("_v.load_id")).alias("_v"), F.sort_array(F.collect_set("_load")).alias("loads"))
+    return per.select("comment_id", *[F.col(f"_v.{c}").alias(c) for c in rest], "loads")
 
 
 def edited_comments(comments: DataFrame) -> DataFrame:
@@ -242,6 +248,44 @@ def channel_comment_response_time(comments: DataFrame, videos: DataFrame, accura
                       F.col("_q")[1].alias("p90_hours"), "before_publication")
 
 
+def comment_edit_latency(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per channel, how many comments were edited, and the hours to the last edit (exact median and 90th percentile)."""
+    published, updated = strict_instant(F.col("publishedAt")), strict_instant(F.col("updatedAt"))
+    times = current_comments(comments, ["videoId", "publishedAt", "updatedAt"]).where(published.isNotNull() & updated.isNotNull()) \
+        .select("comment_id", F.col("videoId").alias("video_id"), (F.unix_micros(updated) - F.unix_micros(published)).alias("_wait"))
+    owners = latest_snapshot(videos.select("video_id", "load_id", "channelId"), "video_id").drop("load_id")
+    rows = salted_lookup(times, owners, "video_id", F.col("comment_id"), how="left") \
+        .select("channelId", F.when(F.col("_wait") > 0, F.col("_wait")).alias("_wait"))
+    per = rows.groupBy("channelId").agg(F.count("*").alias("comments"), F.count("_wait").alias("edited"))
+    waits = exact_quantiles(rows, ["channelId"], "_wait", {"p50": 0.5, "p90": 0.9}).withColumnRenamed("channelId", "_channel")
+    return per.join(waits, per.channelId.eqNullSafe(waits._channel), "left").select(
+        "channelId", "comments", "edited", (F.col("edited") / F.col("comments")).alias("edited_share"),
+        (F.col("p50") / MICROS_PER_HOUR).alias("p50_hours"), (F.col("p90") / MICROS_PER_HOUR).alias("p90_hours"))
+
+
+def creator_reply_rate(threads: DataFrame, videos: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per load and channel, how many comment threads the channel answers itself, and the median hours to its first answer.
+
+    Takes extracted comments, videos and replies. Replies are reduced to the earliest of each
+    author in a thread before they meet the threads, so a long discussion costs no more than its authors.
+    """
+    place = F.struct("request_key", "page_no", "position")
+    one = threads.groupBy("load_id", "comment_id").agg(F.min_by(F.struct("videoId", "publishedAt"), place).alias("_t")) \
+        .select("load_id", "comment_id", F.struct("load_id", F.col("_t.videoId").alias("video_id")).alias("_video"),
+                strict_instant(F.col("_t.publishedAt")).alias("_asked"))
+    owners = videos.where("channelId is not null").select(F.struct("load_id", "video_id").alias("_video"), "channelId")
+    owned = salted_lookup(one, owners, "_video", F.col("comment_id")).select("load_id", "comment_id", "channelId", "_asked")
+    first = replies.select("load_id", "comment_id", author_id(F.col("authorChannelId")).alias("channelId"),
+                           strict_instant(F.col("publishedAt")).alias("_at")) \
+        .where("channelId is not null").groupBy("load_id", "comment_id", "channelId").agg(F.min("_at").alias("_answered"), F.lit(1).alias("_reply"))
+    rows = owned.join(first, ["load_id", "comment_id", "channelId"], "left") \
+        .withColumn("_wait", F.unix_micros("_answered") - F.unix_micros("_asked"))
+    key = ["load_id", "channelId"]
+    per = rows.groupBy(*key).agg(F.count("*").alias("threads"), F.count("_reply").alias("answered"))
+    return per.join(exact_quantiles(rows, key, "_wait", {"p50": 0.5}), key, "left").select(
+        *key, "threads", "answered", (F.col("answered") / F.col("threads")).alias("answered_share"), (F.col("p50") / MICROS_PER_HOUR).alias("p50_hours"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 
 _CURRENT = """cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY load_id DESC) AS _r
@@ -347,3 +391,14 @@ SELECT v.channelId, v.load_id, count(*) AS commenters,
 FROM v JOIN m ON m.channelId = v.channelId AND m.author = v.author
 GROUP BY v.channelId, v.load_id
 """
+
+COMMENT_EDIT_LATENCY_SQL = """
+WITH c AS (SELECT comment_id, any_value(videoId) AS videoId, any_value(publishedAt) AS p, any_value(updatedAt) AS u FROM video_comments
+           JOIN (SELECT comment_id, max(load_id) AS load_id FROM video_comments GROUP BY 1) USING (comment_id, load_id) GROUP BY comment_id),
+t AS (SELECT videoId, epoch_us(TRY_CAST(u AS TIMESTAMPTZ)) - epoch_us(TRY_CAST(p AS TIMESTAMPTZ)) AS wait FROM c),
+v AS (SELECT video_id, arg_max(struct_pack(c := channelId), load_id).c AS channelId FROM videos GROUP BY 1),
+r AS (SELECT channelId, wait, CASE WHEN wait > 0 THEN wait END AS edit FROM t LEFT JOIN v ON videoId = video_id WHERE wait IS NOT NULL)
+SELECT channelId, count(*) AS comments, count(edit) AS edited, count(edit) / count(*) AS edited_share,
+       quantile_disc(edit, 0.5) / 3600000000 AS p50_hours, quantile_disc(edit, 0.9) / 3600000000 AS p90_hours
+FROM r GROUP BY channelId
+"""

@@ -8,10 +8,13 @@ deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tubelake.functions.parse import utc_instant
+from tubelake.operators.numbering import number_rows
 from tubelake.operators.ranking import top_k
 
 
@@ -94,6 +97,32 @@ def top_commented_videos(videos: DataFrame, channels: DataFrame, k: int = 10) ->
     return top_k(groups, order, k)
 
 
+def ranked_reports(videos: DataFrame, channels: DataFrame, year: int = 2022) -> DataFrame:
+    """The six ranked reports in one table: report, rank, video_title, channel_name and value.
+
+    Columns that a report lacks are null. The two reports without a limit are numbered
+    by range partitions, since they grow with the number of channels.
+    """
+    def part(df: DataFrame, report: str, title: str | None, channel: str | None, value: str | None) -> DataFrame:
+        def col(name: str | None, kind: str) -> Column:
+            return (F.col(name) if name else F.lit(None)).cast(kind)
+        return df.select(F.lit(report).alias("report"), F.col("rank").cast("bigint").alias("rank"), col(title, "string").alias("video_title"),
+                         col(channel, "string").alias("channel_name"), col(value, "bigint").alias("value"))
+
+    def numbered(df: DataFrame, order: list[Column]) -> DataFrame:
+        return number_rows(df, order, name="_place").withColumn("rank", F.col("_place") + 1)
+
+    by_name = F.col("Channel_name").asc_nulls_first()
+    parts = [
+        part(top_viewed_videos(videos), "top_viewed_videos", "title", None, "viewCount"),
+        part(top_liked_videos(videos, channels), "top_liked_videos", "Video_Title", "Channel_Name", "Likes_Count"),
+        part(top_commented_videos(videos, channels), "top_commented_videos", "Video_Title", "Channel_Name", "Max_Comment_Count"),
+        part(numbered(channel_total_views(channels), [F.col("Total_Views").desc_nulls_last(), by_name]), "channel_total_views", None, "Channel_name", "Total_Views"),
+        part(channel_with_most_videos(channels).withColumn("rank", F.lit(1)), "channel_with_most_videos", None, "ChannelName", "MaxVideos"),
+        part(numbered(channels_published_in_year(videos, channels, year), [by_name]), "channels_published_in_year", None, "Channel_name", None)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over the
 # tables registered as views under their names.
 

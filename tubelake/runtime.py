@@ -18,6 +18,7 @@ TABLES = (
     "playlist_items_history",
     "video_comments",
     "api_pages",
+    "reply_pages",
 )
 
 

@@ -1,14 +1,12 @@
 """Flatten landed API pages into typed warehouse rows.
 
 Each extractor reads only the pages of its resource (the filter reaches the
-Parquet scan), parses the bodies with a schema that names just the fields it
-keeps, explodes `items`, and then keeps items of winning page copies only
-(`usable_page_ids`). The winner list holds one narrow row per page, so the
-join is broadcast when it is small and a sort-merge join on page_id beyond
-that; page bodies are never shuffled. Items that break a rule go to a
-quarantine frame with a reason instead of failing the load. Extractors also
-accept stored items (`entity_items`) so that writing both outputs parses the
-bodies once.
+Parquet scan) and parses the bodies with a schema that names just the fields it
+keeps. The winning copy of a page is found on a narrow projection; it holds one
+row per page, so the join back is broadcast when it is small and a sort-merge join
+on page_id beyond that. Items that break a rule go to a quarantine frame with a
+reason instead of failing the load. Extractors take stored parsed pages as well
+(`parse_pages`), so that a job with several outputs reads the bodies once.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tubelake.functions.parse import author_text, bad_counter, exact_long, instant
 from tubelake.operators.snapshots import latest
-from tubelake.sources.pages import pages_of, usable_page_ids
+from tubelake.sources.pages import land_facts, page_facts, pages_of
 
 CHANNEL_ITEM = (
     "struct<id: string, snippet: struct<title: string, description: string, publishedAt: string>,"
@@ -41,6 +39,7 @@ COMMENT_FIELDS = (
     " authorProfileImageUrl: string, authorChannelUrl: string, canRate: boolean, viewerRating: string,"
     " likeCount: bigint, publishedAt: string, updatedAt: string, authorChannelId: struct<value: string>"
 )
+REPLY_ITEM = f"struct<id: string, snippet: struct<{COMMENT_FIELDS}>>"
 COMMENT_ITEM = f"struct<id: string, snippet: struct<topLevelComment: struct<snippet: struct<{COMMENT_FIELDS}>>>>"
 
 CHANNEL_COLUMNS = ["Channel_id", "load_id", "Channel_name", "Channel_description", "Channel_subscribers",
@@ -53,6 +52,9 @@ VIDEO_COLUMNS = ["video_id", "load_id", "channelId", "title", "description", "pu
 COMMENT_COLUMNS = ["comment_id", "load_id", "request_key", "page_no", "position", "videoId", "textDisplay",
                    "textOriginal", "authorDisplayName", "authorProfileImageUrl", "authorChannelUrl",
                    "authorChannelId", "canRate", "viewerRating", "likeCount", "publishedAt", "updatedAt"]
+REPLY_COLUMNS = ["reply_id", "load_id", "comment_id", "page_no", "position", "textDisplay", "textOriginal",
+                 "authorDisplayName", "authorProfileImageUrl", "authorChannelUrl", "authorChannelId", "canRate",
+                 "viewerRating", "likeCount", "publishedAt", "updatedAt"]
 QUARANTINE_COLUMNS = ["resource", "page_id", "load_id", "request_key", "page_no", "position", "reason"]
 
 
@@ -64,49 +66,42 @@ class Extraction:
     quarantine: DataFrame
 
 
-def page_items(pages: DataFrame, resource: str, item_schema: str, load_id: int | None = None,
-               first_page_only: bool = False, landed: DataFrame | None = None) -> DataFrame:
-    """One row per item of the winning usable pages of a resource.
-
-    Columns: page_id, load_id, request_key, page_no, fetched_at, position, item.
-    `landed` is a stored landing result (its page_id column); without it the
-    winners are chosen here, which reads the bodies of the resource twice.
-    """
-    base = pages_of(pages, resource, load_id)
-    if first_page_only:
-        base = base.where(F.col("page_no") == 0)
-    parsed = base.select("page_id", "load_id", "request_key", "page_no", "fetched_at",
-                         F.from_json("body", f"struct<items: array<{item_schema}>>").alias("_page"))
-    items = parsed.select("page_id", "load_id", "request_key", "page_no", "fetched_at",
-                          F.posexplode("_page.items").alias("position", "item"))
-    return items.join(_winners(base, landed), "page_id", "left_semi")
-
-
 # The pages each extractor reads: resource, item schema, and whether only page 0 counts.
 ITEM_SOURCES = {
     "channels": ("channels", CHANNEL_ITEM, False),
     "playlists": ("playlists", PLAYLIST_ITEM, True),
+    "listings": ("playlistItems", LISTING_ITEM, False),
     "videos": ("videos", VIDEO_ITEM, False),
     "comments": ("commentThreads", COMMENT_ITEM, False),
+    "replies": ("comments", REPLY_ITEM, False),
 }
 
 
-def entity_items(pages: DataFrame, entity: str, load_id: int | None = None,
-                 landed: DataFrame | None = None) -> DataFrame:
-    """The items the extractor of `entity` reads (see ITEM_SOURCES; "listings" gives `listing_pages`).
+def parse_pages(pages: DataFrame, entity: str, load_id: int | None = None) -> DataFrame:
+    """The pages of an entity with their typed items, usable or not (see `page_facts`).
 
-    A job that writes both the rows and the quarantine of an extraction
-    stores these once and passes them back as `items=`, so the page bodies
-    are parsed once rather than once per output.
+    Rows, rejected items and rejected pages all derive from these. A job that needs
+    more than one of them stores the parsed pages first, so that bodies are read once.
     """
-    if entity == "listings":
-        return listing_pages(pages, load_id, landed)
     resource, schema, first_page_only = ITEM_SOURCES[entity]
-    return page_items(pages, resource, schema, load_id, first_page_only=first_page_only, landed=landed)
+    base = pages_of(pages, resource, load_id)
+    return page_facts(base.where(F.col("page_no") == 0) if first_page_only else base, schema)
+
+
+def winning_pages(parsed: DataFrame) -> DataFrame:
+    """The winning usable copies among parsed pages; only their narrow columns are shuffled to find them."""
+    return parsed.where(F.col("reason").isNull()).join(land_facts(parsed).pages.select("page_id"), "page_id", "left_semi")
+
+
+def winning_items(parsed: DataFrame) -> DataFrame:
+    """One row per item of the winning pages: page_id, load_id, request_key, page_no, fetched_at, position, item."""
+    return winning_pages(parsed).select("page_id", "load_id", "request_key", "page_no", "fetched_at",
+                                        F.posexplode("items").alias("position", "item"))
 
 
-def _winners(base: DataFrame, landed: DataFrame | None) -> DataFrame:
-    return usable_page_ids(base) if landed is None else landed.select("page_id")
+def page_items(pages: DataFrame, resource: str, item_schema: str) -> DataFrame:
+    """`winning_items` of raw pages of a resource, for an item schema of the caller."""
+    return winning_items(page_facts(pages_of(pages, resource), item_schema))
 
 
 def _split(items: DataFrame, reason: Column, resource: str) -> tuple[DataFrame, DataFrame]:
@@ -122,14 +117,13 @@ def _first_missing(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def extract_channels(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
-                     items: DataFrame | None = None) -> Extraction:
+def extract_channels(pages: DataFrame, load_id: int | None = None, parsed: DataFrame | None = None) -> Extraction:
     """Channel snapshot rows, one per (Channel_id, load_id).
 
     All fields but the subscriber count are required; counters must be exact
     decimal text. Of an id repeated within a load the later page wins.
     """
-    items = entity_items(pages, "channels", load_id, landed) if items is None else items
+    items = winning_items(parse_pages(pages, "channels", load_id) if parsed is None else parsed)
     i = F.col("item")
     reason = _first_missing([
         (i.id.isNull(), "missing id"),
@@ -158,10 +152,9 @@ def extract_channels(pages: DataFrame, load_id: int | None = None, landed: DataF
     return Extraction(rows.select(*CHANNEL_COLUMNS), bad)
 
 
-def extract_playlists(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
-                      items: DataFrame | None = None) -> Extraction:
+def extract_playlists(pages: DataFrame, load_id: int | None = None, parsed: DataFrame | None = None) -> Extraction:
     """The first page of each channel's playlists; playlist_views is the item count."""
-    items = entity_items(pages, "playlists", load_id, landed) if items is None else items
+    items = winning_items(parse_pages(pages, "playlists", load_id) if parsed is None else parsed)
     i = F.col("item")
     reason = _first_missing([
         (i.snippet.title.isNull(), "missing title"),
@@ -180,29 +173,17 @@ def extract_playlists(pages: DataFrame, load_id: int | None = None, landed: Data
     return Extraction(rows, bad)
 
 
-def listing_pages(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None) -> DataFrame:
-    """One row per winning listing page: all items with their positions, and the valid ones."""
-    base = pages_of(pages, "playlistItems", load_id)
-    parsed = base.select("page_id", "load_id", "request_key", "page_no",
-                         F.from_json("body", f"struct<items: array<{LISTING_ITEM}>>").alias("_page"))
-    indexed = parsed.select(
-        "page_id", "load_id", "request_key", "page_no",
-        F.transform("_page.items", lambda x, j: F.struct(j.alias("position"), x.alias("item"))).alias("_all"))
-    valid = F.filter("_all", lambda e: e["item"]["contentDetails"]["videoId"].isNotNull())
-    return indexed.select("page_id", "load_id", "request_key", "page_no", "_all", valid.alias("_valid")) \
-        .join(_winners(base, landed), "page_id", "left_semi")
-
-
-def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
-                               items: DataFrame | None = None) -> Extraction:
+def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None, parsed: DataFrame | None = None) -> Extraction:
     """Every listed video id of each playlist in page order, repeats kept.
 
     `ordinal` counts valid items across the playlist's pages of a load. It is
     built from per-page counts (one row per page), so no window ever spans a
-    whole playlist, however long the hot channel's listing grows. `items` are
-    stored `listing_pages` rows to use instead of parsing `pages`.
+    whole playlist, however long the hot channel's listing grows.
     """
-    paged = listing_pages(pages, load_id, landed) if items is None else items
+    won = winning_pages(parse_pages(pages, "listings", load_id) if parsed is None else parsed)
+    indexed = won.select("page_id", "load_id", "request_key", "page_no",
+                         F.transform("items", lambda x, j: F.struct(j.alias("position"), x.alias("item"))).alias("_all"))
+    paged = indexed.withColumn("_valid", F.filter("_all", lambda e: e["item"]["contentDetails"]["videoId"].isNotNull()))
 
     counts = paged.select("page_id", "load_id", "request_key", "page_no",
                           F.coalesce(F.size("_valid"), F.lit(0)).alias("_n"))
@@ -227,10 +208,9 @@ def extract_playlist_video_ids(pages: DataFrame, load_id: int | None = None, lan
     return Extraction(rows, bad)
 
 
-def extract_videos(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
-                   items: DataFrame | None = None) -> Extraction:
+def extract_videos(pages: DataFrame, load_id: int | None = None, parsed: DataFrame | None = None) -> Extraction:
     """Video snapshot rows, one per (video_id, load_id); absent statistics are null."""
-    items = entity_items(pages, "videos", load_id, landed) if items is None else items
+    items = winning_items(parse_pages(pages, "videos", load_id) if parsed is None else parsed)
     i = F.col("item")
     s = i.statistics
     reason = _first_missing([
@@ -250,23 +230,31 @@ def extract_videos(pages: DataFrame, load_id: int | None = None, landed: DataFra
     return Extraction(rows.select(*VIDEO_COLUMNS), bad)
 
 
-def extract_comments(pages: DataFrame, load_id: int | None = None, landed: DataFrame | None = None,
-                     items: DataFrame | None = None) -> Extraction:
-    """Every top-level comment of every comment page; replies are ignored."""
-    items = entity_items(pages, "comments", load_id, landed) if items is None else items
+def _snippet_columns(c: Column) -> list[Column]:
+    """The text, author and counter fields that comments and replies share."""
+    return [c.textDisplay.alias("textDisplay"), c.textOriginal.alias("textOriginal"), c.authorDisplayName.alias("authorDisplayName"),
+            c.authorProfileImageUrl.alias("authorProfileImageUrl"), c.authorChannelUrl.alias("authorChannelUrl"),
+            author_text(c.authorChannelId.value).alias("authorChannelId"), c.canRate.alias("canRate"), c.viewerRating.alias("viewerRating"),
+            c.likeCount.alias("likeCount"), c.publishedAt.alias("publishedAt"), c.updatedAt.alias("updatedAt")]
+
+
+def extract_comments(pages: DataFrame, load_id: int | None = None, parsed: DataFrame | None = None) -> Extraction:
+    """Every top-level comment of every comment page; replies are ignored. Only items that aren't objects are rejected."""
+    items = winning_items(parse_pages(pages, "comments", load_id) if parsed is None else parsed)
+    good, bad = _split(items, F.when(F.col("item").isNull(), "not an object"), "commentThreads")
     c = F.col("item.snippet.topLevelComment.snippet")
-    rows = items.select(
-        F.col("item.id").alias("comment_id"), "load_id", "request_key", "page_no",
-        F.col("position").cast("int").alias("position"),
-        c.videoId.alias("videoId"), c.textDisplay.alias("textDisplay"), c.textOriginal.alias("textOriginal"),
-        c.authorDisplayName.alias("authorDisplayName"), c.authorProfileImageUrl.alias("authorProfileImageUrl"),
-        c.authorChannelUrl.alias("authorChannelUrl"), author_text(c.authorChannelId.value).alias("authorChannelId"),
-        c.canRate.alias("canRate"), c.viewerRating.alias("viewerRating"), c.likeCount.alias("likeCount"),
-        c.publishedAt.alias("publishedAt"), c.updatedAt.alias("updatedAt"),
-    )
-    empty = items.where(F.lit(False)).select(F.lit("commentThreads").alias("resource"), *QUARANTINE_COLUMNS[1:-1],
-                                             F.lit(None).cast("string").alias("reason"))
-    return Extraction(rows, empty)
+    rows = good.select(F.col("item.id").alias("comment_id"), "load_id", "request_key", "page_no", F.col("position").cast("int").alias("position"),
+                       c.videoId.alias("videoId"), *_snippet_columns(c))
+    return Extraction(rows, bad)
+
+
+def extract_replies(pages: DataFrame, load_id: int | None = None, parsed: DataFrame | None = None) -> Extraction:
+    """Every reply in the landed reply pages of comment threads; a page's request key is its thread's comment id."""
+    items = winning_items(parse_pages(pages, "replies", load_id) if parsed is None else parsed)
+    good, bad = _split(items, F.when(F.col("item.id").isNull(), "missing id"), "comments")
+    rows = good.select(F.col("item.id").alias("reply_id"), "load_id", F.col("request_key").alias("comment_id"), "page_no",
+                       F.col("position").cast("int").alias("position"), *_snippet_columns(F.col("item.snippet")))
+    return Extraction(rows, bad)
 
 
 def comment_snippet_keys(pages: DataFrame) -> DataFrame:

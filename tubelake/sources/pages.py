@@ -12,15 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE_KEY = ["load_id", "resource", "request_key", "page_no"]
 
-# Only what landing needs from a body: the item count, the next-page token and
-# whether an error is reported. One parse per body decides all three.
-LANDING_SCHEMA = "struct<items: array<struct<kind: string>>, nextPageToken: string, error: string, _corrupt: string>"
-CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+# Closes the array that a body is read in: anything behind the body's own value would stand before it.
+_END = "end of page"
 
 PAGE_COLUMNS = ["page_id", "load_id", "resource", "request_key", "page_no", "item_count", "next_page_token", "fetched_at"]
 QUARANTINE_COLUMNS = ["page_id", "load_id", "resource", "request_key", "page_no", "fetched_at", "reason"]
@@ -34,44 +32,28 @@ class Landing:
     quarantine: DataFrame
 
 
-def with_validity(item_schema: str) -> str:
-    """A page schema holding `items` of the given type plus the fields that decide usability."""
-    return f"struct<items: array<{item_schema}>, nextPageToken: string, error: string, _corrupt: string>"
-
-
-def has_error_key(body: Column) -> Column:
-    """True when the body's object has a top-level "error" key, whatever its value; few bodies need the second look."""
-    return body.contains('"error"') & F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False))
-
-
-def usable_body(parsed: Column, body: Column) -> Column:
-    """True when a body parsed with `with_validity` is one JSON object without "error"."""
-    return (parsed.isNotNull() & parsed["_corrupt"].isNull() & F.ltrim(body).startswith("{")
-            & parsed["error"].isNull() & ~has_error_key(body))
-
-
-def page_facts(pages: DataFrame) -> DataFrame:
-    """Narrow page rows: reason (null when usable), item count and next token."""
-    parsed = F.from_json("body", LANDING_SCHEMA, CORRUPT)
-    rows = pages.select(
-        "page_id", "load_id", "resource", "request_key", "page_no", "fetched_at",
-        parsed.alias("_p"), F.ltrim("body").startswith("{").alias("_obj"), has_error_key(F.col("body")).alias("_nullerr"),
-    )
-    malformed = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | ~F.col("_obj")
-    reason = F.when(malformed, F.lit("malformed")).when(F.col("_p.error").isNotNull() | F.col("_nullerr"), F.lit("error"))
-    token = F.col("_p.nextPageToken")
-    rows = rows.select(
-        "page_id", "load_id", "resource", "request_key", "page_no", "fetched_at",
-        reason.alias("reason"),
-        F.coalesce(F.size("_p.items"), F.lit(0)).cast("int").alias("item_count"),
-        F.when(token != "", token).alias("next_page_token"),
-    )
-    return rows.withColumn("item_count", F.greatest(F.col("item_count"), F.lit(0)))
-
-
-def land_pages(pages: DataFrame) -> Landing:
-    """Keep the winning usable copy of every page key; quarantine the rest."""
-    rows = page_facts(pages)
+def page_facts(pages: DataFrame, item_type: str | None = None) -> DataFrame:
+    """Page rows without their bodies: reason (null when usable), item count and next token.
+
+    With an `item_type` also the array `items`, each element read by itself: one that isn't
+    an object is null and spoils no other. Every body is parsed once.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{_END}"]')))
+    keys = ["page_id", *PAGE_KEY, "fetched_at"]
+    rows = pages.select(*keys, parsed.alias("_body")).select(
+        *keys, (F.try_variant_get("_body", "$[1]", "string") == _END).alias("_single"),
+        F.try_variant_get("_body", "$[0]", f"struct<error: variant, nextPageToken: string, items: array<{item_type or 'variant'}>>").alias("_page"))
+    usable = F.coalesce(F.col("_single"), F.lit(False)) & F.col("_page").isNotNull()
+    token = F.col("_page.nextPageToken")
+    out = rows.select(*keys, F.when(~usable, "malformed").when(F.col("_page.error").isNotNull(), "error").alias("reason"),
+                      F.coalesce(F.size("_page.items"), F.lit(0)).alias("item_count"), F.when(token != "", token).alias("next_page_token"),
+                      *([F.col("_page.items").alias("items")] if item_type else []))
+    return out.withColumn("item_count", F.greatest(F.col("item_count"), F.lit(0)))
+
+
+def land_facts(facts: DataFrame) -> Landing:
+    """Keep the winning usable copy of every page key among `page_facts` rows; quarantine the rest."""
+    rows = facts.select(*PAGE_COLUMNS, "reason")
     copies = Window.partitionBy(*PAGE_KEY).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     usable = rows.where(F.col("reason").isNull()).withColumn("_copy", F.row_number().over(copies))
     kept = usable.where(F.col("_copy") == 1).select(*PAGE_COLUMNS)
@@ -81,9 +63,9 @@ def land_pages(pages: DataFrame) -> Landing:
     return Landing(kept, quarantine)
 
 
-def usable_page_ids(pages: DataFrame) -> DataFrame:
-    """page_id of the winning usable copy of each page key."""
-    return land_pages(pages).pages.select("page_id")
+def land_pages(pages: DataFrame) -> Landing:
+    """Keep the winning usable copy of every raw page; quarantine the rest."""
+    return land_facts(page_facts(pages))
 
 
 def pages_of(pages: DataFrame, resource: str, load_id: int | None = None) -> DataFrame:
@@ -92,10 +74,3 @@ def pages_of(pages: DataFrame, resource: str, load_id: int | None = None) -> Dat
     if load_id is not None:
         cond = cond & (F.col("load_id") == F.lit(load_id))
     return pages.where(cond)
-
-
-def write_landing(landing: Landing, path: str) -> None:
-    """Write kept pages and quarantine, replacing only the loads present."""
-    for name, df in (("landed_pages", landing.pages), ("page_quarantine", landing.quarantine)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(f"{path}/{name}.parquet"))
