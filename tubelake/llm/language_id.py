@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubelake.llm.texts import blocks
@@ -158,15 +158,17 @@ def calibrate(model: Classifier, features: list[np.ndarray], values: list[np.nda
 
 
 def _sample(docs: DataFrame, examples: int, most_languages: int) -> DataFrame:
-    """Text and language of about `examples` documents, as many of each language as there are or as its share allows."""
-    named = docs.where("lang is not null and text is not null")
-    languages = named.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(most_languages)
-    names = [r["lang"] for r in languages.collect()]
-    share = max(1, examples // max(len(names), 1))
-    pick = Window.partitionBy("lang").orderBy("_order", "id")
-    chosen = named.where(F.col("lang").isin(names)).select("lang", "id", F.xxhash64("id").alias("_order")) \
-        .withColumn("_rank", F.row_number().over(pick)).where(F.col("_rank") <= share).select("id").distinct()
-    return named.where(F.col("lang").isin(names)).join(F.broadcast(chosen), "id", "left_semi").select("text", "lang")
+    """Text and language of about `examples` documents with an id, as many of each language as its share allows.
+
+    A document is chosen by a hash of its id alone, so no language's documents are gathered to choose from.
+    """
+    named = docs.where("lang is not null and text is not null and id is not null")
+    found = named.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(most_languages).collect()
+    if not found:
+        return named.select("text", "lang")
+    share = examples / len(found)
+    rates = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], share / r["count"])])
+    return named.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < rates[F.col("lang")] * (1 << 30)).dropDuplicates(["id"]).select("text", "lang")
 
 
 def train(docs: DataFrame, examples: int = 6000, most_languages: int = 200) -> tuple[np.ndarray, Classifier | None]:
@@ -201,8 +203,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Documents teach or are held out by crc32 of their id as text, modulo `folds`; one
     without id teaches. The n-grams' weights come from all teaching texts, those of the
-    classifier from about `examples` labelled ones, evenly by language (the 200 most
-    frequent at most). Only the text decides a prediction. A text that is null or has
+    classifier from about `examples` labelled ones with an id, evenly by language (the 200
+    most frequent at most). Only the text decides a prediction. A text that is null or has
     no letter gets "und" and score 0, as does every text if none is labelled. Repeated
     rows are answered each; an empty table gives no rows.
     """
