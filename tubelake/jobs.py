@@ -113,6 +113,7 @@ def extract_comments(spark: SparkSession, root: str, folder: str | None = None)
 
 
 def extract_comment_replies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Flatten the landed reply pages of comment threads into reply rows."""
     return _extract(spark, root, "replies", folder, "reply_pages")
 
 

@@ -72,11 +72,11 @@ CHANNEL_VIEWS_BY_MONTH_SQL = """
 WITH p AS (SELECT Channel_id, fetched_at AT TIME ZONE 'UTC' AS t, arg_max(Channel_views, load_id) AS v FROM channel_details GROUP BY ALL),
 months AS (SELECT unnest(generate_series(date_trunc('month', min(t)), max(t) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS m FROM p),
 ends AS (SELECT Channel_id, min(t) AS first, max(t) AS last FROM p GROUP BY Channel_id),
-at AS (SELECT e.Channel_id, m,
+sides AS (SELECT e.Channel_id, m,
               (SELECT arg_max(struct_pack(t := epoch_us(t), v := v), t) FROM p WHERE p.Channel_id = e.Channel_id AND t <= m) AS a,
               (SELECT arg_min(struct_pack(t := epoch_us(t), v := v), t) FROM p WHERE p.Channel_id = e.Channel_id AND t >= m) AS b
        FROM ends e JOIN months ON m BETWEEN first AND last),
-x AS (SELECT Channel_id, m, CASE WHEN b.t = a.t THEN a.v ELSE a.v + (b.v - a.v) * ((epoch_us(m) - a.t) / (b.t - a.t)) END AS v FROM at)
+x AS (SELECT Channel_id, m, CASE WHEN b.t = a.t THEN a.v ELSE a.v + (b.v - a.v) * ((epoch_us(m) - a.t) / (b.t - a.t)) END AS v FROM sides)
 SELECT s.Channel_id, CAST(s.m AS DATE) AS month, CAST(s.v AS DOUBLE) AS views_at_start, CAST(e.v AS DOUBLE) AS views_at_end
 FROM x s JOIN x e ON s.Channel_id = e.Channel_id AND e.m = s.m + INTERVAL 1 MONTH
 """
