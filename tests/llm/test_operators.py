@@ -172,6 +172,45 @@ def test_language_model_has_exact_base_scores_and_beats_them(spark, texts, monke
     assert model > base
 
 
+def _mean(count):
+    """The count that a power of two stands for."""
+    low = 1 << (count.bit_length() - 1) if count else 0
+    return (low + 2 * low - 1) / 2 if count else 0.0
+
+
+@pytest.mark.parametrize("bits", [28, 15])
+def test_language_model_keeps_every_pair_whatever_the_filter_holds(spark, monkeypatch, bits):
+    monkeypatch.setattr(language_model, "FILTER_BITS", bits)
+    r = random.Random(6)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(r.choice(words[:r.choice([20, 400])]) for _ in range(r.randint(0, 60))) for _ in range(400)]
+    tokens = {i: [None, *t.split(), None] for i, t in enumerate(texts)}
+    learned = [t for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    counts, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    total, error, sizes = sum(counts.values()) + len(counts) + 1, [], []
+    for row in language_model.score_texts(_docs(spark, texts)).collect():
+        own = tokens[row["doc_id"]]
+        expected = 0.0
+        for before, word in zip(own, own[1:]):
+            alone, seen = (_mean(counts[word]) + 1) / total, _mean(counts[before])
+            expected += math.log10(0.5 * min(_mean(pairs[before, word]), seen) / seen + 0.5 * alone if seen else alone)
+        error.append(abs(row["score"] - expected))
+        sizes.append(-expected)
+    # The filter takes a few absent pairs for present ones.
+    assert sum(error) < 0.03 * sum(sizes)
+
+
+def test_prose_is_likelier_than_random_letters(spark):
+    r = random.Random(9)
+    words = ["the", "harbour", "was", "quiet", "and", "old", "boats", "came", "home", "late", "in", "autumn"]
+    prose = [" ".join(r.choice(words) for _ in range(30)) for _ in range(300)]
+    noise = [" ".join("".join(r.choice("bcdfgxyz") for _ in range(6)) for _ in range(30)) for _ in range(300)]
+    # Only held-out documents are noise, so none of its words is known.
+    texts = [noise[i] if zlib.crc32(str(i).encode()) % 7 == 2 and i % 2 else prose[i] for i in range(300)]
+    found = {x["doc_id"]: x["score"] for x in language_model.score_texts(_docs(spark, texts)).collect()}
+    assert max(s for i, s in found.items() if texts[i] == noise[i]) < min(s for i, s in found.items() if texts[i] == prose[i])
+
+
 def test_exact_personal_data_matches_plain_patterns():
     patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+",
                 r"\+[0-9][\x20().0-9-]+[0-9]")
