@@ -235,6 +235,23 @@ def test_added_personal_data_is_precise_on_unseen_examples():
     assert y[chosen].mean() > 0.97 and chosen[y == 1].mean() > 0.9
 
 
+def test_dates_years_and_logs_are_not_personal():
+    r, selector = random.Random(12), personal_data.train_selector()
+
+    def day():
+        return f"{r.randint(1950, 2030)}-{r.randint(1, 12):02}-{r.randint(1, 28):02}"
+
+    def hour():
+        return f"{r.randint(0, 23):02}:{r.randint(0, 59):02}"
+    # Made-up lines, worded unlike those that the trees learn from.
+    lines = {"time": lambda: f"The meeting moved to {day()} {hour()} because of the storm", "years": lambda: "Floods: " + " ".join(str(r.randint(1900, 2030)) for _ in range(4)),
+             "log": lambda: f"{day()} {hour()}:{r.randint(0, 59):02} WARN worker {r.randint(1, 99)} restarted", "place": lambda: f"anchored near {r.uniform(10, 80):.4f} {r.uniform(10, 99):.4f} overnight"}
+    for name, line in lines.items():
+        # Years whose digits happen to pass as a card number are found by the exact format, not added.
+        found = [t for t in (line() for _ in range(300)) if personal_data.find_spans(t, *selector)[1]]
+        assert len(found) <= 3, (name, found[:3])
+
+
 @pytest.mark.parametrize("text, numbers", [
     # Made-up numbers.
     ("212-555-1234 646-555-9876", ["212-555-1234", "646-555-9876"]),

@@ -93,6 +93,11 @@ _NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9]\)?([ ./_-]{1,2})\(?$"), re.co
 _REACH = 48  # no number with its separators is longer
 
 
+# A calendar date, year first or last, and the minutes of a time whose hour stands before.
+_DATE = re.compile(r"(?<![0-9])((19|20)[0-9]{2}([-/. ])[01]?[0-9]\3[0-3]?[0-9]|[0-3]?[0-9]([-/. ])[0-3]?[0-9]\4(19|20)[0-9]{2})(?![0-9])")
+_TIME = re.compile(r":[0-5][0-9](?![0-9])")
+
+
 def _joint(found: re.Match | None) -> int:
     """How a number is joined to the next: 0 for not at all, 1 by a space, 2 by a mark."""
     return 0 if not found else 1 if found[1].isspace() else 2
@@ -105,6 +110,7 @@ def _features(text: str, kind: int, start: int, end: int) -> list[float]:
             luhn(digits) if digits else 0, found.count("("), found.count("/"), found.count("."), found.count(":"),
             len(groups[-1]) if groups else 0, _joint(_NUMBER_BEFORE.search(before)), _joint(_NUMBER_AFTER.match(text, end)), before[-1:] == "(",
             bool(re.search(r"\bat\b", found)), before[-1:].isalpha(), text[end:end + 1].isalpha(),
+            sum(len(g) == 4 and g[:2] in ("19", "20") for g in groups), bool(_DATE.search(before[-12:] + found)), bool(_TIME.match(text, end)),
             *(bool(h.search(before)) for h in _HINTS)]
 
 
@@ -135,6 +141,10 @@ def candidates(text: str, taken: list[Span]) -> list[Span]:
     return list(dict.fromkeys(out))
 
 
+# Parts of dates and times in the lines below: least, most, digits.
+_RANGES = {"y": (1900, 2099, 4), "m": (1, 12, 2), "d": (1, 31, 2), "h": (0, 23, 2), "n": (0, 59, 2)}
+
+
 def _examples(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of candidates in made-up lines. <> marks what is personal (1); other candidates, parts of it included, only look alike (0)."""
     templates = (
@@ -150,12 +160,21 @@ def _examples(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         "dated {2}/{2}/20{2}", "part {4} {4} {3}", "invoice no. {4}/{4}/{2}", "total {3} {3} {3}",
         "ref {3}{4}", "serial {4}-{4}-{4}-{4}", "{w} {5}{4} {w}", "years 19{2} 19{2} 20{2}",
         "look at {w} dot {w} and", "at {w}. {w} the", "at {2}:{2}:{2}:{2}", "{4} {3} {2}", "{2} {2} {2} {2}",
-        "ids {6} {6} {6}", "{w} {4}{4}{2} {w}")
+        "ids {6} {6} {6}", "{w} {4}{4}{2} {w}",
+        # Dates with times, log lines, years, coordinates, scores and amounts.
+        "{y}-{m}-{d} {h}:{n}", "{y}-{m}-{d} {h}:{n}:{n}", "{y}/{m}/{d} {h}:{n} {w}", "{d}.{m}.{y} {h}:{n}", "{d}/{m}/{y} {h}:{n}", "[{y}-{m}-{d} {h}:{n}:{n}.{3}] {w} {2}",
+        "{y}-{m}-{d} {y}-{m}-{d}", "{d}.{m}.{y} {d}.{m}.{y}", "{y}-{m}-{d} {h}.{n}", "{y} {m} {d} {h} {n}",
+        "{y} {y} {y}", "{y} {y} {y} {y}", "{y}-{y} {y}-{y}", "in {y} {y} {y} {y} {y}", "{y}/{y}/{y}",
+        "at {2}.{4} {2}.{4}", "{2}.{6} {3}.{6}", "-{2}.{5} {2}.{5}", "scores {2}-{2} {2}-{2} {2}-{2}", "{1}-{1} {1}-{1} {1}-{1} {1}-{1} {1}-{1}", "won {2} {2} {3} {2} {2}",
+        "{y}-{m}-{d} <{3}-{3}-{4}>", "since {y} <({3}) {3}-{4}>")
     rng = np.random.default_rng(seed)
 
     def fill(m: re.Match) -> str:
         if m[1].isdigit():
             return "".join(map(str, rng.integers(0, 10, int(m[1]))))
+        if m[1] in _RANGES:
+            low, high, width = _RANGES[m[1]]
+            return f"{rng.integers(low, high + 1):0{width}d}"
         if m[1] == "c":  # a number with a right check digit
             number = "".join(map(str, rng.integers(1, 10, 15)))
             return next(number + d for d in "0123456789" if luhn(number + d))
@@ -175,7 +194,7 @@ def _examples(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def train_selector(rows: int = 6000, precision: float = PRECISION) -> tuple[Forest, np.ndarray]:
+def train_selector(rows: int = 9000, precision: float = PRECISION) -> tuple[Forest, np.ndarray]:
     """The trees, and per kind the least threshold from which on held-out examples reach `precision`."""
     model = train(*_examples(rows, 1))
     x, y = _examples(rows // 2, 2)
