@@ -75,6 +75,20 @@ def test_nulls_repeated_rows_and_clashing_columns(spark, labels, name):
     assert found == len(rows) if name in ONE_ROW_EACH else found <= len(rows)
 
 
+HELPERS = ["_hash", "_source", "_prefix", "_row", "_gone", "_removed_id", "_removed_row", "_kept", "_whole", "_include", "row", "node"]
+
+
+@pytest.mark.parametrize("stage", ["line dedup", "near duplicates", "source mix"])
+def test_stages_keep_columns_named_like_their_own(spark, stage):
+    rows = [(i, f"text {i} has words of its own, such as {i * 7919}", "en", f"s{i % 2}", 9) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
+        .select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in HELPERS], F.lit(-1).alias("copies"))
+    found = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert found.columns == docs.columns
+    got = found.collect()
+    assert len(got) > 5 and all(r[c] == f"{c} {r['doc_id']}" for r in got for c in HELPERS)
+
+
 @pytest.mark.parametrize("wide_key", [3, 5000])
 def test_repeated_passages_match_a_direct_search(spark, texts, wide_key):
     length, seen, expected = 20, set(), {}

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubelake.llm.columns import set_apart
 from tubelake.llm.components import components, spanning_links
 from tubelake.llm.membership import Membership
 from tubelake.llm.row_keys import with_row_keys
@@ -250,6 +251,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col:
     given, is set to the new number of characters. Only documents that may have
     such lines are shuffled.
     """
+    return set_apart(docs, [id_col, text_col, length_col], lambda rows: _drop_lines(rows, similarity, id_col, text_col, length_col))
+
+
+def _drop_lines(docs: DataFrame, similarity: float, id_col: str, text_col: str, length_col: str | None) -> DataFrame:
     columns, schema = docs.columns, docs.schema
     docs = with_row_keys(docs, id_col, text_col, "_row")
     removed = repeated_lines(docs, similarity, id_col, text_col, "_row") \

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tubelake.llm.columns import set_apart
 from tubelake.runtime import shared_dir
 
 BUCKET_BITS = 12
@@ -136,9 +137,14 @@ def take_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)
                    source_col: str = "source") -> DataFrame:
     """The documents that `mix_sources` takes, all columns kept, with `copies`: how often the mix holds each.
 
-    Decided in place from the id and source, so that no text is shuffled.
+    Decided in place from the id and source, so that no text is shuffled. A null text has no
+    words, but is taken like any other; a null source is a source of its own. Rows that repeat
+    an id are taken together. A column `copies` of the input is replaced. An empty table stays empty.
     """
     plan = _plan(_sized(docs, id_col, text_col, source_col), weights, share, max_repeats) \
         .withColumnsRenamed({"source_size": "_source_size", "target": "_target"})
-    return docs.withColumn("_hash", _hash(id_col)).join(plan, F.col(source_col).eqNullSafe(F.col("_source"))) \
-        .select(*docs.columns, _copies().alias("copies")).where("copies > 0")
+
+    def take(docs: DataFrame) -> DataFrame:
+        return docs.withColumn("_hash", _hash(id_col)).join(plan, F.col(source_col).eqNullSafe(F.col("_source"))) \
+            .select(*docs.columns, _copies().alias("copies")).where("copies > 0")
+    return set_apart(docs.drop("copies"), [id_col, source_col], take)

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubelake.llm.columns import set_apart
 from tubelake.llm.components import components, spanning_links
 from tubelake.llm.texts import blocks, mix, whole_groups
 from tubelake.runtime import shared_dir
@@ -239,4 +240,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, i
     """
     groups = simhash_groups(docs, shingle, distance, id_col, text_col)
     kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+    return set_apart(docs, [id_col], lambda rows: rows.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi"))
