@@ -346,6 +346,29 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(_docs(spark, texts), benchmark).collect()) == [2, 3, 4]
 
 
+def _best_overlap(text: str, item: str) -> float:
+    """Share of equal words in the best pair of windows, by trying all of them."""
+    a, b = text.split(), item.split()
+    width = min(decontamination.WINDOW, len(b))
+    return max((sum(x == y for x, y in zip(a[i:i + width], b[j:j + width])) / width
+                for i in range(len(a) - width + 1) for j in range(len(b) - width + 1)), default=0)
+
+
+def test_benchmark_overlaps_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(5)
+    items = [" ".join(rng.choice("abcdefghijklmnopqrst") * 2 for _ in range(n)) for n in [*range(1, 20), *range(1, 20)]]
+    texts = []
+    for item in items:
+        for replaced in range(4):
+            words = item.split()
+            for k in rng.sample(range(len(words)), min(replaced, len(words))):
+                words[k] = "other"
+            texts.append(" ".join(["before", *words, "after"]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_overlaps(_docs(spark, texts), benchmark).collect()}
+    assert found == {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if _best_overlap(text, item) >= decontamination.SIMILARITY}
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark):
     docs = _docs(spark, ["w " * (i % 9 + 1) for i in range(3000)])
     rows = mixing.mix_sources(docs).collect()

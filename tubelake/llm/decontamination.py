@@ -3,13 +3,15 @@
 Spaced seeds: a mask selects some of the words at a position and ignores the
 others, so a seed still hits when an ignored word was replaced. Every position
 of every document is looked up among the benchmark's seeds; around each hit,
-document and benchmark item are compared word by word.
+document and benchmark item are compared word by word. Short items have masks
+of their own, which leave no allowed replacement unseen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -44,23 +46,38 @@ def _seeds(words: np.ndarray, first: np.ndarray, mask: tuple[int, ...]) -> tuple
     return at, mix(total)
 
 
+def short_masks(n: int, similarity: float) -> list[tuple[int, ...]]:
+    """Masks over an item of `n` words; one of them misses every replaced word that `similarity` allows, wherever they are.
+
+    The words are dealt into two parts more than may be replaced. Each mask leaves out as many
+    parts as words may be replaced, so it keeps at least two of them.
+    """
+    replaced = n - ceil(similarity * n)
+    parts = replaced + 2
+    return sorted({tuple(o for o in range(n) if o % parts in kept) for kept in combinations(range(parts), parts - replaced)})
+
+
 class _Benchmark:
     """Seeds of one block of benchmark items, sorted, with a bitmap in front of them."""
 
-    def __init__(self, ids: list, texts: list[bytes]):
+    def __init__(self, ids: list, texts: list[bytes], similarity: float):
         self.ids = ids
         self.words, self.first = _words(Texts(pa.array(texts, pa.large_binary())))
         lengths = np.diff(self.first)
-        # Items too short for a mask are sought word for word.
-        self.masks = [*MASKS, *(tuple(range(n)) for n in range(1, max(m[-1] for m in MASKS) + 1))]
-        found = []
-        for i, mask in enumerate(self.masks):
+        found = {mask: [] for mask in MASKS}
+        for mask in MASKS:
             at, seed = _seeds(self.words, self.first, mask)
-            if i >= len(MASKS):
-                whole = lengths[row_of(self.first)[at]] == len(mask)
-                at, seed = at[whole], seed[whole]
-            found.append((at, seed))
-        self.masks = [m for m, (at, _) in zip(self.masks, found) if len(at)]
+            long = lengths[row_of(self.first)[at]] >= WINDOW
+            found[mask].append((at[long], seed[long]))
+        for n in range(1, WINDOW):
+            if (lengths == n).any():
+                for mask in short_masks(n, similarity):
+                    at, seed = _seeds(self.words, self.first, mask)
+                    item = row_of(self.first)[at]
+                    whole = (lengths[item] == n) & (at == self.first[item])
+                    found.setdefault(mask, []).append((at[whole], seed[whole]))
+        self.masks = [mask for mask, parts in found.items() if any(len(at) for at, _ in parts)]
+        found = [part for parts in found.values() for part in parts]
         at, seed = (np.concatenate([f[k] for f in found]) for k in (0, 1))
         order = np.argsort(seed, kind="stable")
         self.at, self.seeds = at[order], seed[order]
@@ -97,14 +114,14 @@ class _Benchmark:
             yield d, i, -start, width, same
 
 
-def _benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[_Benchmark]:
+def _benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, similarity: float) -> Iterator[_Benchmark]:
     """The benchmark in blocks of about BLOCK_BYTES of text, so that what tasks hold has a bound."""
     rows = benchmark.select(F.col(item_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     n = ceil(size / BLOCK_BYTES)
     for i in range(n):
         items = rows.where(F.pmod(F.xxhash64("text"), F.lit(n)) == i).orderBy("id", "text").toPandas()
-        yield _Benchmark(items["id"].tolist(), [bytes(t) for t in items["text"]])
+        yield _Benchmark(items["id"].tolist(), [bytes(t) for t in items["text"]], similarity)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
@@ -134,14 +151,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
     from pyspark.sql.pandas.types import to_arrow_type
     item_arrow = to_arrow_type(benchmark.schema[item_col].dataType)
     context = docs.sparkSession.sparkContext
-    parts = [texts.mapInArrow(search(context.broadcast(b)), schema) for b in _benchmark_blocks(benchmark, item_col, item_text_col)]
+    parts = [texts.mapInArrow(search(context.broadcast(b)), schema) for b in _benchmark_blocks(benchmark, item_col, item_text_col, similarity)]
     out = reduce(DataFrame.unionByName, parts) if parts else docs.sparkSession.createDataFrame([], schema)
     return out.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The documents that overlap no benchmark item, all columns kept; decided in place, so that no text is shuffled."""
+    """The documents that overlap no benchmark item, all columns kept; decided in place, so that no text is shuffled.
+
+    Documents with a null or empty text stay, repeated rows stay or go together, and an empty benchmark drops nothing.
+    """
     def clean(known) -> Callable:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, text_col):
@@ -150,6 +170,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
                 yield block.filter(pa.array(keep))
         return run
 
-    for block in _benchmark_blocks(benchmark, item_col, item_text_col):
+    for block in _benchmark_blocks(benchmark, item_col, item_text_col, similarity):
         docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
     return docs
