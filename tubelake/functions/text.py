@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import html
 import unicodedata
+from collections import Counter
 
 import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType
 
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -28,13 +29,18 @@ def _unescape(text: pd.Series) -> pd.Series:
     return text.map(lambda t: None if t is None else html.unescape(t))
 
 
+def _split(text: str | None) -> list[str]:
+    return [] if text is None else [w.casefold() for w in _WORD.findall(unicodedata.normalize("NFC", text))]
+
+
 @pandas_udf(ArrayType(StringType()))
 def _words(text: pd.Series) -> pd.Series:
-    def split(t):
-        if t is None:
-            return []
-        return [w.casefold() for w in _WORD.findall(unicodedata.normalize("NFC", t))]
-    return text.map(split)
+    return text.map(_split)
+
+
+@pandas_udf(MapType(StringType(), LongType()))
+def _word_counts(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: dict(Counter(_split(t))))
 
 
 @pandas_udf(ArrayType(StringType()))
@@ -70,6 +76,11 @@ def words(text: Column) -> Column:
     return _words(text)
 
 
+def word_counts(text: Column) -> Column:
+    """The distinct `words` of a text, each with its number of occurrences."""
+    return _word_counts(text)
+
+
 def hashtags(text: Column) -> Column:
     """Lower-cased hashtags without '#', in order of appearance."""
     return _hashtags(text)

@@ -10,12 +10,14 @@ folder under the shared checkpoint folder. They return what they wrote, read bac
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubelake.operators import sketches
 from tubelake.operators.snapshots import latest
-from tubelake.plans import catalogue, comments, harvest, history, listings, reports, timeline
+from tubelake.plans import catalogue, comments, discussion, erasure, harvest, history, listings, reports, search, timeline
 from tubelake.runtime import TABLES, new_run_dir, read_table
 from tubelake.sinks import lake
 from tubelake.sinks.records import cells, record_columns, typed_table
@@ -31,6 +33,7 @@ STOPPED_LANDED_LOAD = 18
 EXTRACTORS = {"channels": (ex.extract_channels, "channel_details"), "playlists": (ex.extract_playlists, "playlist_details"),
               "listings": (ex.extract_playlist_video_ids, "playlist_items"), "videos": (ex.extract_videos, "videos"),
               "comments": (ex.extract_comments, "video_comments"), "replies": (ex.extract_replies, "comment_replies")}
+SEARCHES = ("live stream", "behind the scenes", "full episode")
 WAREHOUSE_ENTITIES = ("channels", "playlists", "videos", "comments")
 
 
@@ -508,6 +511,11 @@ def plan_channel_requests(spark: SparkSession, root: str) -> DataFrame:
     return harvest.plan_channel_requests(_t(spark, root, "tracked_channels"))
 
 
+def plan_full_harvest(spark: SparkSession, root: str) -> DataFrame:
+    return harvest.plan_full_harvest(_t(spark, root, "tracked_channels"), _t(spark, root, "channel_details"),
+                                     _t(spark, root, "playlist_items"), _t(spark, root, "videos"))
+
+
 def resume_stopped_harvest(spark: SparkSession, root: str) -> DataFrame:
     return harvest.resume_stopped_harvest(_t(spark, root, "api_pages"), _t(spark, root, "harvest_loads"))
 
@@ -526,12 +534,52 @@ def comment_edit_latency(spark: SparkSession, root: str) -> DataFrame:
     return comments.comment_edit_latency(_t(spark, root, "video_comments"), _t(spark, root, "videos"))
 
 
+def _landed(spark: SparkSession, root: str, entity: str, source: str = "api_pages") -> DataFrame:
+    """The rows of an entity in landed pages; their bodies are read once."""
+    pages = _t(spark, root, source)
+    return EXTRACTORS[entity][0](pages, parsed=_stored(spark, ex.parse_pages(pages, entity), f"{entity}_pages")).rows
+
+
 def creator_reply_rate(spark: SparkSession, root: str) -> DataFrame:
     """How often and how fast channels answer the comment threads on their videos, from landed pages."""
-    def rows(entity: str, source: str) -> DataFrame:
-        pages = _t(spark, root, source)
-        return EXTRACTORS[entity][0](pages, parsed=_stored(spark, ex.parse_pages(pages, entity), f"{entity}_pages")).rows
-    return comments.creator_reply_rate(rows("comments", "api_pages"), rows("videos", "api_pages"), rows("replies", "reply_pages"))
+    return comments.creator_reply_rate(_landed(spark, root, "comments"), _landed(spark, root, "videos"), _landed(spark, root, "replies", "reply_pages"))
+
+
+def discussion_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of commenters by the replies they draw, from landed comment and reply pages."""
+    return discussion.discussion_leaders(discussion.reply_links(_landed(spark, root, "comments"), _landed(spark, root, "replies", "reply_pages")))
+
+
+def erase_authors(spark: SparkSession, root: str, authors: Sequence[str] | None = None, folder: str | None = None) -> DataFrame:
+    """Write the comment table and the raw pages without what `authors` wrote (default: the top commenters), and report every row left.
+
+    `folder` must be new. It then holds the three tables under their names, so that other
+    jobs can run on it. The old tables stay; whoever owns them deletes them.
+    """
+    if authors is None:
+        # As many as the report of top commenters has rows.
+        authors = [r["author_channel_id"] for r in top_commenters(spark, root).select("author_channel_id").collect()]
+    out = _folder(spark, "erased", folder)
+    none = F.lit(None).cast("bigint")
+    erased = {"video_comments": erasure.erase_from_comments(_t(spark, root, "video_comments"), authors),
+              **{name: erasure.erase_from_pages(_t(spark, root, name), authors) for name in ("api_pages", "reply_pages")}}
+    report = None
+    for name, rows in erased.items():
+        rows.write.parquet(f"{out}/{name}.parquet")
+        left = spark.read.schema(rows.schema).parquet(f"{out}/{name}.parquet")
+        counts = [none.alias("items_removed"), none.alias("items_left")] if name == "video_comments" else ["items_removed", "items_left"]
+        part = left.select(F.lit(name).alias("table_name"), "load_id",
+                           F.col("comment_id" if name == "video_comments" else "page_id").cast("string").alias("record_id"), *counts)
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def search_catalogue(spark: SparkSession, root: str, folder: str | None = None, queries: Sequence[str] = SEARCHES, k: int = 10) -> DataFrame:
+    """The best matches for each query among all videos, channels and comments; `folder` keeps the word index for later searches."""
+    index = search.WordIndex(spark, f"{_folder(spark, 'search', folder)}/words")
+    if not index.exists():
+        index.build(_stored(spark, search.catalogue_texts(*[_t(spark, root, t) for t in ("videos", "channel_details", "video_comments")]), "texts"))
+    return index.search(queries, k)
 
 
 def edited_comments(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,19 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     out = joined.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("bigint"))
     return out.drop("_mid", "_pid", "_local", "_count", "_first", "_offset")
 
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add `name`: the sum of `value` over all rows that come before a row by `order`, which must tell all rows apart.
+
+    Works like `number_rows`: sums within range partitions, and a table of one sum per partition.
+    """
+    shared_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = (Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid").agg(F.sum(value).alias("_sum")) \
+        .select("_pid", F.coalesce(F.sum("_sum").over(Window.orderBy("_pid").rowsBetween(*earlier)), F.lit(0)).alias("_offset"))
+    within = F.coalesce(F.sum(value).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(*earlier)), F.lit(0))
+    return ranged.withColumn(name, within).join(offsets, "_pid") \
+        .withColumn(name, (F.col(name) + F.col("_offset")).cast("bigint")).drop("_pid", "_offset")

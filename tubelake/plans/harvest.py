@@ -14,13 +14,17 @@ import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubelake.functions.parse import clean_channel_id, is_channel_id, utc_instant
-from tubelake.operators.numbering import number_rows
+from tubelake.operators.numbering import number_rows, running_total
+from tubelake.operators.skew import salted_lookup
+from tubelake.operators.snapshots import latest_snapshot
+from tubelake.plans.listings import BATCH_VIDEO_REQUESTS_SQL, batch_video_requests, chain_links
 from tubelake.runtime import shared_dir
 from tubelake.sources.extract import CHANNEL_ITEM, page_items
 from tubelake.sources.pages import land_pages
@@ -55,6 +59,38 @@ def plan_channel_requests(tracked: DataFrame, as_of: str = "2026-03-30T00:00:00Z
                           .alias("request_key"), F.size("_ids").cast("int").alias("id_count"))
 
 
+def plan_full_harvest(tracked: DataFrame, channels: DataFrame, items: DataFrame, videos: DataFrame,
+                      as_of: str = "2026-03-30T00:00:00Z", per_day: int = 10_000) -> DataFrame:
+    """Every request of the next full harvest, numbered in sending order and spread over days of `per_day` requests.
+
+    Sizes come from what earlier loads saw: a playlist takes a request per page of its last
+    listing, a video's comments one per page of its last comment count. Each needs at least one.
+    """
+    batches = plan_channel_requests(tracked, as_of)
+    ids = batches.select(F.explode(F.split("request_key", ",")).alias("Channel_id"))
+    uploads = latest_snapshot(channels.select("Channel_id", "load_id", "playlists_id"), "Channel_id").join(ids, "Channel_id", "left_semi") \
+        .where("playlists_id is not null").select(F.col("playlists_id").alias("playlist_id")).distinct()
+    newest = items.groupBy("playlist_id").agg(F.max("load_id").alias("_newest")).join(uploads, "playlist_id", "left_semi")
+    # The longest listing may hold a large share of all entries.
+    listed = salted_lookup(items, newest, "playlist_id", F.col("video_id")).where("load_id = _newest").drop("_newest")
+    counts = videos.groupBy("video_id").agg(F.max_by("commentCount", "load_id").alias("_size")).where("_size is not null")
+
+    def requests(place: int, resource: str, keys: DataFrame, key: str, size: str | None = None) -> DataFrame:
+        pages = F.greatest(F.ceil(F.coalesce(F.col(size), F.lit(0)) / PAGE_SIZE[resource]), F.lit(1)) if size else F.lit(1)
+        return keys.select(F.lit(place).alias("_place"), F.lit(resource).alias("resource"), F.col(key).alias("request_key"), pages.cast("bigint").alias("requests"))
+
+    entries = listed.groupBy("playlist_id").agg(F.count("*").alias("_size"))
+    parts = [requests(0, "channels", batches, "request_key"),
+             requests(1, "playlists", ids, "Channel_id"),
+             requests(2, "playlistItems", uploads.join(entries, "playlist_id", "left"), "playlist_id", "_size"),
+             requests(3, "videos", batch_video_requests(listed).select("request_key").distinct(), "request_key"),
+             requests(4, "commentThreads", listed.select("video_id").distinct().join(counts, "video_id"), "video_id", "_size")]
+    planned = running_total(reduce(DataFrame.unionByName, parts), [F.col("_place").asc(), F.col("request_key").asc()], "requests", "first_request")
+    day = lambda number: F.floor(number / per_day).cast("bigint")
+    return planned.select("resource", "request_key", "requests", "first_request", day(F.col("first_request")).alias("first_day"),
+                          day(F.col("first_request") + F.col("requests") - 1).alias("last_day"))
+
+
 def resume_stopped_harvest(pages: DataFrame, loads: DataFrame) -> DataFrame:
     """Next page to fetch for every listing or comment chain a stopped load left open."""
     stopped = loads.where(F.col("status") == "stopped").select("load_id")
@@ -94,8 +130,6 @@ PAGE_ROW = "resource string, request_key string, page_no int, body string, fetch
 def replay_fetch(landed_pages: DataFrame) -> Fetch:
     """Answer requests from landed pages: the pages reachable from page 0 by tokens,
     from the newest load that landed page 0 of the chain."""
-    from tubelake.plans.listings import chain_links
-
     landed = land_pages(landed_pages).pages
     newest = landed.where(F.col("page_no") == 0).groupBy("resource", "request_key") \
         .agg(F.max("load_id").alias("load_id"))
@@ -231,3 +265,21 @@ n AS (SELECT clean, row_number() OVER (ORDER BY e) - 1 AS i FROM ids)
 SELECT i // 50 AS batch_no, string_agg(clean, ',' ORDER BY i) AS request_key, CAST(count(*) AS INTEGER) AS id_count
 FROM n GROUP BY i // 50
 """
+
+PLAN_FULL_HARVEST_SQL = f"""
+WITH ch AS ({PLAN_CHANNEL_REQUESTS_SQL}),
+ids AS (SELECT unnest(string_split(request_key, ',')) AS id FROM ch),
+up AS (SELECT DISTINCT p AS playlist_id FROM (SELECT Channel_id, arg_max(playlists_id, load_id) AS p FROM channel_details GROUP BY 1)
+       WHERE Channel_id IN (SELECT id FROM ids) AND p IS NOT NULL),
+newest AS (SELECT playlist_id, max(load_id) AS load_id FROM playlist_items WHERE playlist_id IN (SELECT playlist_id FROM up) GROUP BY 1),
+li AS (SELECT i.* FROM playlist_items i JOIN newest USING (playlist_id, load_id)),
+vb AS (SELECT DISTINCT request_key FROM ({BATCH_VIDEO_REQUESTS_SQL}) JOIN newest USING (playlist_id, load_id)),
+cc AS (SELECT video_id, arg_max(struct_pack(c := commentCount), load_id).c AS n FROM videos GROUP BY 1),
+r AS (SELECT 0 AS place, 'channels' AS resource, request_key, 1 AS requests FROM ch
+      UNION ALL SELECT 1, 'playlists', id, 1 FROM ids
+      UNION ALL SELECT 2, 'playlistItems', playlist_id, greatest(1, (count(load_id) + 49) // 50) FROM up LEFT JOIN li USING (playlist_id) GROUP BY playlist_id
+      UNION ALL SELECT 3, 'videos', request_key, 1 FROM vb
+      UNION ALL SELECT 4, 'commentThreads', video_id, greatest(1, (n + 99) // 100) FROM cc WHERE n IS NOT NULL AND video_id IN (SELECT video_id FROM li)),
+s AS (SELECT *, CAST(sum(requests) OVER (ORDER BY place, request_key) - requests AS BIGINT) AS first_request FROM r)
+SELECT resource, request_key, requests, first_request, first_request // 10000 AS first_day, (first_request + requests - 1) // 10000 AS last_day FROM s
+"""

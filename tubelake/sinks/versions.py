@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +43,16 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.state()["version"] > 0
 
-    def replace(self, rows: DataFrame, splits: Iterable[int] = ()) -> None:
-        """Makes `rows` the whole content of the splits they belong to; of `splits`, those without rows become empty."""
+    def replace(self, rows: DataFrame, splits: Iterable[int] = (), sort: Sequence[str] = ()) -> None:
+        """Makes `rows` the whole content of the splits they belong to; of `splits`, those without rows become empty.
+
+        With `sort`, files are sorted by these columns, so that filters on them skip parts of a file.
+        """
         state, run = self.state(), uuid.uuid4().hex
-        (rows.withColumn("run", F.lit(run)).hint("rebalance", self.split).write.mode("append")
-         .partitionBy(self.split, "run").parquet(self.data))
+        placed = rows.withColumn("run", F.lit(run)).hint("rebalance", self.split)
+        if sort:
+            placed = placed.sortWithinPartitions(self.split, "run", *sort)
+        placed.write.mode("append").partitionBy(self.split, "run").parquet(self.data)
         runs = {str(s): None for s in splits} | {str(s): run for s in self._written(run)}
         schema = state["schema"] or rows.schema.json()
         self._commit(state | {"version": state["version"] + 1, "schema": schema, "runs": state["runs"] | runs})

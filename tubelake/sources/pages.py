@@ -10,6 +10,7 @@ carries page bodies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -32,14 +33,14 @@ class Landing:
     quarantine: DataFrame
 
 
-def page_facts(pages: DataFrame, item_type: str | None = None) -> DataFrame:
-    """Page rows without their bodies: reason (null when usable), item count and next token.
+def page_facts(pages: DataFrame, item_type: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Page rows without their bodies (unless `keep` names them): reason (null when usable), item count and next token.
 
     With an `item_type` also the array `items`, each element read by itself: one that isn't
     an object is null and spoils no other. Every body is parsed once.
     """
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{_END}"]')))
-    keys = ["page_id", *PAGE_KEY, "fetched_at"]
+    keys = ["page_id", *PAGE_KEY, "fetched_at", *keep]
     rows = pages.select(*keys, parsed.alias("_body")).select(
         *keys, (F.try_variant_get("_body", "$[1]", "string") == _END).alias("_single"),
         F.try_variant_get("_body", "$[0]", f"struct<error: variant, nextPageToken: string, items: array<{item_type or 'variant'}>>").alias("_page"))
