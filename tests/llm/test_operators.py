@@ -346,6 +346,45 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(_docs(spark, texts), benchmark).collect()) == [2, 3, 4]
 
 
+def _weight(groups: list[tuple[float, int, float]]) -> float:
+    """The parents' weight for groups of (good, n, parent rate)."""
+    excess = sum(n * (g / n - p) ** 2 for g, n, p in groups) - sum(p * (1 - p) for _, _, p in groups)
+    return min(max(sum(n * p * (1 - p) for _, n, p in groups) / excess - 1, 1), 1e6) if excess > 0 else 1e6
+
+
+def test_site_rates_shrink_toward_their_parents_and_leave_the_document_out(spark):
+    rng = random.Random(8)
+    rows, labels = [], []
+    for i in range(600):
+        site = None if i % 50 == 0 else "good" if i % 3 else "bad"
+        fine = rng.random() < {"good": 0.95, "bad": 0.1, None: 0.5}[site]
+        words = "river garden morning letter window" if fine else "win cash prize click now"
+        rows.append((i, " ".join(rng.choice(words.split()) for _ in range(12)), f"l{i % 7 % 2}", site))
+        if i % 2:
+            labels.append((i, int(fine)))
+    rows.append((600, "river cash", "rare", "lonely"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = site_quality.site_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"), F.col("quality") == 1).collect()
+    assert len(got) == len(rows)
+
+    sites, sections = {}, {}
+    for r in got:
+        for groups, key in ((sites, r["site"]), (sections, (r["site"], r["section"]))):
+            g, n = groups.get(key, (0, 0))
+            groups[key] = (g + r["evidence"], n + 1)
+    whole, count = sum(g for g, _ in sites.values()), len(got)
+    a = _weight([(g, n, whole / count) for g, n in sites.values()])
+    rate = {s: (g + a * whole / count) / (n + a) for s, (g, n) in sites.items()}
+    b = _weight([(g, n, rate[s]) for (s, _), (g, n) in sections.items()])
+    for r in got:
+        (g, n), (sg, sn), e = sites[r["site"]], sections[r["site"], r["section"]], r["evidence"]
+        site = (g - e + a * (whole - e) / (count - 1)) / (n - 1 + a)
+        assert r["site_rate"] == pytest.approx(site, rel=1e-6)
+        assert r["section_rate"] == pytest.approx((sg - e + b * site) / (sn - 1 + b), rel=1e-6)
+    alone = next(r for r in got if r["site"] == "lonely")
+    assert alone["site_rate"] == pytest.approx((whole - alone["evidence"]) / (count - 1))
+
+
 def _best_overlap(text: str, item: str) -> float:
     """Share of equal words in the best pair of windows, by trying all of them."""
     a, b = text.split(), item.split()

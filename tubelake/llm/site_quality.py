@@ -109,11 +109,16 @@ def train_model(docs: DataFrame, labels: DataFrame, good: Column, id_col: str =
     return DocumentModel([np.frombuffer(t, np.int32) for t in rows["terms"]], rows[list(FEATURES)].to_numpy(), rows["good"].to_numpy())
 
 
-def shrunk_rates(groups: DataFrame, parent: Column) -> Column:
-    """Posterior rate of groups with columns good (expected number) and n, shrunk toward `parent`.
+def _inside(rate: float) -> float:
+    """A rate kept away from 0 and 1, where no evidence could move it."""
+    return min(max(rate, 1e-6), 1 - 1e-6)
 
-    The weight of the parent, in documents, comes from how far the groups' rates
-    spread beyond chance, by the method of moments: the less, the heavier.
+
+def parent_weight(groups: DataFrame, parent: Column) -> float:
+    """How many documents the `parent` rate counts for in the rates of groups with columns good (expected number) and n.
+
+    It comes from how far the groups' rates spread beyond chance, by the method of
+    moments: the less, the heavier. It is at least 1.
     """
     rate = F.col("good") / F.col("n")
     found = groups.select(rate.alias("rate"), parent.alias("parent"), "n") \
@@ -121,8 +126,12 @@ def shrunk_rates(groups: DataFrame, parent: Column) -> Column:
              F.sum(F.col("parent") * (1 - F.col("parent"))).alias("chance"),
              F.sum(F.col("n") * F.col("parent") * (1 - F.col("parent"))).alias("within")).first()
     excess = max((found["between"] or 0) - (found["chance"] or 0), 0.0)
-    weight = min(max((found["within"] or 0) / excess - 1, 1.0), 1e6) if excess else 1e6
-    return (F.col("good") + weight * parent) / (F.col("n") + weight)
+    return min(max((found["within"] or 0) / excess - 1, 1.0), 1e6) if excess else 1e6
+
+
+def shrunk(good: Column, n: Column, parent: Column, weight: float) -> Column:
+    """Posterior rate of a group whose prior is the `parent` rate with the weight of so many documents."""
+    return (good + weight * parent) / (n + weight)
 
 
 def site_quality(docs: DataFrame, labels: DataFrame, good: Column, site_col: str = "source", section_col: str = "lang",
@@ -131,7 +140,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, good: Column, site_col: str
 
     `good` is a condition over `labels` that tells good documents. evidence is
     the document's own probability to be good, score the one with its section's
-    rate as prior. A null site or section is one of its own. Null texts have no
+    rate as prior. site_rate and section_rate come from the other documents there. A null site or section is one of its own. Null texts have no
     words. Without labels every score is 0.5, and all stay. Repeated rows give
     repeated rows.
     """
@@ -151,16 +160,21 @@ def site_quality(docs: DataFrame, labels: DataFrame, good: Column, site_col: str
         .withColumn("evidence", 1 / (1 + F.exp(-F.col("odds")))).checkpoint()
 
     sections = scored.groupBy("site", "section").agg(F.sum("evidence").alias("good"), F.count("*").alias("n")).checkpoint()
-    whole = sections.agg(F.sum("good"), F.sum("n")).first()
-    overall = F.lit(min(max(whole[0] / whole[1], 1e-6), 1 - 1e-6) if whole[1] else 0.5)
+    good_all, n_all = (x or 0 for x in sections.agg(F.sum("good"), F.sum("n")).first())
+    overall = F.lit(_inside(good_all / n_all) if n_all else 0.5)
     sites = sections.groupBy("site").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    sites = sites.select(F.col("site").alias("_site"), shrunk_rates(sites, overall).alias("site_rate"))
-    within = sections.join(sites, F.col("site").eqNullSafe(F.col("_site"))).drop("_site")
-    rates = within.select(F.col("site").alias("_site"), F.col("section").alias("_section"), "site_rate",
-                          shrunk_rates(within, F.col("site_rate")).alias("section_rate"))
+    site_weight = parent_weight(sites, overall)
+    groups = sections.select(F.col("site").alias("_site"), F.col("section").alias("_section"), "good", "n") \
+        .join(sites.select("site", F.col("good").alias("site_good"), F.col("n").alias("site_n")), F.col("_site").eqNullSafe(F.col("site"))).drop("site")
+    section_weight = parent_weight(groups, shrunk(F.col("site_good"), F.col("site_n"), overall, site_weight))
+    scored = scored.join(groups, F.col("site").eqNullSafe(F.col("_site")) & F.col("section").eqNullSafe(F.col("_section")))
+    # A document's prior comes from all others, so its own evidence counts once.
+    own = F.col("evidence")
+    others = F.greatest(F.least((F.lit(good_all) - own) / max(n_all - 1, 1), F.lit(_inside(1.0))), F.lit(_inside(0.0)))
+    scored = scored.withColumn("site_rate", shrunk(F.greatest(F.col("site_good") - own, F.lit(0.0)), F.col("site_n") - 1, others, site_weight)) \
+        .withColumn("section_rate", shrunk(F.greatest(F.col("good") - own, F.lit(0.0)), F.col("n") - 1, F.col("site_rate"), section_weight))
     # The model learned with the labels' own rate as prior; the section's rate takes its place.
     moved = F.col("odds") - F.lit(prior) + F.log(F.col("section_rate") / (1 - F.col("section_rate")))
-    return scored.join(rates, F.col("site").eqNullSafe(F.col("_site")) & F.col("section").eqNullSafe(F.col("_section"))) \
-        .withColumn("score", 1 / (1 + F.exp(-moved)) if model else F.lit(0.5)) \
+    return scored.withColumn("score", 1 / (1 + F.exp(-moved)) if model else F.lit(0.5)) \
         .select(F.col("id").alias(id_col), "site", "section", "evidence", "site_rate", "section_rate", "score",
                 (F.col("score") >= cutoff).alias("kept"))
