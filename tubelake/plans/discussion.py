@@ -11,7 +11,7 @@ from tubelake.runtime import shared_dir
 
 FOLLOW = 0.85
 TOLERANCE = 1e-10
-STEPS = 3  # between checkpoints
+STEPS = 12  # between checkpoints
 
 
 def _current(rows: DataFrame, key: str, thread: str) -> DataFrame:
