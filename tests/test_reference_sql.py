@@ -11,7 +11,7 @@ from tubelake import jobs
 
 MODULES = ["tubelake.plans.reports", "tubelake.plans.history", "tubelake.plans.catalogue",
            "tubelake.plans.listings", "tubelake.plans.harvest", "tubelake.plans.comments",
-           "tubelake.plans.timeline"]
+           "tubelake.plans.timeline", "tubelake.plans.growth"]
 
 
 def reference_cases():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tubelake.operators import sketches
 from tubelake.operators.snapshots import latest
-from tubelake.plans import catalogue, comments, discussion, erasure, harvest, history, listings, reports, search, timeline
+from tubelake.plans import catalogue, comments, discussion, erasure, growth, harvest, history, listings, reports, search, timeline
 from tubelake.runtime import TABLES, new_run_dir, read_table
 from tubelake.sinks import lake
 from tubelake.sinks.records import cells, record_columns, typed_table
@@ -379,6 +379,16 @@ def channel_views_by_month(spark: SparkSession, root: str) -> DataFrame:
     return timeline.channel_views_by_month(_t(spark, root, "channel_details"))
 
 
+def video_vs_channel_norm(spark: SparkSession, root: str) -> DataFrame:
+    """Each video beside the ten that its channel published before it, at the same age."""
+    return growth.video_vs_channel_norm(_t(spark, root, "videos"))
+
+
+def forecast_video_views(spark: SparkSession, root: str) -> DataFrame:
+    """Each video's predicted views at the next harvest, with the predictions for past ones."""
+    return growth.forecast_video_views(_t(spark, root, "videos"))
+
+
 def channel_state_as_of(spark: SparkSession, root: str) -> DataFrame:
     return history.channel_state_as_of(_t(spark, root, "channel_details"))
 
