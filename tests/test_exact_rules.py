@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tubelake import jobs
 from tubelake.functions.parse import exact_long, instant, strict_instant
 from tubelake.operators.skew import salted_lookup
+from tubelake.plans import catalogue
 from tubelake.plans.comments import copied_comments
 from tubelake.sinks.versions import VersionedTable
 from tubelake.sources.extract import extract_videos
@@ -98,3 +99,20 @@ def test_copied_comments_ignore_case_and_white_space(spark):
     df = spark.createDataFrame(rows, "comment_id string, load_id long, videoId string, textOriginal string, authorChannelId string, publishedAt string")
     got = [tuple(r) for r in copied_comments(df).withColumn("first_published", F.unix_seconds("first_published")).collect()]
     assert got == [("nice video", 3, 2, 2, 1735689600)]
+
+
+def test_title_search_lowers_letters_one_by_one(spark):
+    titles = ["LİVE tonight", "ΟΔΟΣ", "οδοσ 2", "alive", None, "other"]
+    videos = spark.createDataFrame([(str(i), 1, "c", t, i) for i, t in enumerate(titles)],
+                                   "video_id string, load_id bigint, channelId string, title string, viewCount bigint")
+    channels = spark.createDataFrame([("c", 1, "Name")], "Channel_id string, load_id bigint, Channel_name string")
+    found = lambda term: {r["video_id"] for r in catalogue.search_videos_by_title(videos, channels, term).collect()}
+    assert found("live") == {"0", "3"} and found("LİVE") == {"0", "3"} and found("ΟΔΟΣ") == {"1", "2"}
+
+
+def test_upload_cadence_of_a_channel_with_most_videos(spark):
+    day = lambda n: dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+    rows = [(f"{i:05}", 1, "hot" if i % 10 else f"c{i}", day(i)) for i in range(3000)] + [("x", 1, "c0", day(9)), ("y", 1, "c0", day(1))]
+    videos = spark.createDataFrame(rows, "video_id string, load_id bigint, channelId string, publishedAt timestamp")
+    got = {r["channelId"]: (r["uploads"], r["median_gap_days"], r["max_gap_days"]) for r in catalogue.channel_upload_cadence(videos).collect()}
+    assert got == {"hot": (2700, 1.0, 2.0), "c0": (3, 4.5, 8.0)}

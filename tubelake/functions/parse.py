@@ -86,6 +86,11 @@ def days_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_DAY))
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case, one character for one: unlike `lower`, dotted I gives a plain i, and sigma doesn't change at the end of a word."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def clean_channel_id(raw: Column) -> Column:
     """Trim white space and reduce a channel URL to the id after '/channel/'."""
     trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
