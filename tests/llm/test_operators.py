@@ -316,6 +316,22 @@ def test_lines_go_from_the_document_that_repeats_them(spark):
         [(1, a), (0, b), (0, f"{c}\n{d}"), (0, ""), (2, "first text"), (2, "second text\nits end"), (3, "twice"), (3, "twice")])
 
 
+def test_lines_of_many_groups_are_compared_like_those_of_one():
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(1, line_dedup.SMALL_GROUP + 1, 60)
+    group = np.repeat(np.arange(60), sizes)
+    words = rng.integers(0, 2**63, 40).astype(np.uint64)
+    # Few shingles, many of them repeated within a line and shared between groups.
+    held = [words[rng.integers(0, 40 if i % 3 else 12, rng.integers(1, 60))] for i in range(len(group))]
+    line, shingle = np.repeat(np.arange(len(group)), [len(h) for h in held]), np.concatenate(held)
+    sets = [set(h.tolist()) for h in held]
+    want = {(a, b) for a in range(len(group)) for b in range(a + 1, len(group))
+            if group[a] == group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    a, b = line_dedup.similar_pairs_of_groups(line, shingle, group, 0.8)
+    assert want and set(zip(a.tolist(), b.tolist())) == want
+
+
+
 def test_short_lines_with_a_changed_letter_or_word_are_similar(spark):
     pairs = [("Copyright 2019 The Harbour Gazette, Ltd. UK", "Copyright 2018 The Harbour Gazette, Ltd. UK"),
              ("Home | News | Sport | Weather | Travel | Contact", "Home | News | Sport | Weather | Travel | Kontact"),

@@ -29,6 +29,8 @@ SHORT_LINE = 160
 SIMILARITY = 0.8
 BANDS, BAND_BINS = 12, 5
 WIDE_KEY = 500
+# Keys of up to so many lines are compared together.
+SMALL_GROUP = 16
 
 _NOT_NEWLINE = np.zeros(256, bool)
 _NOT_NEWLINE[10] = True
@@ -95,14 +97,14 @@ def _band_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short = distinct[lines.ends[distinct] - lines.starts[distinct] < SHORT_LINE]
         for family, (size, chosen) in enumerate(zip(SHINGLES, (distinct, short))):
             least = signatures(*lines.shingles(chosen, size), len(chosen))
-            line = pa.array(lines.hash[chosen].view(np.int64))
-            for band in range(BANDS):
-                key = np.full(len(chosen), band, np.uint64)
-                for k in range(band * BAND_BINS, (band + 1) * BAND_BINS):
-                    key = mix(key * np.uint64(31) + least[:, k])
-                # The last bit of a key tells which shingles its lines are compared by.
-                key = key & ~np.uint64(1) | np.uint64(family)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), line], ["key", "line"])
+            least = least.reshape(len(chosen), BANDS, BAND_BINS)
+            key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(chosen), 1))
+            for k in range(BAND_BINS):
+                key = mix(key * np.uint64(31) + least[:, :, k])
+            # The last bit of a key tells which shingles its lines are compared by.
+            key = key.ravel() & ~np.uint64(1) | np.uint64(family)
+            line = np.repeat(lines.hash[chosen], BANDS)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(line.view(np.int64))], ["key", "line"])
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +146,18 @@ def _line_texts(needed: Membership):
     return run
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, which takes several times as long here, as it hashes whole numbers before it sorts them."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def similar_pairs(line: np.ndarray, shingle: np.ndarray, lines: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of lines whose sets of shingles have that Jaccard similarity, from (line, shingle) entries."""
     shingle = np.unique(shingle, return_inverse=True)[1]
-    line, shingle = np.divmod(np.unique(line * (shingle.max() + 1) + shingle), shingle.max() + 1)
+    line, shingle = np.divmod(_distinct(line * (shingle.max() + 1) + shingle), shingle.max() + 1)
     size, common = np.bincount(line, minlength=lines), np.zeros((lines, lines), np.float32)
     order = np.argsort(shingle, kind="stable")
     line, shingle = line[order], shingle[order]
@@ -159,6 +169,27 @@ def similar_pairs(line: np.ndarray, shingle: np.ndarray, lines: int, similarity:
     return np.nonzero(np.triu(common >= similarity * (size[:, None] + size[None, :] - common), 1))
 
 
+def similar_pairs_of_groups(line: np.ndarray, shingle: np.ndarray, group: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """`similar_pairs` within each of many groups at once: `group` tells each line's, of SMALL_GROUP lines at most that stand together."""
+    # The lowest bits of a shingle give way to its line, so one sort brings the lines of a group that share a shingle together.
+    bits = np.uint64(len(group).bit_length())
+    held = _distinct(shingle >> bits << bits | line.astype(np.uint64))
+    shingle, line = held >> bits, (held & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    size, common = np.bincount(line, minlength=len(group)), np.zeros(len(group) * SMALL_GROUP, np.int64)
+    for step in range(1, SMALL_GROUP):
+        both = np.flatnonzero(shingle[step:] == shingle[:-step])
+        a, b = line[both], line[both + step]
+        same = group[a] == group[b]
+        if not same.any():
+            break
+        common += np.bincount(a[same] * SMALL_GROUP + (b - a)[same], minlength=len(common))
+    pairs = np.flatnonzero(common)
+    a, common = pairs // SMALL_GROUP, common[pairs]
+    b = a + pairs % SMALL_GROUP
+    alike = common >= similarity * (size[a] + size[b] - common)
+    return a[alike], b[alike]
+
+
 def _similar_lines(similarity: float):
     """For mapInArrow over rows sorted by key: links (a, b) that connect the lines of each key that are alike."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +203,14 @@ def _similar_lines(similarity: float):
                     continue
                 owner, hashes = found.shingles(own, size)
                 edges = np.flatnonzero(np.concatenate(([True], key[own[1:]] != key[own[:-1]], [True])))
-                cuts = np.searchsorted(owner, edges).tolist()
-                for start, stop, low, high in zip(edges.tolist(), edges[1:].tolist(), cuts, cuts[1:]):
+                counts = np.diff(edges)
+                group = np.repeat(np.arange(len(counts)), counts)
+                small = counts[group[owner]] <= SMALL_GROUP
+                left, right = similar_pairs_of_groups(owner[small], hashes[small], group, similarity)
+                a.append(line[own[left]]), b.append(line[own[right]])
+                for large in np.flatnonzero(counts > SMALL_GROUP):
+                    start, stop = edges[large:large + 2]
+                    low, high = np.searchsorted(owner, (start, stop))
                     left, right = similar_pairs(owner[low:high] - start, hashes[low:high], stop - start, similarity)
                     a.append(line[own[start + left]]), b.append(line[own[start + right]])
             a, b = spanning_links(np.concatenate(a), np.concatenate(b))
