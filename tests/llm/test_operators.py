@@ -192,7 +192,8 @@ def _mean(count):
     return (low + 2 * low - 1) / 2 if count else 0.0
 
 
-@pytest.mark.parametrize("bits", [28, 15])
+# The smallest filter has no room for most of the words either.
+@pytest.mark.parametrize("bits", [28, 15, 12])
 def test_language_model_keeps_every_pair_whatever_the_filter_holds(spark, monkeypatch, bits):
     monkeypatch.setattr(language_model, "FILTER_BITS", bits)
     r = random.Random(6)

@@ -2,11 +2,13 @@
 
 Counts are rounded to powers of two. The filter holds an n-gram once for each
 level up to its own, so probing level by level until one is missing gives the
-count back. All words and the more frequent word pairs are in a filter of bounded
+count back. Words and the more frequent word pairs are in a filter of bounded
 size that every worker gets. Most pairs occur once and would fill any memory as the
 corpus grows. Those are looked up by a join: texts send the pairs that the filter
 lacks to where the corpus's rare pairs are, and get back what they add to the score.
-So no pair is left out, whatever the size of the corpus.
+If the filter has no room for all words either, the exact counts of the rarest come
+by a join too, before the pairs next to them are scored. So no word or pair is left
+out, whatever the size of the corpus.
 
 Beside the model, each text gets its exact add-one unigram score: counts of frequent
 words are broadcast, the other words are joined.
@@ -49,9 +51,14 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, first + np.arange(texts.rows + 1)
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """Hashes of each token with the one before; a document's first follows an end mark."""
-    return mix(np.concatenate(([_END], tokens[:-1])) * np.uint64(3) + tokens) | _ODD
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; a document's first follows an end mark."""
+    return np.concatenate(([_END], tokens[:-1]))
+
+
+def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Hashes of each token with the one before."""
+    return mix(before * np.uint64(3) + tokens) | _ODD
 
 
 def _by_bucket(bits: int, keys: np.ndarray, *values: np.ndarray) -> dict[int, list[bytes]]:
@@ -62,8 +69,7 @@ def _by_bucket(bits: int, keys: np.ndarray, *values: np.ndarray) -> dict[int, li
 
 
 def _batch(columns: dict[str, list]) -> pa.RecordBatch:
-    kinds = {"bucket": pa.int64(), "first": pa.int64()}
-    return pa.RecordBatch.from_arrays([pa.array(values, kinds.get(name, pa.binary())) for name, values in columns.items()], list(columns))
+    return pa.RecordBatch.from_arrays([pa.array(values, pa.int64() if name == "bucket" else pa.binary()) for name, values in columns.items()], list(columns))
 
 
 def _joined(rows: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarray:
@@ -102,7 +108,8 @@ def count_grams(texts: DataFrame, bits: int) -> DataFrame:
                 own = block.filter(pc.equal(block.column("held_out"), not learned))
                 if own.num_rows:
                     tokens, _ = _tokens(Texts(own.column("text")))
-                    keys += [tokens, _pairs(tokens)] if learned else [_pairs(tokens)]
+                    pairs = _pairs(_before(tokens), tokens)
+                    keys += [tokens, pairs] if learned else [pairs]
                 if sum(map(len, keys)) > KEYS_AT_ONCE:
                     yield packed(keys, learned)
                     keys.clear()
@@ -153,7 +160,6 @@ class BigramModel:
         n[found["place"] + 1] = found["n"]
         self.tokens, n = int(n[0]), n[1:].reshape(2, LEVELS)
         self.words = int(n[0].sum())
-        self.frequent_level = next(k for k in range(1, LEVELS + 1) if n[0, k:].sum() <= FREQUENT_WORDS)
 
         # An n-gram takes one item for each level from the least to its own.
         def items(order: int, least: int) -> int:
@@ -162,6 +168,8 @@ class BigramModel:
         least_word = next(k for k in range(1, LEVELS + 1) if items(0, k) <= room)
         least_pair = next(k for k in range(2, LEVELS + 1) if items(0, least_word) + items(1, k) <= room)
         self.least = np.array([least_word, least_pair])
+        # Frequent words are all in the filter, so a word that it lacks is never one of them.
+        self.frequent_level = next(k for k in range(least_word, LEVELS + 1) if n[0, k:].sum() <= FREQUENT_WORDS)
         self.bits = min(FILTER_BITS, max(SEGMENTS + 6, ceil(log2(max((items(0, least_word) + items(1, least_pair)) * BITS_PER_ITEM, 1)))))
         self.filter = self._filled(grams)
 
@@ -215,16 +223,13 @@ class BigramModel:
         """Probability of a word by its level; every unknown word has its own small one."""
         return (MEANS[level] + 1) / (self.tokens + self.words + 1)
 
-    def scores(self, tokens: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(log10 probability of each token after the one before, its pair, a code of both words' levels, and whether to look the pair up).
+    def scores(self, pairs: np.ndarray, before: np.ndarray, own: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(log10 probability of each token after the one before, a code of both words' levels, and whether to look the pair up).
 
-        `learned` marks tokens of texts that the model learned from. A pair that the filter
-        lacks was seen there at least once; the last bit of the code says so.
+        `before` and `own` are the levels of both words. `learned` marks tokens of texts that
+        the model learned from. A pair that the filter lacks was seen there at least once; the
+        last bit of the code says so.
         """
-        words, at = np.unique(tokens, return_inverse=True)
-        own = self.levels(words)[at]
-        before = np.concatenate((self.levels(np.array([_END])), own[:-1]))
-        pairs = _pairs(tokens)
         different, pair_at = np.unique(pairs, return_inverse=True)
         pair = self.levels(different)[pair_at]
         lacking = pair == 0
@@ -233,7 +238,7 @@ class BigramModel:
         follows = np.minimum(MEANS[pair], MEANS[before]) / np.maximum(MEANS[before], 1)
         # If the filter lacks only pairs seen once, the texts learned from have nothing to look up.
         rare = lacking & (own > 0) & (before > 0) & (~learned | (self.least[1] > 2))
-        return np.log10(share * follows + (1 - share) * self.alone(own)), pairs, ((own * LEVELS + before) * 2 + learned).astype(np.uint16), rare
+        return np.log10(share * follows + (1 - share) * self.alone(own)), ((own * LEVELS + before) * 2 + learned).astype(np.uint16), rare
 
     def gains(self, level: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """What a pair of this level adds to the score that was made before its count was known."""
@@ -244,8 +249,39 @@ class BigramModel:
         return np.log10(probability(level) / probability(levels & 1))
 
 
+def _packed_by_row(first: np.ndarray, chosen: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    """The chosen items of each value as bytes, one entry per row."""
+    cuts = np.concatenate(([0], np.cumsum(chosen)))[first].tolist()
+    return [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (v[chosen] for v in values)]
+
+
+def _settled(open_tokens: DataFrame, known) -> DataFrame:
+    """(row, gain, pairs, levels): scores of the tokens that wait for words too rare for the filter, and their pairs to look up.
+
+    `open_tokens` has, by row, those tokens after the ones before them (`open`) and the
+    exact counts of the row's rare words (`rare`).
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = known.value[0]
+        for batch in batches:
+            both = _joined(batch, "open", np.uint64).reshape(-1, 2)
+            first = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("open")).to_numpy() // 16, dtype=np.int64)))
+            rare = batch.column("rare").flatten()
+            words, at = np.unique(rare.field("word").to_numpy().view(np.uint64), return_index=True)
+            different, back = np.unique(both, return_inverse=True)
+            level = model.levels(different)
+            _, place, own = np.intersect1d(different, words, assume_unique=True, return_indices=True)
+            level[place] = _level(rare.field("count").to_numpy()[at[own]])
+            before, own = level[back.reshape(-1, 2)].T
+            pairs, learned = _pairs(*both.T), pc.invert(batch.column("held_out")).to_numpy(zero_copy_only=False)
+            scores, levels, asked = model.scores(pairs, before, own, learned[row_of(first)])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(row_sums(scores, first)), *_packed_by_row(first, asked, pairs, levels)],
+                                             ["row", "gain", "pairs", "levels"])
+    return open_tokens.mapInArrow(run, "row bigint, gain double, pairs binary, levels binary")
+
+
 def _rare_pairs(scored: DataFrame, grams: DataFrame, known, bits: int) -> DataFrame:
-    """(row, gain): what pairs too rare for the filter add to the texts that hold them.
+    """(row, gain): what pairs too rare for the filter add to the texts that hold them; a row may repeat.
 
     `scored` has each text's unknown pairs. They go to the buckets that hold the corpus's
     pairs. A bucket's own pairs come first there, so texts' pairs pass by in batches and are
@@ -254,9 +290,9 @@ def _rare_pairs(scored: DataFrame, grams: DataFrame, known, bits: int) -> DataFr
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
             keys, levels, rows = (np.concatenate(x) for x in zip(*held))
-            order, first = np.argsort(keys), int(rows.min())
-            found = _by_bucket(bits, keys[order], levels[order], (rows[order] - first).astype(np.uint32))
-            return _batch({"bucket": list(found), "first": [first] * len(found), **{name: [x[i] for x in found.values()] for i, name in enumerate(("pairs", "levels", "rows"))}})
+            order = np.argsort(keys)
+            found = _by_bucket(bits, keys[order], levels[order], rows[order])
+            return _batch({"bucket": list(found), **{name: [x[i] for x in found.values()] for i, name in enumerate(("pairs", "levels", "rows"))}})
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             keys = _joined(batch, "pairs", np.uint64)
@@ -281,24 +317,24 @@ def _rare_pairs(scored: DataFrame, grams: DataFrame, known, bits: int) -> DataFr
         bucket, pairs, level = None, np.zeros(0, np.uint64), np.zeros(0, np.uint8)
         for batch in batches:
             rows, gains = [], []
-            for at, first, keys, levels, places in zip(*(batch.column(c).to_pylist() for c in ("bucket", "first", "pairs", "levels", "rows"))):
+            for at, keys, levels, places in zip(*(batch.column(c).to_pylist() for c in ("bucket", "pairs", "levels", "rows"))):
                 keys = np.frombuffer(keys, np.uint64)
-                if first is None:
+                if places is None:
                     bucket, pairs, level = at, keys, np.frombuffer(levels, np.uint8)
                 elif at == bucket and len(pairs):
                     place = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
                     found = pairs[place] == keys
-                    own, back = np.unique(np.frombuffer(places, np.uint32)[found], return_inverse=True)
-                    rows.append(own.astype(np.int64) + first)
+                    own, back = np.unique(np.frombuffer(places, np.int64)[found], return_inverse=True)
+                    rows.append(own)
                     gains.append(np.bincount(back, model.gains(level[place[found]], np.frombuffer(levels, np.uint16)[found]), len(own)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), pa.array(np.concatenate(gains))], ["row", "gain"])
 
-    asked = scored.select("row", "pairs", "levels").mapInArrow(ask, "bucket bigint, first bigint, pairs binary, levels binary, rows binary")
+    asked = scored.select("row", "pairs", "levels").mapInArrow(ask, "bucket bigint, pairs binary, levels binary, rows binary")
     rare = grams.mapInArrow(below_filter, "bucket bigint, pairs binary, levels binary")
-    held = rare.select("bucket", F.lit(None).cast("bigint").alias("first"), "pairs", "levels", F.lit(b"").alias("rows"))
-    return asked.unionByName(held).repartition("bucket").sortWithinPartitions("bucket", F.col("first").asc_nulls_first()) \
-        .mapInArrow(answer, "row bigint, gain double").groupBy("row").agg(F.sum("gain").alias("gain"))
+    held = rare.select("bucket", "pairs", "levels", F.lit(None).cast("binary").alias("rows"))
+    return asked.unionByName(held).repartition("bucket").sortWithinPartitions("bucket", F.col("rows").isNotNull()) \
+        .mapInArrow(answer, "row bigint, gain double")
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_out_fold: int = 2) -> DataFrame:
@@ -308,9 +344,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one without id learns. Tokens are lower-cased words and an end mark, so an
     empty or null text has one. base_score is the exact add-one unigram log10
     probability, score that of the model, in which half of a word's probability comes
-    from the word before. Repeated rows count and are scored each. Words enter the
-    model as long as the filter has room for all, about 20 million; beyond, the rarest
-    count as unknown there, but not in base_score.
+    from the word before. Repeated rows count and are scored each.
     """
     shared_dir(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == held_out_fold, F.lit(False))
@@ -343,23 +377,38 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             exact[found] = np.log10(counts[place[found]] + 1.0)
             rest = np.concatenate(([0], np.cumsum(~found)))[first].astype(np.int32)
             learned = pc.invert(block.column("held_out")).to_numpy(zero_copy_only=False)
-            scores, pairs, levels, rare = model.scores(tokens, learned[row_of(first)])
-            cuts = np.concatenate(([0], np.cumsum(rare)))[first].tolist()
-            spans, pairs, levels = list(zip(cuts, cuts[1:])), pairs[rare], levels[rare]
+            different, at = np.unique(tokens, return_inverse=True)
+            own, last = model.levels(different)[at], _before(tokens)
+            before = np.concatenate((model.levels(last[:1]), own[:-1]))
+            pairs = _pairs(last, tokens)
+            scores, levels, rare = model.scores(pairs, before, own, learned[row_of(first)])
+            # Where the filter has no room for all words, one that it lacks may still be known.
+            waits = ((own == 0) | (before == 0)) & (model.least[0] > 1)
+            scores[waits] = 0
             yield pa.RecordBatch.from_arrays(
                 [block.column("id"), block.column("held_out"), pa.array(np.diff(first)), pa.array(row_sums(found, first)),
                  pa.array(row_sums(exact, first)), pa.array(row_sums(scores, first)),
                  pa.ListArray.from_arrays(pa.array(rest), pa.array(tokens[~found].view(np.int64))),
-                 pa.array([pairs[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([levels[a:b].tobytes() for a, b in spans], pa.binary())],
-                ["id", "held_out", "n_tokens", "n_known", "exact", "score", "rest", "pairs", "levels"])
+                 *_packed_by_row(first, rare & ~waits, pairs, levels), *_packed_by_row(first, waits, np.stack((last, tokens), axis=1))],
+                ["id", "held_out", "n_tokens", "n_known", "exact", "score", "rest", "pairs", "levels", "open"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     scored = texts.mapInArrow(score, f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, exact double, score double, rest array<bigint>,"
-                                     " pairs binary, levels binary").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+                                     " pairs binary, levels binary, open binary").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # The filter lacks words of fewer occurrences than this.
+    rare = F.when(F.col("count") < 1 << int(model.least[0]) - 1, F.struct("word", "count"))
     rest = scored.select("row", F.explode("rest").alias("word")).join(words(False), "word") \
-        .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
-    gains = _rare_pairs(scored, grams, known, bits)
-    return scored.drop("rest", "pairs", "levels").join(rest, "row", "left").join(gains, "row", "left").select(
+        .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more"),
+                            *([F.collect_set(rare).alias("rare")] if model.least[0] > 1 else []))
+    asked = scored.select("row", "pairs", "levels")
+    if model.least[0] > 1:
+        rest = rest.checkpoint()
+        settled = _settled(scored.where(F.length("open") > 0).select("row", "held_out", "open").join(rest.select("row", "rare"), "row", "left"), known).checkpoint()
+        gains = _rare_pairs(asked.unionByName(settled.select("row", "pairs", "levels")), grams, known, bits).unionByName(settled.select("row", "gain"))
+    else:
+        gains = _rare_pairs(asked, grams, known, bits)
+    gains = gains.groupBy("row").agg(F.sum("gain").alias("gain"))
+    return scored.drop("rest", "pairs", "levels", "open").join(rest.drop("rare"), "row", "left").join(gains, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("exact") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.words + 1))).alias("base_score"),
