@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -332,6 +333,33 @@ def test_lines_of_many_groups_are_compared_like_those_of_one():
     assert want and set(zip(a.tolist(), b.tolist())) == want
 
 
+def _band_rows_of(texts):
+    return pa.Table.from_batches(line_dedup._band_rows([pa.record_batch([pa.array([t.encode() for t in texts])], ["text"])]))
+
+
+def test_a_line_in_many_blocks_is_filed_once():
+    line = "The harbour was quiet and the old boats came home late in autumn\n"
+    found = _band_rows_of([line * 4000] * 6)
+    # Once per band for either length of shingles.
+    assert sum(map(len, found["lines"].to_pylist())) == 8 * 2 * line_dedup.BANDS
+
+
+def test_lines_under_one_key_stay_together(monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_ROW", 3)
+    rng = np.random.default_rng(8)
+    # Even keys are of one kind of shingles, odd ones of the other; the first key has many lines.
+    keys, lines = rng.integers(0, 900, 2000).astype(np.uint64), rng.integers(0, 2**63, 300).astype(np.uint64)[rng.integers(0, 300, 2000)]
+    keys[:40] = 7
+    rows = pa.record_batch([pa.array([0, 0]), pa.array([keys[:900].tobytes(), keys[900:].tobytes()]), pa.array([lines[:900].tobytes(), lines[900:].tobytes()])],
+                           ["bucket", "keys", "lines"])
+    groups, got = {}, {}
+    for key, line in zip(keys.tolist(), lines.tolist()):
+        groups.setdefault(key, set()).add(line)
+    for row in (r for batch in line_dedup._shared_keys([rows]) for r in batch.to_pylist()):
+        assert len(row["lines"]) <= 3
+        got.setdefault(row["key"], set()).update(row["lines"])
+    assert {(k & 1, frozenset(g)) for k, g in got.items()} == {(k & 1, frozenset(g)) for k, g in groups.items() if len(g) > 1}
+
 
 def test_short_lines_with_a_changed_letter_or_word_are_similar(spark):
     pairs = [("Copyright 2019 The Harbour Gazette, Ltd. UK", "Copyright 2018 The Harbour Gazette, Ltd. UK"),

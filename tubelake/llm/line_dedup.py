@@ -31,6 +31,11 @@ BANDS, BAND_BINS = 12, 5
 WIDE_KEY = 500
 # Keys of up to so many lines are compared together.
 SMALL_GROUP = 16
+SEEN_BITS = 18
+BUCKET_BITS = 13          # keys travel in 2 ** 13 buckets
+KEYS_AT_ONCE = 1 << 21
+BUCKETS_BYTES = 1 << 22
+LINES_PER_ROW = 4096
 
 _NOT_NEWLINE = np.zeros(256, bool)
 _NOT_NEWLINE[10] = True
@@ -77,70 +82,117 @@ def signatures(line: np.ndarray, hashes: np.ndarray, lines: int) -> np.ndarray:
     least = least.reshape(lines, bins)
     gaps = np.flatnonzero((least == _EMPTY).any(axis=1))
     part = least[gaps]
-    full, out = part != _EMPTY, part.copy()
-    for step in range(1, bins):
-        todo = out == _EMPTY
-        if not todo.any():
-            break
-        borrowed = todo & np.roll(full, -step, axis=1)
-        out[borrowed] = mix(np.roll(part, -step, axis=1)[borrowed] + np.uint64(step)) >> np.uint64(1)
-    least[gaps] = out
+    # The next bin that isn't empty, going round once.
+    places = np.arange(2 * bins, dtype=np.int32)
+    following = np.where(np.tile(part != _EMPTY, 2), places, np.int32(2 * bins))
+    following = np.minimum.accumulate(following[:, ::-1], axis=1)[:, :bins - 1:-1]
+    row, place = np.nonzero(part == _EMPTY)
+    following = following[row, place]
+    part[row, place] = mix(part[row, following % bins] + (following - place).astype(np.uint64)) >> np.uint64(1)
+    least[gaps] = part
     return least
 
 
+class _Seen:
+    """Tells which lines a task has not had before; it forgets some, so a line may count as new more than once."""
+
+    def __init__(self):
+        self._held = np.zeros(1 << SEEN_BITS, np.uint64)
+
+    def new(self, hashes: np.ndarray) -> np.ndarray:
+        """Index of one line of each hash that is new."""
+        place = hashes >> np.uint64(64 - SEEN_BITS)
+        fresh = np.flatnonzero(self._held[place] != hashes)
+        fresh = fresh[np.unique(hashes[fresh], return_index=True)[1]]
+        self._held[place[fresh]] = hashes[fresh]
+        return fresh
+
+
+def _band_keys(lines: _Lines, chosen: np.ndarray, family: int) -> np.ndarray:
+    """A key per band for each chosen line; the last bit tells which shingles its lines are compared by."""
+    least = signatures(*lines.shingles(chosen, SHINGLES[family]), len(chosen)).reshape(len(chosen), BANDS, BAND_BINS)
+    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(chosen), 1))
+    for k in range(BAND_BINS):
+        key = mix(key * np.uint64(31) + least[:, :, k])
+    return key.ravel() & ~np.uint64(1) | np.uint64(family)
+
+
 def _band_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys and their lines, packed by the leading bits of the key."""
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        key, line = (np.concatenate(x) for x in zip(*held))
+        bucket = (key >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+        order = np.argsort(bucket, kind="stable")
+        key, line, bucket = key[order], line[order], bucket[order]
+        cuts = np.concatenate(([0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(key)]))
+        bounds = pa.array((cuts * 8).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[cuts[:-1]].astype(np.int32)),
+             *(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, bounds.buffers()[1], pa.py_buffer(x)]) for x in (key, line))],
+            ["bucket", "keys", "lines"])
+
+    seen, held = _Seen(), []
     for block in blocks(batches):
         lines = _Lines(Texts(block.column("text")))
-        distinct = np.unique(lines.hash, return_index=True)[1]
-        if not len(distinct):
-            continue
-        short = distinct[lines.ends[distinct] - lines.starts[distinct] < SHORT_LINE]
-        for family, (size, chosen) in enumerate(zip(SHINGLES, (distinct, short))):
-            least = signatures(*lines.shingles(chosen, size), len(chosen))
-            least = least.reshape(len(chosen), BANDS, BAND_BINS)
-            key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(chosen), 1))
-            for k in range(BAND_BINS):
-                key = mix(key * np.uint64(31) + least[:, :, k])
-            # The last bit of a key tells which shingles its lines are compared by.
-            key = key.ravel() & ~np.uint64(1) | np.uint64(family)
-            line = np.repeat(lines.hash[chosen], BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(line.view(np.int64))], ["key", "line"])
+        new = seen.new(lines.hash)
+        short = new[lines.ends[new] - lines.starts[new] < SHORT_LINE]
+        held += [(_band_keys(lines, chosen, family), np.repeat(lines.hash[chosen], BANDS)) for family, chosen in enumerate((new, short)) if len(chosen)]
+        if sum(len(key) for key, _ in held) > KEYS_AT_ONCE:
+            yield packed(held)
+            held = []
+    if held:
+        yield packed(held)
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Over rows sorted by key and line: distinct rows whose key has two lines at least."""
-    last_key, last_line, alone = None, None, False
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, line = (batch.column(c).to_numpy() for c in ("key", "line"))
-        if last_key is not None:
-            key, line = np.append(last_key, key), np.append(last_line, line)
+    """Over packed rows sorted by bucket: the lines of each key that has two at least, under a key made of the lines.
+
+    Near copies meet under many keys. Keys with the same lines become one, as those are compared once.
+    """
+    for table in whole_groups(batches, "bucket", BUCKETS_BYTES):
+        key, line = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint64) for c in ("keys", "lines"))
+        order = np.argsort(key)
+        key, line = key[order], line[order]
+        some = _has_equal_neighbour(key)
+        key, line = key[some], line[some]
+        order = np.lexsort((line, key))
+        key, line = key[order], line[order]
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
         key, line = key[new], line[new]
-        before, after = np.zeros(len(key), bool), np.zeros(len(key), bool)
-        before[1:] = after[:-1] = key[1:] == key[:-1]
-        # The last row waits for the next batch; the first one was held back by the batch before.
-        before[0] = alone
-        keep = (before | after)[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][keep]), pa.array(line[:-1][keep])], ["key", "line"])
-        last_key, last_line, alone = key[-1:], line[-1:], bool(before[-1])
-    if last_key is not None and alone:
-        yield pa.RecordBatch.from_arrays([pa.array(last_key), pa.array(last_line)], ["key", "line"])
+        some = _has_equal_neighbour(key)
+        key, line = key[some], line[some]
+        if not len(key):
+            continue
+        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        size = np.diff(np.append(first, len(key)))
+        members = mix(np.add.reduceat(mix(line), first) + size.astype(np.uint64)) & ~np.uint64(1) | key[first] & np.uint64(1)
+        # The lines of a large key take several rows.
+        cuts = np.flatnonzero((np.arange(len(key)) - np.repeat(first, size)) % LINES_PER_ROW == 0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(members, size)[cuts].view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(np.append(cuts, len(key)).astype(np.int32)), pa.array(line.view(np.int64)))], ["key", "lines"])
+
+
+def _has_equal_neighbour(values: np.ndarray) -> np.ndarray:
+    out, same = np.zeros(len(values), bool), values[1:] == values[:-1]
+    out[1:] = same
+    out[:-1] |= same
+    return out
 
 
 def _line_texts(needed: Membership):
     """For mapInArrow: (line, content) of the lines that may be in `needed`."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
         for block in blocks(batches):
             texts = Texts(block.column("text"))
             lines = _Lines(texts)
-            hashes, at = np.unique(lines.hash, return_index=True)
-            some = needed.test(hashes)
-            data, at = texts.data.tobytes(), at[some]
+            at = np.flatnonzero(needed.test(lines.hash))
+            at = at[seen.new(lines.hash[at])]
+            data = texts.data.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[some].view(np.int64)),
+                [pa.array(lines.hash[at].view(np.int64)),
                  pa.array([data[a:b] for a, b in zip(lines.starts[at].tolist(), lines.ends[at].tolist())], pa.binary())],
                 ["line", "content"])
     return run
@@ -232,12 +284,9 @@ def _split_wide(rows: DataFrame, wide_key: int) -> DataFrame:
 
 def similar_line_links(texts: DataFrame, similarity: float = SIMILARITY, wide_key: int = WIDE_KEY) -> DataFrame:
     """Links (a, b) between hashes of lines alike, from a column `text` of bytes."""
-    keys = texts.mapInArrow(_band_rows, "key bigint, line bigint") \
-        .repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared_keys, "key bigint, line bigint").checkpoint()
-    # Near copies meet under many keys; keys with the same lines are compared once.
-    same = keys.groupBy("key").agg(F.bit_xor(F.xxhash64("line")).alias("members"), F.count("*").alias("n")) \
-        .groupBy("members", "n", F.col("key").bitwiseAND(F.lit(1))).agg(F.min("key").alias("key")).select("key")
-    keys = keys.join(same, "key", "left_semi").checkpoint()
+    keys = texts.mapInArrow(_band_rows, "bucket int, keys binary, lines binary") \
+        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_keys, "key bigint, lines array<bigint>") \
+        .distinct().select("key", F.explode("lines").alias("line")).checkpoint()
     contents = texts.mapInArrow(_line_texts(Membership(keys, F.col("line"))), "line bigint, content binary") \
         .groupBy("line").agg(F.min("content").alias("content"))
     rows = _split_wide(keys.join(contents, "line").checkpoint(), wide_key)
