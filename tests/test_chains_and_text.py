@@ -14,6 +14,7 @@ import regex
 from tests import brute
 from tests.compare import normalise
 from tubelake import jobs
+from tubelake.plans import comments
 
 SCALES = ["sf0.01", "odd"]
 
@@ -160,6 +161,15 @@ def test_top_comment_terms(spark, data_dir, scale):
     assert normalise(_rows(jobs.top_comment_terms(spark, root))) == normalise(want)
 
 
+def test_terms_of_odd_comments_are_counted_within_the_comment(spark):
+    rows = [("a", 1, "v", "old words"), ("a", 2, "v", "Tea tea, TEA and cake"), ("a", 2, "v", "Tea tea, TEA and cake"), ("b", 1, "v", "cake"),
+            ("c", 1, "v", None), ("d", 1, "w", " ?! "), ("e", 1, None, "tea tea"), ("f", 1, None, "tea")]
+    terms = comments.top_comment_terms(spark.createDataFrame(rows, "comment_id string, load_id long, videoId string, textOriginal string"))
+    assert sorted(_rows(terms), key=str) == [("v", 1, "tea", 3, 1), ("v", 2, "cake", 2, 2), ("v", 3, "and", 1, 1), (None, 1, "tea", 3, 2)]
+    # Words by comment are many more than words by video, and would fill the memory of a task.
+    assert not re.search(r"keys=\[[^\]]*word[^\]]*comment_id", terms._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_comment_hashtags(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"

Top comment terms: count words within their comment before grouping them

Symptom: top_comment_terms spilled to disk. On 2.9 million comments (0.75 GB, 3 GB of heap, 4 tasks at a time) it spilled 1,193 MB.
Evidence: All of the spill came from the stage that splits texts into words: it kept an entry for each video, word and comment, 57 million in all, and shuffled them by comment id.
Fix: Words are now counted within each comment as its text is split, so tasks keep an entry per video and word only, and one of the four shuffles is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 582 s, shuffle 3.75 -> 1.35 GB, spill 1.04 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 747 -> 478 MB; at 6 GB of input CPU 3266 -> 2266 s, shuffle 24.81 -> 10.10 GB, spill 5.86 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 1149 -> 814 MB; with hot keys, at 1 GB of input CPU 640 -> 538 s, shuffle 3.75 -> 1.35 GB, spill 1.04 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 747 -> 478 MB.

@@ -39,8 +39,8 @@ def _words(text: pd.Series) -> pd.Series:
 
 
 @pandas_udf(MapType(StringType(), LongType()))
-def _word_counts(text: pd.Series) -> pd.Series:
-    return text.map(lambda t: dict(Counter(_split(t))))
+def _counts(items: pd.Series) -> pd.Series:
+    return items.map(lambda x: dict(Counter(x)))
 
 
 @pandas_udf(ArrayType(StringType()))
@@ -78,7 +78,7 @@ def words(text: Column) -> Column:
 
 def word_counts(text: Column) -> Column:
     """The distinct `words` of a text, each with its number of occurrences."""
-    return _word_counts(text)
+    return _counts(words(text))
 
 
 def hashtags(text: Column) -> Column:

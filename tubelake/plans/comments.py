@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubelake.functions.parse import MICROS_PER_HOUR, author_id, hours_between, instant, strict_instant, utc_date
-from tubelake.functions.text import folded, hashtags, html_to_plain, words
+from tubelake.functions.text import folded, hashtags, html_to_plain, word_counts
 from tubelake.operators.quantiles import exact_quantiles
 from tubelake.operators.ranking import top_k, top_k_per_group
 from tubelake.operators.skew import salted_lookup
@@ -101,8 +101,8 @@ def comment_display_to_plain(comments: DataFrame) -> DataFrame:
 def top_comment_terms(comments: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent case-folded words of each video's current comments."""
     current = current_comments(comments, ["videoId", "textOriginal"])
-    occurrences = current.select("videoId", "comment_id", F.explode(words(F.col("textOriginal"))).alias("word"))
-    per_comment = occurrences.groupBy("videoId", "word", "comment_id").agg(F.count("*").alias("_n"))
+    # Words are counted within their comment first, so that no task holds words by comment.
+    per_comment = current.select("videoId", F.explode(word_counts(F.col("textOriginal"))).alias("word", "_n"))
     per_word = per_comment.groupBy("videoId", "word").agg(
         F.sum("_n").alias("term_count"), F.count("*").alias("comments"))
     ranked = top_k_per_group(per_word, ["videoId"], [F.col("term_count").desc(), F.col("word").asc()], k)
