@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,31 @@ def test_a_stopped_write_changes_nothing(spark, tmp_path, monkeypatch):
     assert _rows(table.read()) == [(1, "new")]
 
 
+def _stages_by_job(spark, work):
+    """How many stages each Spark job had that `work` started."""
+    group = uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    return [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+
+
+def test_a_write_finds_its_splits_without_reading_rows(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/t")
+    table.replace(_table(spark, []))
+    assert table.state()["runs"] == {} and _rows(table.read()) == []
+    table.replace(_table(spark, [(1, "a"), (1, "a"), (20, None), (None, "b")]), [1, 2])
+    runs = table.state()["runs"]
+    assert runs["2"] is None and len(runs) == 4
+    assert sorted(_rows(table.read()), key=str) == [(1, "a"), (1, "a"), (20, None), (None, "b")] and _rows(table.read([20])) == [(20, None)]
+    found = []
+    assert _stages_by_job(spark, lambda: found.extend(table._written(runs["1"]))) == []
+    assert sorted(found) == sorted(s for s in runs if runs[s])
+
+
 def test_a_base_table_is_only_read(spark, tmp_path):
     _table(spark, [(1, "a"), (1, "a"), (2, "b")]).write.parquet(f"{tmp_path}/old")
     table = VersionedTable(spark, f"{tmp_path}/t", base=f"{tmp_path}/old")
