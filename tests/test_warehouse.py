@@ -116,6 +116,19 @@ def test_the_warehouse_survives_the_lake(spark, data_dir, tmp_path, scale):
     assert same_bag(one["videos"].read(), spark.read.parquet(f"{root}/videos.parquet").where("load_id = 12"))
 
 
+def test_documents_are_restored_without_a_shuffle(spark, tmp_path):
+    # Loads of uneven size, appended in parts, and one row that stands there twice.
+    rows = spark.range(600).select(F.concat(F.lit("k"), F.col("id") % 599).alias("request_key"), F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 10).alias("load_id"),
+                                   F.lit(0).alias("ordinal"), F.lit(None).cast("string").alias("playlist_title"), F.lit("").alias("playlist_description"),
+                                   F.lit("text").alias("playlist_published"), F.lit(None).cast("long").alias("playlist_views"))
+    for part in (rows.where("request_key < 'k3'"), rows.where("request_key >= 'k3'")):
+        lake.append_rows(part, f"{tmp_path}/lake", "playlist_details")
+    restored = {}
+    stages = _stages_by_job(spark, lambda: restored.update(jobs.restore_warehouse(spark, f"{tmp_path}/lake", f"{tmp_path}/restored")))
+    assert set(stages) == {1}
+    assert same_bag(restored["playlist_details"].read(), rows) and restored["videos"].read().count() == 0
+
+
 def test_documents_keep_every_value(spark, data_dir):
     root = f"{data_dir}/odd"
     docs = jobs.lake_append_all_collections(spark, root).where("collection = 'videos_details'").collect()
